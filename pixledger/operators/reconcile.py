@@ -1,12 +1,18 @@
-"""Reconcile manifest rows with landed files: matches, missing files, orphans, the record union."""
+"""Reconcile manifest rows with landed files: matches, missing files, orphans, the record union.
+
+The bytes of every file are read once, in ``file_facts``; one full outer join pairs manifest lines
+with file facts and the narrow result is written once. Numbering and every later step read it.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pixledger.operators.discovery import usable_batches
 from pixledger.operators.ordinal import number_within
-from pixledger.operators.scan import manifest_scan, usable_files
+from pixledger.operators.scan import LINE_CHUNK, file_facts, manifest_lines
+from pixledger.session import materialize
 
 # File facts carried by every record; NULL when the record has no file.
 FILE_COLUMNS = [
@@ -21,43 +27,6 @@ FILE_COLUMNS = [
     "modified_at",
 ]
 
-
-def _match_key() -> F.Column:
-    # Blank names never match a file. Giving each its own key (no real file name holds a NUL)
-    # keeps thousands of blank rows from landing on one join task.
-    return F.when(
-        F.col("filename") == "", F.concat(F.lit("\u0000"), F.col("row_number").cast("string"))
-    ).otherwise(F.col("filename"))
-
-
-def matched_manifest(manifest: DataFrame, files: DataFrame) -> DataFrame:
-    """Manifest records with the facts of the file whose name equals theirs exactly (if any)."""
-    file_side = files.select("batch_id", F.col("filename").alias("_key"), *FILE_COLUMNS)
-    return (
-        manifest.withColumn("_key", _match_key())
-        .join(file_side, ["batch_id", "_key"], "left")
-        .drop("_key")
-        .withColumn("metadata_present", F.lit(True))
-        .withColumn("file_exists", F.col("sha256").isNotNull())
-    )
-
-
-def orphan_records(manifest: DataFrame, files: DataFrame) -> DataFrame:
-    """Files no manifest row names, numbered after the batch's manifest records by file name."""
-    named = manifest.filter(F.col("filename") != "").select("batch_id", "filename")
-    orphans = files.join(named, ["batch_id", "filename"], "left_anti")
-    manifest_count = manifest.groupBy("batch_id").agg(F.max("row_number").alias("_n"))
-    ranked = number_within(orphans, ["batch_id"], "filename", "_rank")
-    return (
-        ranked.join(manifest_count, "batch_id", "left")
-        .withColumn("row_number", (F.coalesce(F.col("_n"), F.lit(0)) + F.col("_rank")).cast("bigint"))
-        .drop("_n", "_rank")
-        .withColumn("label_raw", F.lit(None).cast("string"))
-        .withColumn("metadata_present", F.lit(False))
-        .withColumn("file_exists", F.lit(True))
-    )
-
-
 RECORD_COLUMNS = [
     "batch_id",
     "row_number",
@@ -65,34 +34,106 @@ RECORD_COLUMNS = [
     "label_raw",
     "metadata_present",
     "file_exists",
-    "landing_root",
-    "landed_at",
     *FILE_COLUMNS,
 ]
 
 
-def record_union(landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Incoming records of usable batches: manifest records, then orphan files, with file facts."""
-    manifest = manifest_scan(landing_batches, manifest_rows)
-    files = usable_files(landing_batches, landed_files)
-    matched = matched_manifest(manifest, files).select(*RECORD_COLUMNS)
-    orphans = orphan_records(manifest, files).select(*RECORD_COLUMNS)
-    return matched.unionByName(orphans)
+def match_key(filename: Column, line_no: Column) -> Column:
+    """Join key of a manifest line against file names.
+
+    Blank names never match a file. Giving each its own key (no real file name holds a NUL)
+    keeps thousands of blank rows from landing on one join task.
+    """
+    return F.when(filename == "", F.concat(F.lit("\u0000"), line_no.cast("string"))).otherwise(filename)
+
+
+def paired_lines(
+    landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True
+) -> DataFrame:
+    """Manifest lines and file facts of usable batches, paired by exact name, written once.
+
+    One row per manifest line (``line_no`` set; file facts when its name matches a file) and one
+    per file that no line names (``line_no`` NULL). This is the only plan that reads file bytes;
+    it is materialised so that numbering and duplicate detection read the narrow rows instead.
+    Without ``integrity`` the chunk walk is skipped and ``intact`` is NULL.
+    """
+    usable = usable_batches(landing_batches).select("batch_id")
+    lines = manifest_lines(landing_batches, manifest_rows).withColumn(
+        "_key", match_key(F.col("filename"), F.col("line_no"))
+    )
+    facts = (
+        file_facts(landed_files)
+        .join(usable, "batch_id", "left_semi")
+        .withColumnRenamed("filename", "_key")
+        .withColumn("_file", F.lit(True))
+    )
+    if not integrity:
+        facts = facts.withColumns({"chunk_problem": F.lit(None).cast("string"), "intact": F.lit(None).cast("boolean")})
+    paired = lines.join(facts, ["batch_id", "_key"], "full_outer").select(
+        "batch_id",
+        "line_no",
+        F.coalesce(F.col("filename"), F.col("_key")).alias("filename"),
+        "label_raw",
+        F.col("_file").isNotNull().alias("file_exists"),
+        *FILE_COLUMNS,
+    )
+    return materialize(paired)
+
+
+def number_records(paired: DataFrame) -> DataFrame:
+    """Give every paired row its record ordinal: manifest lines first, then orphans by name."""
+    listed = number_within(
+        paired.filter(F.col("line_no").isNotNull()),
+        ["batch_id"],
+        "line_no",
+        "row_number",
+        chunk=F.floor(F.col("line_no") / F.lit(LINE_CHUNK)),
+        drop_copies=True,
+    ).select(
+        "batch_id",
+        "row_number",
+        "filename",
+        "label_raw",
+        F.lit(True).alias("metadata_present"),
+        "file_exists",
+        *FILE_COLUMNS,
+    )
+    counts = (
+        paired.filter(F.col("line_no").isNotNull())
+        .groupBy("batch_id")
+        .agg(F.count_distinct("line_no").alias("_n"))
+    )
+    ranked = number_within(paired.filter(F.col("line_no").isNull()), ["batch_id"], "filename", "_rank")
+    orphans = ranked.join(counts, "batch_id", "left").select(
+        "batch_id",
+        (F.coalesce(F.col("_n"), F.lit(0)) + F.col("_rank")).cast("bigint").alias("row_number"),
+        "filename",
+        F.lit(None).cast("string").alias("label_raw"),
+        F.lit(False).alias("metadata_present"),
+        F.lit(True).alias("file_exists"),
+        *FILE_COLUMNS,
+    )
+    return listed.unionByName(orphans)
+
+
+def record_union(
+    landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True
+) -> DataFrame:
+    """Incoming records of usable batches, manifest records then orphan files, with file facts.
+
+    Adds ``landing_root`` and ``landed_at`` of the record's batch.
+    """
+    paired = paired_lines(landing_batches, manifest_rows, landed_files, integrity)
+    return number_records(paired).join(usable_batches(landing_batches), "batch_id")
 
 
-def missing_files(landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
+def missing_files(records: DataFrame) -> DataFrame:
     """Manifest records without a landed file of exactly that name."""
-    manifest = manifest_scan(landing_batches, manifest_rows)
-    files = usable_files(landing_batches, landed_files)
-    return (
-        matched_manifest(manifest, files)
-        .filter(~F.col("file_exists"))
-        .select("batch_id", "row_number", "filename")
+    return records.filter(F.col("metadata_present") & ~F.col("file_exists")).select(
+        "batch_id", "row_number", "filename"
     )
 
 
-def orphan_files(landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
+def orphan_files(records: DataFrame) -> DataFrame:
     """Landed files that no manifest row of their batch names, with their record ordinal."""
-    manifest = manifest_scan(landing_batches, manifest_rows)
-    files = usable_files(landing_batches, landed_files)
-    return orphan_records(manifest, files).select("batch_id", "filename", "row_number")
+    return records.filter(~F.col("metadata_present")).select("batch_id", "filename", "row_number")

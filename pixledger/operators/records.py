@@ -56,7 +56,9 @@ def with_duplicate_flags(records: DataFrame) -> DataFrame:
     return flag_repeats(named, F.col("sha256"), F.col("file_exists"), "dup_content")
 
 
-def records(landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
+def records(
+    landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True
+) -> DataFrame:
     """The record union of all usable batches with every shared per-record column."""
-    base = with_record_columns(record_union(landing_batches, manifest_rows, landed_files))
+    base = with_record_columns(record_union(landing_batches, manifest_rows, landed_files, integrity))
     return with_duplicate_flags(base)

@@ -20,45 +20,52 @@ from pixledger.operators.ordinal import number_within
 LINE_CHUNK = 1_000_000
 
 
-def manifest_scan(landing_batches: DataFrame, manifest_rows: DataFrame) -> DataFrame:
-    """Numbered, stripped manifest records of usable batches.
-
-    Empty lines are skipped and take no number; a line stored twice (same batch and line number)
-    is one line. ``row_number`` counts the remaining lines of each batch in file order from 1.
-    """
-    usable = usable_batches(landing_batches)
-    lines = (
+def manifest_lines(landing_batches: DataFrame, manifest_rows: DataFrame) -> DataFrame:
+    """Non-empty manifest lines of usable batches, stripped, one row per (batch_id, line_no)."""
+    usable = usable_batches(landing_batches).select("batch_id")
+    return (
         manifest_rows.filter(F.col("n_fields") >= 1)
-        .join(usable, "batch_id")
+        .join(usable, "batch_id", "left_semi")
         .select(
             "batch_id",
             "line_no",
             strip_field(F.col("filename")).alias("filename"),
             strip_field(F.col("label")).alias("label_raw"),
-            "landing_root",
-            "landed_at",
         )
     )
+
+
+def manifest_scan(landing_batches: DataFrame, manifest_rows: DataFrame) -> DataFrame:
+    """Numbered, stripped manifest records of usable batches.
+
+    Empty lines are skipped and take no number; a line stored twice (same batch and line number)
+    is one line. ``row_number`` counts the remaining lines of each batch in file order from 1.
+    """
     numbered = number_within(
-        lines,
+        manifest_lines(landing_batches, manifest_rows),
         ["batch_id"],
         "line_no",
         "row_number",
         chunk=F.floor(F.col("line_no") / F.lit(LINE_CHUNK)),
         drop_copies=True,
     )
-    return numbered.drop("line_no")
+    return numbered.select("batch_id", "row_number", "filename", "label_raw")
+
+
+def regular_files(landed_files: DataFrame) -> DataFrame:
+    return landed_files.filter(F.col("entry_type") == "file")
 
 
 def file_facts(landed_files: DataFrame) -> DataFrame:
     """One row per regular landed file (all batches) with its hash, size and PNG facts.
 
-    ``intact_problem`` is NULL for a file that is structurally sound; it is only evaluated when
-    asked for, so jobs that need just the header never run the chunk walk.
+    ``chunk_problem`` is NULL for a file that is structurally sound; it is only evaluated when a
+    plan asks for it, so jobs that need just the header never run the chunk walk. A file row
+    without bytes reads as an empty file.
     """
     content = F.coalesce(F.col("content"), F.lit(b"").cast("binary"))
     readable = png.header_readable(content)
-    facts = landed_files.filter(F.col("entry_type") == "file").select(
+    facts = regular_files(landed_files).select(
         "batch_id",
         "filename",
         "modified_at",
@@ -76,13 +83,15 @@ def file_facts(landed_files: DataFrame) -> DataFrame:
     )
 
 
+def source_path(filename=None):
+    name = F.col("filename") if filename is None else filename
+    return F.concat(F.col("landing_root"), F.lit("/"), F.col("batch_id"), F.lit("/images/"), name)
+
+
 def usable_files(landing_batches: DataFrame, landed_files: DataFrame) -> DataFrame:
     """File facts of usable batches, with ``source_path`` and the batch's root and landing time."""
     usable = usable_batches(landing_batches)
-    return file_facts(landed_files).join(usable, "batch_id").withColumn(
-        "source_path",
-        F.concat(F.col("landing_root"), F.lit("/"), F.col("batch_id"), F.lit("/images/"), F.col("filename")),
-    )
+    return file_facts(landed_files).join(usable, "batch_id").withColumn("source_path", source_path())
 
 
 def object_scan(landing_batches: DataFrame, landed_files: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ def _t(spark: SparkSession, tables_dir: str) -> LandingTables:
     return landing_tables(spark, tables_dir)
 
 
-def _records(t: LandingTables) -> DataFrame:
-    return R.records(t.landing_batches, t.manifest_rows, t.landed_files)
+def _records(t: LandingTables, integrity: bool = True) -> DataFrame:
+    return R.records(t.landing_batches, t.manifest_rows, t.landed_files, integrity)
 
 
 def _judged(t: LandingTables, size: tuple[int, int] = DEFAULT_SIZE) -> DataFrame:
@@ -64,20 +64,17 @@ def object_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return RC.record_union(t.landing_batches, t.manifest_rows, t.landed_files).select(
+    return _union(spark, tables_dir, integrity=False).select(
         "batch_id", "row_number", "filename", "label_raw", "metadata_present"
     )
 
 
 def missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return RC.missing_files(t.landing_batches, t.manifest_rows, t.landed_files)
+    return RC.missing_files(_union(spark, tables_dir, integrity=False))
 
 
 def orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return RC.orphan_files(t.landing_batches, t.manifest_rows, t.landed_files)
+    return RC.orphan_files(_union(spark, tables_dir, integrity=False))
 
 
 # -- per-file and per-record columns ---------------------------------------------------------------
@@ -105,22 +102,22 @@ def object_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_id_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = R.with_record_columns(_union(spark, tables_dir))
+    recs = R.with_record_columns(_union(spark, tables_dir, integrity=False))
     return recs.select("batch_id", "row_number", F.col("compact_id").alias("image_id"))
 
 
 def record_id_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = R.with_record_columns(_union(spark, tables_dir))
+    recs = R.with_record_columns(_union(spark, tables_dir, integrity=False))
     return recs.select("batch_id", "row_number", "image_id")
 
 
-def _union(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _union(spark: SparkSession, tables_dir: str, integrity: bool = True) -> DataFrame:
     t = _t(spark, tables_dir)
-    return RC.record_union(t.landing_batches, t.manifest_rows, t.landed_files)
+    return RC.record_union(t.landing_batches, t.manifest_rows, t.landed_files, integrity)
 
 
 def label_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = R.with_record_columns(_union(spark, tables_dir))
+    recs = R.with_record_columns(_union(spark, tables_dir, integrity=False))
     return recs.select("batch_id", "row_number", "label")
 
 
@@ -129,7 +126,7 @@ def provenance_stamp(
 ) -> DataFrame:
     prof = profile_named(profile)
     now = (clock or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
-    recs = R.with_record_columns(_union(spark, tables_dir))
+    recs = R.with_record_columns(_union(spark, tables_dir, integrity=False))
     return recs.select(
         "batch_id",
         "row_number",
@@ -150,21 +147,21 @@ def zone_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_filenames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = R.flag_repeats(_union(spark, tables_dir), F.col("filename"), F.lit(True), "is_duplicate")
+    recs = R.flag_repeats(_union(spark, tables_dir, integrity=False), F.col("filename"), F.lit(True), "is_duplicate")
     return recs.select("batch_id", "row_number", "is_duplicate")
 
 
 def duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = R.flag_repeats(_union(spark, tables_dir), F.col("sha256"), F.col("file_exists"), "is_duplicate")
+    recs = R.flag_repeats(_union(spark, tables_dir, integrity=False), F.col("sha256"), F.col("file_exists"), "is_duplicate")
     return recs.filter(F.col("file_exists")).select("batch_id", "row_number", "sha256", "is_duplicate")
 
 
 def presence_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.presence_checks(_union(spark, tables_dir))
+    return C.presence_checks(_union(spark, tables_dir, integrity=False))
 
 
 def label_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.label_checks(R.with_record_columns(_union(spark, tables_dir)))
+    return C.label_checks(R.with_record_columns(_union(spark, tables_dir, integrity=False)))
 
 
 def image_checks(
@@ -174,7 +171,7 @@ def image_checks(
 
 
 def compact_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = C.with_compact_verdict(_records(_t(spark, tables_dir)))
+    recs = C.with_compact_verdict(_records(_t(spark, tables_dir), integrity=False))
     return recs.select(
         "batch_id",
         "row_number",
@@ -214,7 +211,7 @@ def profile_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def object_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = R.with_record_columns(_union(spark, tables_dir))
+    recs = R.with_record_columns(_union(spark, tables_dir, integrity=False))
     return O.first_seen(recs)
 
 
@@ -296,15 +293,15 @@ def daily_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shared_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return REP.shared_hashes(_union(spark, tables_dir))
+    return REP.shared_hashes(_union(spark, tables_dir, integrity=False))
 
 
 def cross_batch_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return REP.cross_batch_reuse(_union(spark, tables_dir))
+    return REP.cross_batch_reuse(_union(spark, tables_dir, integrity=False))
 
 
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return REP.label_conflicts(R.with_record_columns(_union(spark, tables_dir)))
+    return REP.label_conflicts(R.with_record_columns(_union(spark, tables_dir, integrity=False)))
 
 
 def curated_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:

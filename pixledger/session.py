@@ -1,4 +1,4 @@
-"""Session helpers: a sensible local session and the shared scratch folder for written tables."""
+"""Session helpers: a sensible local session, the shared folder for written tables, checkpoints."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "pixledger") -> SparkSession:
@@ -31,25 +31,40 @@ def local_session(cores: int = 8, app: str = "pixledger") -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
-    It is ``spark.checkpoint.dir`` when the session names one. A local session without it gets a
-    fresh folder of its own; a cluster session without it is an error, because a folder on one
-    machine is not visible to executors elsewhere.
+    It is ``spark.checkpoint.dir`` when the session names one, else the checkpoint folder already
+    set on the context. A local session without either gets a fresh folder of its own; a cluster
+    session without one is an error, because a folder on one machine is not visible elsewhere.
+    The context's checkpoint folder is set to the result when it has none.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
-    if current.isDefined():
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    if conf:
+        folder = conf
+    elif current.isDefined():
         return str(current.get()).rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    elif spark.sparkContext.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="pixledger-")
+    else:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running catalogue jobs")
-    folder = tempfile.mkdtemp(prefix="pixledger-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return str(jsc.sc().getCheckpointDir().get()).rstrip("/")
+    if not current.isDefined():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
+
+    Used where several branches of a plan need the same narrow table: they then read the written
+    rows instead of each recomputing the upstream scans. A reliable checkpoint survives the loss of
+    an executor, unlike a cached or locally checkpointed copy.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
