@@ -41,7 +41,9 @@ NOT_A_PNG = b"this is not a png"
 
 def distinct_png(i: int, width: int = 28, height: int = 28) -> bytes:
     """A valid gray PNG whose pixels depend on ``i``, so every ``i`` gives other bytes."""
-    return encode_gray_png(width, height, [(i * 7 + k) % 256 for k in range(width * height)])
+    pixels = [(i * 7 + k) % 256 for k in range(width * height)]
+    pixels[:4] = list(i.to_bytes(4, "big"))
+    return encode_gray_png(width, height, pixels)
 
 
 def _arrow_type(dtype):
