@@ -11,6 +11,7 @@ import struct
 import sys
 import zlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -122,20 +123,27 @@ def encode_gray_png(width: int, height: int, pixels) -> bytes:
     def chunk(kind: bytes, body: bytes) -> bytes:
         return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
 
-    raw = bytearray()
-    values = bytes(int(v) & 0xFF for v in pixels)
-    for y in range(height):
-        raw.append(0)
-        raw += values[y * width : (y + 1) * width]
+    grid = np.asarray(pixels, dtype=np.int64).astype(np.uint8).reshape(height, width)
+    raw = np.hstack([np.zeros((height, 1), dtype=np.uint8), grid]).tobytes()
     ihdr = struct.pack(">IIBBBBB", width, height, 8, 0, 0, 0, 0)
     return (
         bytes.fromhex(PNG_SIGNATURE_HEX)
         + chunk(b"IHDR", ihdr)
-        + chunk(b"IDAT", zlib.compress(bytes(raw), 9))
+        + chunk(b"IDAT", zlib.compress(raw, 9))
         + chunk(b"IEND", b"")
     )
 
 
+@pandas_udf(T.BinaryType())
+def _encode_pngs(width: pd.Series, height: pd.Series, pixels: pd.Series) -> pd.Series:
+    return pd.Series([encode_gray_png(int(w), int(h), p) for w, h, p in zip(width, height, pixels)])
+
+
+def png_from_pixels(width: Column, height: Column, pixels: Column) -> Column:
+    """An 8-bit gray PNG of a row-major pixel array, encoded in Arrow batches."""
+    return _encode_pngs(width, height, pixels)
+
+
 def decode_gray_png(data: bytes) -> tuple[int, int, list[int]]:
     """Decode an 8-bit gray, non-interlaced PNG (all five scan-line filters) to row-major values."""
     if data[:8] != bytes.fromhex(PNG_SIGNATURE_HEX):

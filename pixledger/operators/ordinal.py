@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pixledger.session import materialize
+
 _CHUNK = "_ord_chunk"
 _LOCAL = "_ord_local"
 _FIRST = "_ord_first"
@@ -31,7 +33,9 @@ def number_within(
     With ``drop_copies`` rows that tie on ``order`` are kept once and numbered once.
     """
     if chunk is None:
-        chunked = df.repartitionByRange(*group, order).withColumn(_CHUNK, F.spark_partition_id())
+        # Partition ids of a range partitioning are non-decreasing in (group, order). They are
+        # written once so that the local numbers and the chunk sizes below see the same ids.
+        chunked = materialize(df.repartitionByRange(*group, order).withColumn(_CHUNK, F.spark_partition_id()))
     else:
         chunked = df.withColumn(_CHUNK, chunk)
     w = Window.partitionBy(*group, _CHUNK).orderBy(order)

@@ -95,8 +95,22 @@ RUN_TABLES = {
     "validation_events": (EVENTS, AUDIT_METHOD),
 }
 
+REQUEST_RESULTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("profile", T.StringType()),
+        T.StructField("run_id", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("total_records", T.LongType()),
+        T.StructField("passed_records", T.LongType()),
+        T.StructField("failed_records", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     "run_ledger": LEDGER,
+    "request_results": REQUEST_RESULTS,
     "object_registry": OBJECT_REGISTRY,
     "object_store": OBJECT_STORE,
     **{name: schema for name, (schema, _) in RUN_TABLES.items()},
@@ -136,6 +150,10 @@ class Catalog:
             df = df.withColumn("seq", F.lit(0).cast("bigint"))
         return df
 
+    def has(self, name: str) -> bool:
+        """Whether the table has rows written here or in the base."""
+        return self._base(name) is not None or self._exists(self.path(name))
+
     def table(self, name: str) -> DataFrame:
         """Every row of a table: the base rows, then the rows written here."""
         parts = [df for df in (self._base(name), self._written(name)) if df is not None]

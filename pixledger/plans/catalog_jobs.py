@@ -245,3 +245,40 @@ def record_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("audit_status").alias("validation_status"),
         "failed_checks",
     )
+
+
+# -- sample preparation -----------------------------------------------------------------------------
+
+
+def seeded_sample(
+    spark: SparkSession, tables_dir: str, n_batches: int = 3, sample_size: int = 30, seed: int = 42, prefix: str = "batch"
+) -> DataFrame:
+    """(batch_id, key, label) of each seeded sample batch drawn from the pixel table."""
+    from pixledger.plans.prepare import seeded_sample as draw
+
+    return draw(landing_tables(spark, tables_dir).digit_pixels, n_batches, sample_size, seed, prefix)
+
+
+def batch_export(spark: SparkSession, tables_dir: str, batch_id: str = "batch_export", landing: str | None = None) -> DataFrame:
+    """Every pixel row as one landing batch: PNG files and an ordered manifest, written as folders."""
+    from pixledger.plans.prepare import EXPORT_COLUMNS, export_rows
+    from pixledger.sources.folders import write_landing
+
+    rows = materialize(export_rows(landing_tables(spark, tables_dir).digit_pixels, F.lit(batch_id)))
+    write_landing(rows, landing or new_work_dir(spark, "landing")).collect()
+    return rows.select(*EXPORT_COLUMNS)
+
+
+def prepare_sample_batches(
+    spark: SparkSession, tables_dir: str, n_batches: int = 3, sample_size: int = 30, seed: int = 42,
+    prefix: str = "batch", landing: str | None = None,
+) -> DataFrame:
+    """Seeded sample batches exported as landing folders; one row per exported image."""
+    from pixledger.plans.prepare import export_rows, seeded_sample as draw
+    from pixledger.sources.folders import write_landing
+
+    pixels = landing_tables(spark, tables_dir).digit_pixels
+    picked = draw(pixels, n_batches, sample_size, seed, prefix).select("batch_id", "key")
+    rows = materialize(export_rows(picked.join(pixels, "key")))
+    write_landing(rows, landing or new_work_dir(spark, "landing")).collect()
+    return rows.select("batch_id", "row_number", "filename", "key", "label")
