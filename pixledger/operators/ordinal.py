@@ -28,14 +28,16 @@ def number_within(
 ) -> DataFrame:
     """Add ``out``: the position of each row in its group by ascending ``order``, from 1.
 
-    ``chunk`` must be non-decreasing in ``order`` within a group (for example ``line_no div 10^6``).
-    Without it, rows are range-partitioned on ``group + order`` and the partition index serves.
+    ``chunk`` must be deterministic and non-decreasing in ``order`` within a group (for example
+    ``line_no div 10^6``, or a prefix of a uniformly distributed hash). Without it, rows are
+    range-partitioned on ``group + order`` and the partition index serves as the chunk. Range
+    bounds are sampled anew on every execution, so those chunk ids are written once before the
+    local numbers and the chunk sizes are computed from them.
     With ``drop_copies`` rows that tie on ``order`` are kept once and numbered once.
     """
     if chunk is None:
-        # Partition ids of a range partitioning are non-decreasing in (group, order). They are
-        # written once so that the local numbers and the chunk sizes below see the same ids.
-        chunked = materialize(df.repartitionByRange(*group, order).withColumn(_CHUNK, F.spark_partition_id()))
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        chunked = materialize(df.repartitionByRange(parts, *group, order).withColumn(_CHUNK, F.spark_partition_id()))
     else:
         chunked = df.withColumn(_CHUNK, chunk)
     w = Window.partitionBy(*group, _CHUNK).orderBy(order)
@@ -50,9 +52,7 @@ def number_within(
         local = chunked.withColumn(_LOCAL, F.row_number().over(w))
     sizes = local.groupBy(*group, _CHUNK).agg(F.max(_LOCAL).alias("_ord_size"))
     before = Window.partitionBy(*group).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        *group, _CHUNK, F.coalesce(F.sum("_ord_size").over(before), F.lit(0)).alias(_OFFSET)
-    )
+    offsets = sizes.select(*group, _CHUNK, F.coalesce(F.sum("_ord_size").over(before), F.lit(0)).alias(_OFFSET))
     return (
         local.join(offsets, [*group, _CHUNK])
         .withColumn(out, (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint"))

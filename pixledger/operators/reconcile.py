@@ -53,17 +53,20 @@ def paired_lines(
     """Manifest lines and file facts of usable batches, paired by exact name, written once.
 
     One row per manifest line (``line_no`` set; file facts when its name matches a file) and one
-    per file that no line names (``line_no`` NULL). This is the only plan that reads file bytes;
-    it is materialised so that numbering and duplicate detection read the narrow rows instead.
-    Without ``integrity`` the chunk walk is skipped and ``intact`` is NULL.
+    per file that no line names (``line_no`` NULL), with the batch's root folder and landing
+    time. This is the only plan that reads file bytes; it is written once so that numbering and
+    duplicate detection read the narrow rows instead. Without ``integrity`` the chunk walk is
+    skipped and ``intact`` is NULL.
     """
-    usable = usable_batches(landing_batches).select("batch_id")
-    lines = manifest_lines(landing_batches, manifest_rows).withColumn(
-        "_key", match_key(F.col("filename"), F.col("line_no"))
+    usable = usable_batches(landing_batches)
+    lines = (
+        manifest_lines(landing_batches, manifest_rows)
+        .dropDuplicates(["batch_id", "line_no"])
+        .withColumn("_key", match_key(F.col("filename"), F.col("line_no")))
     )
     facts = (
         file_facts(landed_files)
-        .join(usable, "batch_id", "left_semi")
+        .join(usable.select("batch_id"), "batch_id", "left_semi")
         .withColumnRenamed("filename", "_key")
         .withColumn("_file", F.lit(True))
     )
@@ -77,43 +80,30 @@ def paired_lines(
         F.col("_file").isNotNull().alias("file_exists"),
         *FILE_COLUMNS,
     )
-    return materialize(paired)
+    return materialize(paired.join(usable, "batch_id"))
 
 
 def number_records(paired: DataFrame) -> DataFrame:
-    """Give every paired row its record ordinal: manifest lines first, then orphans by name."""
+    """Give every paired row its record ordinal: manifest lines first, then orphans by name.
+
+    Manifest lines are numbered in fixed chunks of line numbers; orphans, whose order is their
+    name, are numbered after a range partitioning, and follow their batch's N manifest lines.
+    """
+    columns = ["batch_id", "row_number", "filename", "label_raw", "metadata_present", "file_exists", *FILE_COLUMNS,
+               "landing_root", "landed_at"]
+    lines = paired.filter(F.col("line_no").isNotNull())
     listed = number_within(
-        paired.filter(F.col("line_no").isNotNull()),
-        ["batch_id"],
-        "line_no",
-        "row_number",
-        chunk=F.floor(F.col("line_no") / F.lit(LINE_CHUNK)),
-        drop_copies=True,
-    ).select(
-        "batch_id",
-        "row_number",
-        "filename",
-        "label_raw",
-        F.lit(True).alias("metadata_present"),
-        "file_exists",
-        *FILE_COLUMNS,
-    )
-    counts = (
-        paired.filter(F.col("line_no").isNotNull())
-        .groupBy("batch_id")
-        .agg(F.count_distinct("line_no").alias("_n"))
-    )
+        lines, ["batch_id"], "line_no", "row_number", chunk=F.floor(F.col("line_no") / F.lit(LINE_CHUNK))
+    ).withColumn("metadata_present", F.lit(True))
+    counts = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n"))
     ranked = number_within(paired.filter(F.col("line_no").isNull()), ["batch_id"], "filename", "_rank")
-    orphans = ranked.join(counts, "batch_id", "left").select(
-        "batch_id",
-        (F.coalesce(F.col("_n"), F.lit(0)) + F.col("_rank")).cast("bigint").alias("row_number"),
-        "filename",
-        F.lit(None).cast("string").alias("label_raw"),
-        F.lit(False).alias("metadata_present"),
-        F.lit(True).alias("file_exists"),
-        *FILE_COLUMNS,
+    orphans = ranked.join(counts, "batch_id", "left").withColumns(
+        {
+            "row_number": (F.coalesce(F.col("_n"), F.lit(0)) + F.col("_rank")).cast("bigint"),
+            "metadata_present": F.lit(False),
+        }
     )
-    return listed.unionByName(orphans)
+    return listed.select(*columns).unionByName(orphans.select(*columns))
 
 
 def record_union(
@@ -121,10 +111,9 @@ def record_union(
 ) -> DataFrame:
     """Incoming records of usable batches, manifest records then orphan files, with file facts.
 
-    Adds ``landing_root`` and ``landed_at`` of the record's batch.
+    Carries ``landing_root`` and ``landed_at`` of the record's batch.
     """
-    paired = paired_lines(landing_batches, manifest_rows, landed_files, integrity)
-    return number_records(paired).join(usable_batches(landing_batches), "batch_id")
+    return number_records(paired_lines(landing_batches, manifest_rows, landed_files, integrity))
 
 
 def missing_files(records: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pixledger.functions.png import png_from_pixels
 from pixledger.operators.ordinal import number_within
 
+# Pixel keys are numbered in chunks of this many key values.
+KEY_CHUNK = 1_000_000
+
 EXPORT_COLUMNS = ["batch_id", "row_number", "filename", "label", "width", "height", "content"]
 
 
@@ -34,7 +37,8 @@ def seeded_sample(pixels: DataFrame, n_batches: int = 3, sample_size: int = 30,
             "_draw": F.sha2(F.concat_ws(":", (F.lit(int(seed)) + F.col("_i") - 1).cast("string"), F.col("key").cast("string")), 256),
         }
     )
-    ranked = number_within(ranked, ["batch_id"], "_draw", "_rank")
+    # SHA-256 digits are uniform, so the first three split every batch into 4096 even chunks.
+    ranked = number_within(ranked, ["batch_id"], "_draw", "_rank", chunk=F.substring("_draw", 1, 3))
     return ranked.filter(F.col("_rank") <= int(sample_size)).select("batch_id", "key", "label")
 
 
@@ -42,7 +46,7 @@ def export_rows(rows: DataFrame, batch_id: F.Column | None = None) -> DataFrame:
     """Pixel rows (with ``batch_id`` unless one is given) as landing rows, numbered by key per batch."""
     if batch_id is not None:
         rows = rows.withColumn("batch_id", batch_id)
-    numbered = number_within(rows, ["batch_id"], "key", "row_number")
+    numbered = number_within(rows, ["batch_id"], "key", "row_number", chunk=F.floor(F.col("key") / F.lit(KEY_CHUNK)))
     return numbered.select(
         "batch_id",
         "row_number",

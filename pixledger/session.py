@@ -60,11 +60,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back, cutting its lineage.
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     Used where several branches of a plan need the same narrow table: they then read the written
-    rows instead of each recomputing the upstream scans. A reliable checkpoint survives the loss of
-    an executor, unlike a cached or locally checkpointed copy.
+    rows instead of each recomputing the upstream scans, and read only the columns they use. The
+    write runs the upstream plan exactly once, and the written table survives the loss of any
+    executor, unlike a cached or locally checkpointed copy.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
