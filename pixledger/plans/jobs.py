@@ -352,3 +352,19 @@ def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     manifest = S.manifest_scan(t.landing_batches, t.manifest_rows)
     return REP.late_files(t.landing_batches, S.file_facts(t.landed_files), manifest)
+
+
+def uploader_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploader (NULL when unknown): usable batches, records and the audit pass rate.
+
+    Shows which sources send data that fails, so they can be contacted before their next drop.
+    """
+    judged = C.with_audit_verdict(_records(_t(spark, tables_dir)))
+    uploaders = _t(spark, tables_dir).landing_batches.select("batch_id", "uploader")
+    return REP.uploader_quality(judged.join(uploaders, "batch_id"))
+
+
+def compact_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable batch and compact reason code: how many records carry that code."""
+    judged = C.with_compact_verdict(_records(_t(spark, tables_dir), integrity=False))
+    return REP.reason_counts(judged)

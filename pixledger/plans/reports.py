@@ -228,3 +228,26 @@ def top_referenced(objects: DataFrame, recs: DataFrame, k: int = 20) -> DataFram
     )
     return joined.orderBy(F.desc("referencing_records"), "hash_prefix", "sha256_hash").limit(k)
 
+
+
+def uploader_quality(judged: DataFrame) -> DataFrame:
+    per_batch = judged.groupBy("uploader", "batch_id").agg(
+        F.count(F.lit(1)).alias("_records"), F.count_if(F.col("audit_status") == PASSED).alias("_passed")
+    )
+    return (
+        per_batch.groupBy("uploader")
+        .agg(
+            F.count(F.lit(1)).alias("batches"),
+            F.sum("_records").cast("bigint").alias("records"),
+            F.sum("_passed").cast("bigint").alias("passed"),
+        )
+        .withColumn("pass_rate", F.col("passed") / F.col("records"))
+    )
+
+
+def reason_counts(judged: DataFrame) -> DataFrame:
+    return (
+        judged.select("batch_id", F.explode("reason_codes").alias("reason_code"))
+        .groupBy("batch_id", "reason_code")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
