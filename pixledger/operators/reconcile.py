@@ -50,7 +50,14 @@ def match_key(filename: Column, line_no: Column) -> Column:
 def paired_lines(
     landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True
 ) -> DataFrame:
-    """Manifest lines and file facts of usable batches, paired by exact name, written once.
+    """The pairing plan below, written once to the shared folder and read back."""
+    return materialize(pairing_plan(landing_batches, manifest_rows, landed_files, integrity))
+
+
+def pairing_plan(
+    landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True
+) -> DataFrame:
+    """Manifest lines and file facts of usable batches, paired by exact name.
 
     One row per manifest line (``line_no`` set; file facts when its name matches a file) and one
     per file that no line names (``line_no`` NULL), with the batch's root folder and landing
@@ -80,7 +87,7 @@ def paired_lines(
         F.col("_file").isNotNull().alias("file_exists"),
         *FILE_COLUMNS,
     )
-    return materialize(paired.join(usable, "batch_id"))
+    return paired.join(usable, "batch_id")
 
 
 def number_records(paired: DataFrame) -> DataFrame:
