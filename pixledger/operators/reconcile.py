@@ -90,14 +90,24 @@ def pairing_plan(
     return paired.join(usable, "batch_id")
 
 
+def record_order() -> Column:
+    """Order of records within a batch: manifest lines by line number, then orphan files by name."""
+    orphan = F.col("line_no").isNull()
+    return F.struct(
+        orphan.alias("orphan"),
+        F.coalesce(F.col("line_no"), F.lit(0)).alias("line_no"),
+        F.when(orphan, F.col("filename")).otherwise(F.lit("")).alias("name"),
+    )
+
+
 def number_records(paired: DataFrame) -> DataFrame:
     """Give every paired row its record ordinal: manifest lines first, then orphans by name.
 
     Manifest lines are numbered in fixed chunks of line numbers; orphans, whose order is their
     name, are numbered after a range partitioning, and follow their batch's N manifest lines.
     """
-    columns = ["batch_id", "row_number", "filename", "label_raw", "metadata_present", "file_exists", *FILE_COLUMNS,
-               "landing_root", "landed_at"]
+    columns = ["batch_id", "row_number", "line_no", "filename", "label_raw", "metadata_present", "file_exists",
+               *FILE_COLUMNS, "landing_root", "landed_at"]
     lines = paired.filter(F.col("line_no").isNotNull())
     listed = number_within(
         lines, ["batch_id"], "line_no", "row_number", chunk=F.floor(F.col("line_no") / F.lit(LINE_CHUNK))
@@ -118,7 +128,7 @@ def record_union(
 ) -> DataFrame:
     """Incoming records of usable batches, manifest records then orphan files, with file facts.
 
-    Carries ``landing_root`` and ``landed_at`` of the record's batch.
+    Carries ``line_no`` (NULL for orphans), ``landing_root`` and ``landed_at``.
     """
     return number_records(paired_lines(landing_batches, manifest_rows, landed_files, integrity))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pixledger.functions.identity import audit_record_id, compact_record_id, object_path
 from pixledger.functions.text import parse_label
-from pixledger.operators.reconcile import record_union
+from pixledger.operators.reconcile import number_records, paired_lines, record_order
 
 MISSING_FILENAME = "<missing_filename>"
 
@@ -28,37 +28,42 @@ def with_record_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def flag_repeats(df: DataFrame, key: Column, present: Column, out: str) -> DataFrame:
-    """Add ``out``: true when an earlier record (smaller row_number) of the batch has the same key.
+def _first_occurrence(records: DataFrame, firsts: DataFrame, key: Column, present: Column, out: str) -> DataFrame:
+    """Add ``out``: true when an earlier record of the batch has the same key; NULL without a key.
 
-    The first row_number per key comes from an aggregation, which combines map-side, so a key
-    shared by a third of all rows still spreads over many tasks; it is joined back on the key.
-    Rows without a key (``present`` false) get NULL and a key of their own that matches nothing.
+    ``firsts`` has (batch_id, _rep_key, _rep_first): the smallest record order per key, from a
+    map-side-combined aggregation, so a key shared by a third of all rows still spreads over many
+    tasks; adaptive execution splits the skewed side of the join back. Rows without a key get a
+    key of their own that matches nothing, instead of all sharing NULL.
     """
-    keyed = df.withColumn("_rep_key", F.when(present, key))
-    firsts = (
-        keyed.filter(F.col("_rep_key").isNotNull())
-        .groupBy("batch_id", "_rep_key")
-        .agg(F.min("row_number").alias("_rep_first"))
-    )
-    own_key = F.coalesce(F.col("_rep_key"), F.concat(F.lit("\u0000"), F.col("row_number").cast("string")))
+    own_key = F.concat(F.lit("\u0000"), F.col("row_number").cast("string"))
+    keyed = records.withColumn("_rep_key", F.when(present, key).otherwise(own_key))
     return (
-        keyed.withColumn("_rep_key", own_key)
-        .join(firsts, ["batch_id", "_rep_key"], "left")
-        .withColumn(out, F.when(present, F.col("row_number") > F.col("_rep_first")))
+        keyed.join(firsts, ["batch_id", "_rep_key"], "left")
+        .withColumn(out, F.when(present, record_order() > F.col("_rep_first")))
         .drop("_rep_key", "_rep_first")
     )
 
 
-def with_duplicate_flags(records: DataFrame) -> DataFrame:
-    """Add ``dup_filename`` (compact rule) and ``dup_content`` (NULL when the record has no file)."""
-    named = flag_repeats(records, F.col("filename"), F.lit(True), "dup_filename")
-    return flag_repeats(named, F.col("sha256"), F.col("file_exists"), "dup_content")
+def with_duplicate_flags(records: DataFrame, paired: DataFrame) -> DataFrame:
+    """Add ``dup_filename`` (compact rule: a name used by an earlier record of the batch, '' included)
+    and ``dup_content`` (bytes equal to an earlier record's; NULL when the record has no file).
+
+    "Earlier" is the record order (manifest lines by line number, then orphans by name), which the
+    first occurrences are taken from on the written pairing table, not on the numbered records.
+    """
+    def firsts(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy("batch_id", F.col(key).alias("_rep_key")).agg(F.min(record_order()).alias("_rep_first"))
+
+    names = firsts(paired, "filename")
+    hashes = firsts(paired.filter(F.col("file_exists")), "sha256")
+    named = _first_occurrence(records, names, F.col("filename"), F.lit(True), "dup_filename")
+    return _first_occurrence(named, hashes, F.col("sha256"), F.col("file_exists"), "dup_content")
 
 
 def records(
     landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True
 ) -> DataFrame:
     """The record union of all usable batches with every shared per-record column."""
-    base = with_record_columns(record_union(landing_batches, manifest_rows, landed_files, integrity))
-    return with_duplicate_flags(base)
+    paired = paired_lines(landing_batches, manifest_rows, landed_files, integrity)
+    return with_duplicate_flags(with_record_columns(number_records(paired)), paired)

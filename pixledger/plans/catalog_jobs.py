@@ -226,13 +226,12 @@ def record_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = landing_tables(spark, tables_dir)
     recs = materialize(R.records(t.landing_batches, t.manifest_rows, t.landed_files))
     judged = C.with_zones(C.with_audit_verdict(recs))
-    registry = _merged_registry(recs, t).select(
-        F.col("sha256_hash").alias("sha256"), "first_seen_batch_id", "first_seen_image_id"
-    )
+    registry = _merged_registry(recs, t).select(F.col("sha256_hash").alias("sha256"), "first_seen_batch_id")
+    first = O.first_seen(recs).select(F.col("sha256_hash").alias("sha256"), F.col("first_seen_image_id").alias("_first_id"))
     old = t.object_registry.select(F.col("sha256_hash").alias("sha256"), F.lit(True).alias("_old"))
-    joined = judged.join(registry, "sha256", "left").join(old, "sha256", "left")
+    joined = judged.join(registry, "sha256", "left").join(first, "sha256", "left").join(old, "sha256", "left")
     reused = F.col("file_exists") & (
-        F.coalesce(F.col("_old"), F.lit(False)) | (F.col("image_id") != F.col("first_seen_image_id"))
+        F.coalesce(F.col("_old"), F.lit(False)) | (F.col("image_id") != F.col("_first_id"))
     )
     return joined.select(
         "image_id",

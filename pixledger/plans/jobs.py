@@ -147,13 +147,13 @@ def zone_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_filenames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = R.flag_repeats(_union(spark, tables_dir, integrity=False), F.col("filename"), F.lit(True), "is_duplicate")
-    return recs.select("batch_id", "row_number", "is_duplicate")
+    recs = _records(_t(spark, tables_dir), integrity=False)
+    return recs.select("batch_id", "row_number", F.col("dup_filename").alias("is_duplicate"))
 
 
 def duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = R.flag_repeats(_union(spark, tables_dir, integrity=False), F.col("sha256"), F.col("file_exists"), "is_duplicate")
-    return recs.filter(F.col("file_exists")).select("batch_id", "row_number", "sha256", "is_duplicate")
+    recs = _records(_t(spark, tables_dir), integrity=False)
+    return recs.filter(F.col("file_exists")).select("batch_id", "row_number", "sha256", F.col("dup_content").alias("is_duplicate"))
 
 
 def presence_checks(spark: SparkSession, tables_dir: str) -> DataFrame:

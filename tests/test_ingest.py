@@ -162,3 +162,25 @@ def test_ingest_matches_verdicts_on_shared_tables(spark, data_dir, tmp_path):
             assert audit[batch_id] == row
     usable = {r["batch_id"] for r in jobs.batch_discovery(spark, sf).collect() if r["usable"]}
     assert {b for b, r in audit.items() if r[0] == "FAILED"} >= set(audit) - usable
+
+
+def test_record_lineage_reuse(spark, tmp_path):
+    old, new = distinct_png(301), distinct_png(302)
+    land = Landing()
+    land.batch("b1", [("o.png", "1"), ("n.png", "2"), ("gone.png", "3")], {"o.png": old, "n.png": new})
+    land.batch("b2", [("n2.png", "2")], {"n2.png": new})
+    import hashlib
+
+    old_hash = hashlib.sha256(old).hexdigest()
+    land.add(
+        "object_registry", sha256_hash=old_hash, object_path=f"objects/{old_hash[:2]}/{old_hash}.png",
+        original_filename="first.png", first_seen_batch_id="b0", first_seen_image_id="0" * 24, created_at=T0,
+    )
+    root = land.write(str(tmp_path / "land"))
+    rows = {(r["batch_id"], r["source_path"].rsplit("/", 1)[1]): r for r in CJ.record_lineage(spark, root).collect()}
+    assert rows[("b1", "o.png")]["reused"] and rows[("b1", "o.png")]["first_seen_batch_id"] == "b0"
+    assert rows[("b1", "n.png")]["reused"] is False and rows[("b1", "n.png")]["first_seen_batch_id"] == "b1"
+    assert rows[("b2", "n2.png")]["reused"] is True and rows[("b2", "n2.png")]["first_seen_batch_id"] == "b1"
+    gone = rows[("b1", "gone.png")]
+    assert (gone["sha256"], gone["raw_object_path"], gone["first_seen_batch_id"], gone["reused"]) == (None, None, None, False)
+    assert gone["failed_checks"][0] == "file_exists"
