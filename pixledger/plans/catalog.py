@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pixledger.config import AUDIT_METHOD, COMPACT_METHOD, FINISHED_STATES, SKIPPED
+from pixledger.config import AUDIT_METHOD, COMPACT_METHOD, FINISHED_STATES, PIPELINE_VERSION, SKIPPED
 from pixledger.operators.ledger import run_order
 from pixledger.sources.tables import OBJECT_REGISTRY, OBJECT_STORE, RUN_LEDGER, read_table
 
@@ -155,13 +155,24 @@ class Catalog:
         return self._base(name) is not None or self._exists(self.path(name))
 
     def table(self, name: str) -> DataFrame:
-        """Every row of a table: the base rows, then the rows written here."""
+        """Every row of a table: the base rows, then the rows written here.
+
+        Record tables written before the provenance columns existed read them with their
+        defaults, like ledger rows do through ``backfill_provenance``.
+        """
         parts = [df for df in (self._base(name), self._written(name)) if df is not None]
         if not parts:
             return self.spark.createDataFrame([], SCHEMAS[name])
         out = parts[0]
         for df in parts[1:]:
             out = out.unionByName(df)
+        if name in ("records", "images"):
+            out = out.withColumns(
+                {
+                    "pipeline_version": F.coalesce(F.col("pipeline_version"), F.lit(PIPELINE_VERSION)),
+                    "ingestion_method": F.coalesce(F.col("ingestion_method"), F.lit(RUN_TABLES[name][1])),
+                }
+            )
         return out
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -199,3 +210,46 @@ class Catalog:
         from pixledger.operators.ledger import batch_state
 
         return batch_state(self.runs().filter(F.col("status") != SKIPPED))
+
+    def reconcile(self) -> DataFrame:
+        """Per batch with visible audit records: do the written tables agree with each other?
+
+        Counts records, events, failed records and records with a FAIL event, provenance-stamped
+        records, events whose record is not visible, and referenced hashes missing from the
+        registry. ``consistent`` holds when events = 8 x records, both failure counts agree and
+        nothing dangles. Unreferenced objects are not an error: objects are never deleted.
+        """
+        images = self.visible("images")
+        events = self.visible("validation_events")
+        registry = self.table("object_registry").select(F.col("sha256_hash"), F.lit(True).alias("_registered"))
+        per_record = (
+            images.join(registry, "sha256_hash", "left")
+            .groupBy("batch_id")
+            .agg(
+                F.count(F.lit(1)).alias("records"),
+                F.count_if(F.col("validation_status") == "FAILED").alias("failed_records"),
+                F.count_if(F.col("pipeline_version").isNotNull() & F.col("ingestion_method").isNotNull()).alias(
+                    "stamped_records"
+                ),
+                F.count_if(F.col("sha256_hash").isNotNull() & F.col("_registered").isNull()).alias("unregistered_hashes"),
+            )
+        )
+        known = images.select("batch_id", "run_id", "image_id").withColumn("_known", F.lit(True))
+        per_event = (
+            events.join(known, ["batch_id", "run_id", "image_id"], "left")
+            .groupBy("batch_id")
+            .agg(
+                F.count(F.lit(1)).alias("events"),
+                F.count_distinct(F.when(F.col("status") == "FAIL", F.col("image_id"))).alias("records_with_failed_events"),
+                F.count_if(F.col("_known").isNull()).alias("dangling_events"),
+            )
+        )
+        out = per_record.join(per_event, "batch_id", "left").na.fill(0)
+        consistent = (
+            (F.col("events") == 8 * F.col("records"))
+            & (F.col("failed_records") == F.col("records_with_failed_events"))
+            & (F.col("stamped_records") == F.col("records"))
+            & (F.col("dangling_events") == 0)
+            & (F.col("unregistered_hashes") == 0)
+        )
+        return out.withColumn("consistent", consistent)

@@ -281,3 +281,15 @@ def prepare_sample_batches(
     rows = materialize(export_rows(picked.join(pixels, "key")))
     write_landing(rows, landing or new_work_dir(spark, "landing")).collect()
     return rows.select("batch_id", "row_number", "filename", "key", "label")
+
+
+def object_files_export(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every object of the store written as a file under its content address, once.
+
+    Returns one row per stored path with whether this job wrote it; a rerun into the same folder
+    writes nothing.
+    """
+    from pixledger.sources.folders import export_objects
+
+    target = folder or new_work_dir(spark, "objects")
+    return materialize(export_objects(landing_tables(spark, tables_dir).object_store, target))

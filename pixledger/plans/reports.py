@@ -80,20 +80,21 @@ def cross_batch_reuse(recs: DataFrame) -> DataFrame:
 
 
 def label_conflicts(recs: DataFrame) -> DataFrame:
-    per_label = (
-        recs.filter(F.col("file_exists") & F.col("label").isNotNull())
-        .groupBy("sha256", "label")
-        .agg(F.count(F.lit(1)).alias("_n"), F.collect_set("batch_id").alias("_b"))
+    """Hashes whose records carry two or more distinct integer labels.
+
+    Records are combined per (hash, label) and per (hash, batch) first, so a widely repeated image
+    yields a handful of rows per label and batch, never a list of every record.
+    """
+    labelled = recs.filter(F.col("file_exists") & F.col("label").isNotNull())
+    per_label = labelled.groupBy("sha256", "label").agg(F.count(F.lit(1)).alias("_n"))
+    labels = per_label.groupBy("sha256").agg(
+        F.sort_array(F.collect_list("label")).alias("labels"),
+        F.sum("_n").cast("bigint").alias("n_records"),
     )
-    return (
-        per_label.groupBy("sha256")
-        .agg(
-            F.sort_array(F.collect_list("label")).alias("labels"),
-            F.sum("_n").alias("n_records"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("_b")))).cast("bigint").alias("n_batches"),
-        )
-        .filter(F.size("labels") >= 2)
+    batches = (
+        labelled.select("sha256", "batch_id").distinct().groupBy("sha256").agg(F.count(F.lit(1)).alias("n_batches"))
     )
+    return labels.filter(F.size("labels") >= 2).join(batches, "sha256").select("sha256", "labels", "n_records", "n_batches")
 
 
 def curated_dataset(judged: DataFrame) -> DataFrame:

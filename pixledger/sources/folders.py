@@ -203,33 +203,88 @@ def _image_writer(root: str):
 
 
 def _manifest_writer(root: str):
-    def write_manifest(frame: pd.DataFrame) -> pd.DataFrame:
+    def write_manifests(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Stream each batch's lines, already in row order, into its manifest file."""
         filesystem, base = _fs(root)
-        batch_id = frame["batch_id"].iloc[0]
-        buffer = io.StringIO(newline="")
-        writer = csv.writer(buffer, lineterminator="\n")
-        writer.writerow(["filename", "label"])
-        for name, label in frame.sort_values("row_number")[["filename", "label"]].itertuples(index=False):
-            writer.writerow([name, label])
-        _write_atomic(filesystem, posixpath.join(base, batch_id, MANIFEST_NAME), buffer.getvalue().encode("utf-8"))
-        return pd.DataFrame({"batch_id": [batch_id], "lines": [len(frame)]})
+        current, out, tmp, lines = None, None, None, 0
 
-    return write_manifest
+        def close():
+            if current is not None:
+                out.close()
+                filesystem.move(tmp, posixpath.join(base, current, MANIFEST_NAME))
+
+        done = []
+        for frame in frames:
+            for batch_id, name, label in zip(frame["batch_id"], frame["filename"], frame["label"]):
+                if batch_id != current:
+                    close()
+                    if current is not None:
+                        done.append((current, lines))
+                    current, lines = batch_id, 0
+                    folder = posixpath.join(base, batch_id)
+                    filesystem.create_dir(folder, recursive=True)
+                    tmp = posixpath.join(folder, f".{MANIFEST_NAME}.{uuid.uuid4().hex}.tmp")
+                    out = filesystem.open_output_stream(tmp)
+                    out.write(b"filename,label\n")
+                buffer = io.StringIO(newline="")
+                csv.writer(buffer, lineterminator="\n").writerow([name, label])
+                out.write(buffer.getvalue().encode("utf-8"))
+                lines += 1
+        close()
+        if current is not None:
+            done.append((current, lines))
+        yield pd.DataFrame(done, columns=["batch_id", "lines"])
+
+    return write_manifests
 
 
 def write_landing(batches: DataFrame, root: str) -> DataFrame:
     """Write rows (batch_id, row_number, filename, label, content) as landing folders under ``root``.
 
-    Images are written in parallel, one file per row. Each batch's manifest is one file by
-    nature, written by one task from the batch's narrow (row_number, filename, label) rows.
-    Returns (batch_id, lines) per batch once everything is written.
+    Images are written in parallel, one file per row. A manifest is one file by nature: each
+    batch's narrow (filename, label) lines are sorted into one task and streamed to the file
+    there, so no batch is ever held in memory whole. Returns (batch_id, lines) per batch once
+    everything is written.
     """
     written = batches.select("batch_id", "filename", "content").mapInPandas(
         _image_writer(root), "batch_id string, written boolean"
     )
     written.write.format("noop").mode("overwrite").save()
-    return (
+    lines = (
         batches.select("batch_id", "row_number", "filename", "label")
-        .groupBy("batch_id")
-        .applyInPandas(_manifest_writer(root), "batch_id string, lines bigint")
+        .repartition(F.col("batch_id"))
+        .sortWithinPartitions("batch_id", "row_number")
+    )
+    return lines.mapInPandas(_manifest_writer(root), "batch_id string, lines bigint")
+
+
+def _object_writer(root: str):
+    def write_objects(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, base = _fs(root)
+        for frame in frames:
+            written = []
+            for path, content in zip(frame["object_path"], frame["content"]):
+                target = posixpath.join(base, path)
+                if filesystem.get_file_info(target).type != fs.FileType.NotFound:
+                    written.append(False)
+                    continue
+                _write_atomic(filesystem, target, bytes(content))
+                written.append(True)
+            yield pd.DataFrame({"object_path": frame["object_path"], "written": written})
+
+    return write_objects
+
+
+def export_objects(store: DataFrame, root: str) -> DataFrame:
+    """Write each stored object as a file ``<root>/<object_path>``; never overwrite a present file.
+
+    Returns (object_path, written): false when the file was already there. Paths are spread over
+    tasks by hash, so each path has exactly one writer.
+    """
+    return (
+        store.select("object_path", "content")
+        .repartition(F.col("object_path"))
+        .mapInPandas(_object_writer(root), "object_path string, written boolean")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pixledger.config import FINISHED_STATES, SKIPPED
+from pixledger.config import RUNNING, SKIPPED
 from pixledger.plans import ingest as I
 from pixledger.plans.catalog import Catalog
 from pixledger.session import materialize
@@ -52,10 +52,15 @@ def _salt_for(cat: Catalog, batches: DataFrame, salt: str) -> str | None:
     """
     ctx = I.RunContext.new(salt=salt)
     expected = batches.select(ctx.run_id(F.col("batch_id")).alias("run_id"))
-    seen = cat.runs().join(expected, "run_id", "left_semi").select("status").collect()
-    if not seen:
+    seen = (
+        cat.runs()
+        .join(expected, "run_id", "left_semi")
+        .agg(F.count(F.lit(1)).alias("seen"), F.count_if(F.col("status") == RUNNING).alias("open"))
+        .first()
+    )
+    if seen["seen"] == 0:
         return salt
-    if all(row["status"] in (*FINISHED_STATES, SKIPPED, "FAILED") for row in seen):
+    if seen["open"] == 0:
         return None
     return f"{salt}:{uuid.uuid4().hex}"
 

@@ -184,3 +184,17 @@ def test_record_lineage_reuse(spark, tmp_path):
     gone = rows[("b1", "gone.png")]
     assert (gone["sha256"], gone["raw_object_path"], gone["first_seen_batch_id"], gone["reused"]) == (None, None, None, False)
     assert gone["failed_checks"][0] == "file_exists"
+
+
+def test_written_audit_catalogue_reconciles(spark, tmp_path):
+    root = mixed_batch(Landing(), "batch_001", 10, 123).batch("batch_002", [("a.png", "1")], {"a.png": PNG28}).write(
+        str(tmp_path / "land")
+    )
+    cat = Catalog(spark, str(tmp_path / "cat"))
+    t = landing_tables(spark, root)
+    I.ingest_audit(t, cat)
+    I.ingest_audit(t, cat)  # a rebuild replaces, never duplicates
+    rows = {r["batch_id"]: r for r in cat.reconcile().collect()}
+    assert set(rows) == {"batch_001", "batch_002"}
+    assert all(r["consistent"] for r in rows.values())
+    assert (rows["batch_001"]["records"], rows["batch_001"]["events"], rows["batch_001"]["failed_records"]) == (14, 112, 6)

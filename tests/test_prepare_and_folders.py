@@ -115,3 +115,19 @@ def test_write_landing_is_repeatable(spark, tmp_path):
     assert sorted(os.listdir(os.path.join(root, "b", "images"))) == ["x.png", "y.png"]
     with open(os.path.join(root, "b", "metadata.csv"), encoding="utf-8") as f:
         assert f.read() == "filename,label\nx.png,1\ny.png,2\n"
+
+
+def test_object_files_export_writes_once(spark, tmp_path):
+    from pixledger.plans import catalog_jobs
+
+    land = Landing()
+    land.add("object_store", object_path="objects/ab/abc.png", content=PNG28, stored_at=None)
+    land.add("object_store", object_path="objects/cd/cde.bin", content=b"", stored_at=None)
+    root = land.write(str(tmp_path / "tables"))
+    target = str(tmp_path / "objects")
+    first = {r["object_path"]: r["written"] for r in catalog_jobs.object_files_export(spark, root, target).collect()}
+    assert first == {"objects/ab/abc.png": True, "objects/cd/cde.bin": True}
+    with open(os.path.join(target, "objects/ab/abc.png"), "rb") as f:
+        assert f.read() == PNG28
+    again = {r["object_path"]: r["written"] for r in catalog_jobs.object_files_export(spark, root, target).collect()}
+    assert again == {"objects/ab/abc.png": False, "objects/cd/cde.bin": False}
