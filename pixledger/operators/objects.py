@@ -120,38 +120,6 @@ def created_objects(plan: DataFrame, landed_files: DataFrame, stored_at) -> Data
     )
 
 
-def registry_merge(
-    object_registry: DataFrame, first: DataFrame, created_at, run_ids: DataFrame | None = None
-) -> DataFrame:
-    """The registry after adding unseen hashes; existing rows are kept exactly and win."""
-    old = object_registry.select(
-        "sha256_hash",
-        "object_path",
-        "original_filename",
-        "first_seen_batch_id",
-        "first_seen_image_id",
-        F.lit(False).alias("is_new"),
-        "created_at",
-        "run_id",
-    )
-    new = first.join(object_registry.select("sha256_hash"), "sha256_hash", "left_anti")
-    if run_ids is not None:
-        new = new.join(run_ids.withColumnRenamed("batch_id", "first_seen_batch_id"), "first_seen_batch_id", "left")
-    else:
-        new = new.withColumn("run_id", F.lit(None).cast("string"))
-    new = new.select(
-        "sha256_hash",
-        "object_path",
-        "original_filename",
-        "first_seen_batch_id",
-        "first_seen_image_id",
-        F.lit(True).alias("is_new"),
-        F.lit(created_at).cast("timestamp").alias("created_at"),
-        "run_id",
-    )
-    return old.unionByName(new)
-
-
 def store_audit(object_registry: DataFrame, object_store: DataFrame) -> DataFrame:
     """Reconcile registry and store by path: missing files, damaged bytes and unregistered files."""
     registered = object_registry.select("object_path").distinct().withColumn("registered", F.lit(True))

@@ -27,16 +27,6 @@ FILE_COLUMNS = [
     "modified_at",
 ]
 
-RECORD_COLUMNS = [
-    "batch_id",
-    "row_number",
-    "filename",
-    "label_raw",
-    "metadata_present",
-    "file_exists",
-    *FILE_COLUMNS,
-]
-
 
 def match_key(filename: Column, line_no: Column) -> Column:
     """Join key of a manifest line against file names.

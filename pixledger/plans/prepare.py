@@ -57,32 +57,3 @@ def export_rows(rows: DataFrame, batch_id: F.Column | None = None) -> DataFrame:
         png_from_pixels(F.col("width"), F.col("height"), F.col("pixels")).alias("content"),
         "key",
     )
-
-
-def as_landing_tables(exported: DataFrame, landing_root: str, landed_at) -> dict[str, DataFrame]:
-    """The landing tables a folder of exported batches reads as, without writing any file."""
-    batches = exported.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_n")).select(
-        "batch_id",
-        F.lit(landing_root).alias("landing_root"),
-        F.lit(landed_at).cast("timestamp").alias("landed_at"),
-        F.lit(True).alias("has_manifest"),
-        F.lit(True).alias("has_images_dir"),
-        F.lit("filename,label").alias("manifest_header"),
-        F.lit(None).cast("string").alias("uploader"),
-    )
-    manifest = exported.select(
-        "batch_id",
-        (F.col("row_number") + 1).alias("line_no"),
-        "filename",
-        "label",
-        F.lit(2).alias("n_fields"),
-    )
-    files = exported.select(
-        "batch_id",
-        "filename",
-        F.lit("file").alias("entry_type"),
-        F.length("content").cast("bigint").alias("size_bytes"),
-        F.lit(landed_at).cast("timestamp").alias("modified_at"),
-        "content",
-    )
-    return {"landing_batches": batches, "manifest_rows": manifest, "landed_files": files}
