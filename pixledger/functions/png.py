@@ -13,7 +13,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
@@ -110,13 +110,69 @@ def _chunk_problems(contents: pd.Series) -> pd.Series:
 
 
 def integrity_problem(content: Column, readable_header: Column) -> Column:
-    """Why a file with a readable header is not intact, or NULL when it is intact.
+    """Why a file with a readable header is not intact, or NULL when it is intact (Python walk).
 
     Only header-readable bytes are shipped to Python; the rest cross as NULL.
     """
     return _chunk_problems(F.when(readable_header, content))
 
 
+# Chunks walked as Spark expressions before a file is handed to the Python walk. A typical PNG
+# has three (IHDR, IDAT, IEND), so almost every file finishes inside the JVM.
+WALK_STEPS = 8
+_INT_MAX = 2**31 - 1
+_DONE = "\u0000intact"
+_IEND_HEX = "49454E44"
+
+
+def _u32_at(content: Column, offset: Column) -> Column:
+    """Big-endian unsigned 32-bit value at a 0-based byte offset given as a column."""
+    start = F.least(offset + 1, F.lit(_INT_MAX)).cast("int")
+    return F.conv(F.hex(content.substr(start, F.lit(4))), 16, 10).cast("bigint")
+
+
+def with_chunk_walk(df: DataFrame, content: str, readable: str, out: str = "chunk_problem") -> DataFrame:
+    """Add ``out``: why a header-readable file is not intact, NULL when intact or not readable.
+
+    Walks the chunks after IHDR with Spark's ``crc32``, one named column per step, so the
+    expressions stay small and run in generated code. Files that need more than ``WALK_STEPS``
+    chunks are finished by the Python walk; every other row reaches Python as NULL.
+    """
+    body = F.col(content)
+    size = F.length(body).cast("bigint")
+    pos, status = "_walk_pos", "_walk_status"
+    df = df.withColumns(
+        {
+            pos: F.lit(HEADER_BYTES).cast("bigint"),
+            status: F.when(~F.coalesce(F.col(readable), F.lit(False)), F.lit(_DONE)),
+        }
+    )
+    for _ in range(WALK_STEPS):
+        at = F.col(pos)
+        length = _u32_at(body, at)
+        end = at + 12 + length
+        kind = body.substr(F.least(at + 5, F.lit(_INT_MAX)).cast("int"), F.lit(4))
+        covered = body.substr(
+            F.least(at + 5, F.lit(_INT_MAX)).cast("int"), F.least(length + 4, F.lit(_INT_MAX)).cast("int")
+        )
+        step = (
+            F.when(F.col(status).isNotNull(), F.col(status))
+            .when(at + 12 > size, F.format_string("truncated file: chunk header missing at byte %d", at))
+            .when(end > size, F.format_string("truncated file: chunk at byte %d needs %d data bytes", at, length))
+            .when(
+                F.crc32(covered) != _u32_at(body, end - 4),
+                F.concat(F.lit("broken data stream: CRC error in "), F.decode(kind, "ISO-8859-1"), F.lit(" chunk")),
+            )
+            .when(kind == F.unhex(F.lit(_IEND_HEX)), F.lit(_DONE))
+        )
+        df = df.withColumns({status: step, pos: F.when(F.col(status).isNull(), end).otherwise(at)})
+    unfinished = F.col(status).isNull()
+    problem = F.when(unfinished, _chunk_problems(F.when(unfinished, body))).when(
+        F.col(status) != _DONE, F.col(status)
+    )
+    return df.withColumn(out, problem).drop(pos, status)
+
+
 def encode_gray_png(width: int, height: int, pixels) -> bytes:
     """Encode row-major 8-bit gray values as a PNG (no filter on each scan line)."""
 

@@ -64,19 +64,25 @@ def file_facts(landed_files: DataFrame) -> DataFrame:
     without bytes reads as an empty file.
     """
     content = F.coalesce(F.col("content"), F.lit(b"").cast("binary"))
-    readable = png.header_readable(content)
+    readable = png.header_readable(F.col("_bytes"))
     facts = regular_files(landed_files).select(
         "batch_id",
         "filename",
         "modified_at",
-        F.length(content).cast("bigint").alias("size_bytes"),
-        sha256_hex(content).alias("sha256"),
+        content.alias("_bytes"),
+    ).select(
+        "batch_id",
+        "filename",
+        "modified_at",
+        "_bytes",
+        F.length("_bytes").cast("bigint").alias("size_bytes"),
+        sha256_hex(F.col("_bytes")).alias("sha256"),
         readable.alias("header_readable"),
-        png.header_problem(content).alias("header_problem"),
-        F.when(readable, png.header_width(content)).alias("width"),
-        F.when(readable, png.header_height(content)).alias("height"),
-        png.integrity_problem(content, readable).alias("chunk_problem"),
+        png.header_problem(F.col("_bytes")).alias("header_problem"),
+        F.when(readable, png.header_width(F.col("_bytes"))).alias("width"),
+        F.when(readable, png.header_height(F.col("_bytes"))).alias("height"),
     )
+    facts = png.with_chunk_walk(facts, "_bytes", "header_readable").drop("_bytes")
     # A file stored twice under one name is one file; the copies carry equal facts.
     return facts.dropDuplicates(["batch_id", "filename"]).withColumn(
         "intact", F.col("header_readable") & F.col("chunk_problem").isNull()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import struct
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,3 +131,21 @@ def test_encoded_png_round_trips_and_checks_out():
     assert png.chunk_problem(data) is None
     assert png.decode_gray_png(data) == (28, 28, pixels)
     assert distinct_png(1) != distinct_png(2)
+
+
+def test_jvm_chunk_walk_agrees_with_python_walk(spark):
+    long_png = png.encode_gray_png(4, 4, list(range(16)))
+    # Many small chunks after IHDR force the Python fallback for this file.
+    ancillary = b"".join(
+        struct.pack(">I", 1) + b"tEXt" + b"x" + struct.pack(">I", zlib.crc32(b"tEXtx")) for _ in range(png.WALK_STEPS + 2)
+    )
+    many = long_png[:33] + ancillary + long_png[33:]
+    cases = [PNG28, PNG20, BADCRC, PNG28 + b"after IEND", PNG28[:40], PNG28[:-4], b"", NOT_A_PNG, many, many[:-5]]
+    df = spark.createDataFrame([(i, bytearray(c)) for i, c in enumerate(cases)], "i int, c binary")
+    df = df.withColumn("ok", png.header_readable(F.col("c")))
+    got = {r["i"]: r["problem"] for r in png.with_chunk_walk(df, "c", "ok", "problem").collect()}
+    for i, c in enumerate(cases):
+        readable = df.filter(F.col("i") == i).first()["ok"]
+        expected = png.chunk_problem(c) if readable else None
+        assert got[i] == expected, (i, got[i], expected)
+    assert got[8] is None and got[9] is not None
