@@ -118,8 +118,9 @@ def integrity_problem(content: Column, readable_header: Column) -> Column:
 
 
 # Chunks walked as Spark expressions before a file is handed to the Python walk. A typical PNG
-# has three (IHDR, IDAT, IEND), so almost every file finishes inside the JVM.
-WALK_STEPS = 8
+# needs two steps after its header (IDAT, IEND); three leave room for one more chunk and keep the
+# generated code small enough to compile quickly.
+WALK_STEPS = 3
 _INT_MAX = 2**31 - 1
 _DONE = "\u0000intact"
 _IEND_HEX = "49454E44"
