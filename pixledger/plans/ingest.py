@@ -4,7 +4,7 @@ Both profiles follow the same shape:
 
 1. decide per batch what happens (skip, fail, process) and give each attempt a run id;
 2. append a ``RUNNING`` ledger row for every attempt, so a crash is visible afterwards;
-3. build and judge the records of the batches to process, and write the narrow result once;
+3. build and check the records of the batches to process, and write the narrow result once;
 4. store the needed object bytes (each path once, never overwriting) and, for audit, register
    unseen hashes;
 5. write the record rows under their run's folder;

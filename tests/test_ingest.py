@@ -101,7 +101,7 @@ def test_conflicting_stored_object_fails_the_batch_and_stays(spark, tmp_path):
     t = landing_tables(spark, land.write(str(tmp_path / "land")))
     cat = Catalog(spark, str(tmp_path / "cat"))
     I.ingest_audit(t, cat)
-    # Tamper with the stored copy of b1's image: same path, other bytes.
+    # Made-up damage for the test: the stored copy of b1's image gets other bytes under the same path.
     path = cat.table("object_store").filter(F.col("object_path").endswith(".png")).orderBy("object_path").collect()
     target = [r for r in path if r["content"] == PNG28][0]["object_path"]
     tampered = Catalog(spark, str(tmp_path / "cat2"))
