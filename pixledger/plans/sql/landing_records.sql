@@ -1,7 +1,7 @@
 -- Incoming records of usable landing batches, stated plainly in DuckDB SQL:
 -- usable batches, stripped and numbered manifest lines, regular files with their hash and size,
 -- orphan files numbered after the manifest lines, and their union.
-WITH usable AS (
+WITH RECURSIVE usable AS (
     SELECT batch_id, landing_root, landed_at
     FROM landing_batches
     WHERE has_manifest AND has_images_dir
