@@ -55,13 +55,12 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
 
 def phrases(moves: list[dict[str, int]], text: str) -> int:
     """How many longest matches, or single unknown characters, ``text`` is made of."""
-    count, state = 1, 0
+    count, state = 0, 0
     for c in text:
-        to = moves[state].get(c)
+        to = moves[state].get(c) if state else None
         if to is None:
-            count += state != 0
+            count += 1
             to = moves[0].get(c, 0)
-            count += to == 0
         state = to
     return count
 
