@@ -17,57 +17,84 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixledger.llm.components import connected_components
-from pixledger.llm.words import SPACE, lower_ascii, shingles, split_words
+from pixledger.llm.words import NO_ID
 from pixledger.session import materialize
 
 #: Length of the histogram that orders n-grams by frequency; it bounds what is sent to every task.
 FREQUENCY_SLOTS = 2**18
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def ngram_sets(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id``, the sorted set ``grams`` of hashed n-grams, its size and its identity ``node``.
+def ngram_hashes(text: str | None, n: int) -> np.ndarray:
+    """The sorted set of hashed word n-grams of a text, A-Z read in lower case.
 
     A text with fewer than ``n`` words is one n-gram; one without words, or null, has an empty set.
     """
-    words = docs.select("doc_id", split_words(lower_ascii(F.col("text")), SPACE).alias("words"))
-    whole = F.when(F.size("words") > 0, F.array(F.xxhash64("words"))).otherwise(F.array().cast("array<bigint>"))
-    grams = F.when(F.size("words") >= n, shingles(F.col("words"), n, lambda ws: F.xxhash64(F.array(*ws)))).otherwise(whole)
-    return words.select("doc_id", F.array_sort(F.array_distinct(grams)).alias("grams")).select(
-        "doc_id", "grams", F.size("grams").cast("long").alias("n_shingles"), F.xxhash64("grams").alias("node")
-    )
+    words = (text or "").encode("utf-8", "replace").lower().split()
+    if not words:
+        return np.empty(0, dtype=np.int64)
+    if len(words) < n:
+        return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))], dtype=np.uint64).view(np.int64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    grams = np.zeros(len(words) - n + 1, dtype=np.uint64)
+    for k in range(n):
+        grams = (grams ^ (grams >> np.uint64(29))) * MIX + hashes[k : k + len(grams)]
+    return np.unique(grams.view(np.int64))
+
+
+def _node(grams: np.ndarray) -> int:
+    """The identity of a set: equal sets are one node."""
+    return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).astype(np.int64))
+
+
+def _ngram_frequency(docs: DataFrame, n: int) -> np.ndarray:
+    """How many documents use the n-grams of each slot; tasks send one bounded histogram each."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(FREQUENCY_SLOTS, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(total, ngram_hashes(text, n) % FREQUENCY_SLOTS, 1)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": used, "n": total[used]})
+
+    slots = docs.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(FREQUENCY_SLOTS, dtype=np.int64)
+    frequency[slots["slot"].to_numpy(dtype=np.int64)] = slots["n"]
+    return frequency
 
 
-def _short_lists(sets: DataFrame, percent: int) -> DataFrame:
+def _short_lists(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """(gram, node, n_shingles) for the rarest n-grams of every set: the short lists."""
-    slots = (
-        sets.select(F.explode("grams").alias("gram"))
-        .groupBy(F.pmod("gram", F.lit(FREQUENCY_SLOTS)).alias("slot"))
-        .count()
-        .toPandas()
-    )
-    frequency = np.zeros(FREQUENCY_SLOTS, dtype=np.int64)
-    frequency[slots["slot"].to_numpy(dtype=np.int64)] = slots["count"]
-    shared = sets.sparkSession.sparkContext.broadcast(frequency)
-
-    @F.pandas_udf("array<bigint>")
-    def rarest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for column in batches:
-            out = []
-            for grams in column:
+    shared = docs.sparkSession.sparkContext.broadcast(_ngram_frequency(docs, n))
+
+    @F.pandas_udf("node long, n_shingles long, rarest array<long>")
+    def rarest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = []
+            for text in texts:
+                grams = ngram_hashes(text, n)
                 order = np.lexsort((grams, shared.value[grams % FREQUENCY_SLOTS]))
                 needed = -(-percent * len(grams) // 100)
-                out.append(grams[order[: len(grams) - needed + 1]])
-            yield pd.Series(out)
+                rows.append((_node(grams), len(grams), grams[order[: len(grams) - needed + 1]]))
+            yield pd.DataFrame(rows, columns=["node", "n_shingles", "rarest"])
+
+    found = docs.select(rarest("text").alias("r"))
+    return found.select("r.node", "r.n_shingles", F.explode("r.rarest").alias("gram")).distinct()
 
-    return sets.select("node", "n_shingles", F.explode(rarest("grams")).alias("gram"))
 
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
+    """The candidate pairs (a, b) of nodes whose sets are similar enough."""
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The candidate pairs (a, b) whose sets are similar enough."""
+    @F.pandas_udf("node long, grams array<long>")
+    def grams_of(texts: pd.Series) -> pd.DataFrame:
+        grams = [ngram_hashes(text, n) for text in texts]
+        return pd.DataFrame({"node": [_node(g) for g in grams], "grams": grams})
 
     @F.pandas_udf("long")
     def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -80,8 +107,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     pairs = materialize(pairs.distinct())
     used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    used = materialize(sets.select("node", "grams").join(used, "node", "left_semi"))
-    joined = pairs.join(used.toDF("a", "left"), "a").join(used.toDF("b", "right"), "b")
+    # One document of each node is enough, so copies are not read into sets again.
+    used = materialize(nodes.join(used, "node").select("node", "key_id"))
+    texts = docs.select("text", F.coalesce("doc_id", F.lit(NO_ID)).alias("key_id"))
+    texts = texts.join(used.select("key_id").distinct(), "key_id", "left_semi")
+    sets = texts.select(grams_of("text").alias("s")).select("s.*").join(used.select("node"), "node", "left_semi")
+    sets = materialize(sets.dropDuplicates(["node"]))
+    joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     both = F.size("left") + F.size("right") - F.col("shared")
     return (
         joined.withColumn("shared", overlap("left", "right"))
@@ -96,43 +128,37 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     Rows with equal sets are linked; rows without words are linked with nothing and keep their own
     id. Null ids take part and get the least non-null id of their group, if any.
     """
-    sets = materialize(ngram_sets(docs, n))
-    nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"))
-    # One set per node; equal sets are the same row apart from the id.
-    single = materialize(
-        sets.where("n_shingles > 0").join(
-            nodes.select("node", F.col("least_id")), (sets["node"] == nodes["node"]) & sets["doc_id"].eqNullSafe(nodes["least_id"]), "left_semi"
-        ).dropDuplicates(["node"]).drop("doc_id")
-    )
-    lists = materialize(_short_lists(single, percent))
+    docs = docs.select("doc_id", "text")
+
+    @F.pandas_udf("node long, n_shingles long")
+    def describe(texts: pd.Series) -> pd.DataFrame:
+        grams = [ngram_hashes(text, n) for text in texts]
+        return pd.DataFrame({"node": [_node(g) for g in grams], "n_shingles": [len(g) for g in grams]}, dtype="int64")
+
+    members = materialize(docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*"))
+    nodes = members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"))
+    nodes = materialize(nodes.withColumn("key_id", F.coalesce("least_id", F.lit(NO_ID))))
+    lists = materialize(_short_lists(docs, n, percent))
     heads = lists.groupBy("gram").agg(F.min("node").alias("head"), F.count("*").alias("length")).where("length > 1")
-    heads = materialize(heads)
     lists = materialize(lists.join(heads.select("gram", "head"), "gram"))
-    first = materialize(
-        _verified(lists.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")), single, percent)
-    )
-    known = connected_components(first)
-    placed = materialize(
-        lists.join(known, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("head")
-    )
+    star = lists.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b"))
+    first = materialize(_verified(star, docs, nodes, n, percent))
+    placed = lists.join(connected_components(first), "node", "left").drop("head")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
     other = placed.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "component")])
     rest = placed.join(other, "gram").where(
         (F.col("component") != F.col("component_b"))
         & (F.col("node") < F.col("node_b"))
         & (F.least("n_shingles", "n_shingles_b") * 100 >= F.greatest("n_shingles", "n_shingles_b") * percent)
     )
-    links = first.unionByName(
-        _verified(rest.select(F.col("node").alias("a"), F.col("node_b").alias("b")), single, percent)
-    )
-    components = connected_components(links)
+    rest = rest.select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+    components = connected_components(first.unionByName(_verified(rest, docs, nodes, n, percent)))
     named = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named)
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = named.join(least, "component").select("node", "component_id")
-    return (
-        sets.select("doc_id", "n_shingles", "node")
-        .join(named, "node", "left")
-        .select("doc_id", "n_shingles", F.expr("IF(n_shingles = 0, doc_id, component_id)").alias("component_id"))
+    return members.join(named, "node", "left").select(
+        "doc_id", "n_shingles", F.expr("IF(n_shingles = 0, doc_id, component_id)").alias("component_id")
     )
 
 

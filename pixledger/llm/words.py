@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Words are runs of anything but ASCII white space.
-SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 #: Keeps rows with a null id joinable.
 NO_ID = -(2**63)
@@ -17,11 +16,6 @@ def split_words(text: Column, separator: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separator), "")
 
 
-def lower_ascii(text: Column) -> Column:
-    """``text`` with A-Z, and no other letter, in lower case."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def shingles(words: Column, n: int, piece) -> Column:
     """``piece([word, ...])`` for every run of ``n`` words, in order; none for fewer words."""
     starts = F.when(F.size(words) >= n, F.sequence(F.lit(0), F.size(words) - n)).otherwise(
