@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ from pixledger.session import new_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+#: Words whose ids one task remembers.
+REMEMBERED = 200_000
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID) -> None:
@@ -26,16 +29,25 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
 
     Null texts count as empty; every document ends with ``end_id``. Rows are in ascending order of
     id, null ids first, repeated ids in order of a text hash. ``part`` numbers the files in order.
+
+    Texts are encoded word by word, so the tokenizer must drop white space, as word-level BPE does.
     """
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_path)
+        tokenizer, known = Tokenizer.from_file(tokenizer_path), {}
         for texts in batches:
-            encoded = tokenizer.encode_batch_fast(texts.fillna("").tolist(), add_special_tokens=False)
-            yield pd.Series([np.array([*e.ids, end_id], dtype=np.int32) for e in encoded])
+            out = []
+            for text in texts:
+                pieces = (text or "").split(" ")
+                if new := [w for w in set(pieces) if w not in known]:
+                    known.update(zip(new, (tokenizer.encode(w, add_special_tokens=False).ids for w in new)))
+                out.append(np.array([*chain.from_iterable(map(known.__getitem__, pieces)), end_id], dtype=np.int32))
+                if len(known) > REMEMBERED:
+                    known.clear()
+            yield pd.Series(out, dtype=object)
 
     ordered = (
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
