@@ -16,8 +16,10 @@ _STRIP = f"\\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
 # A label is an integer when it is an optional sign followed by ASCII digits only.
 _INTEGER = "\\A[+-]?[0-9]+\\z"
 
-# One CSV field: a double-quoted run (quotes doubled inside) or anything up to the next comma.
-_CSV_FIELD = '(?:\\A|,)("(?:[^"]|"")*"|[^,]*)'
+# The quoted start of a CSV field, quotes doubled inside; text after the closing quote belongs to
+# the field too. Possessive repeats keep the matcher from recursing over long fields.
+_QUOTED = '"([^"]*+(?:""[^"]*+)*+)"?'
+_CSV_FIELD = f",({_QUOTED}[^,]*+|[^,]*+)"
 
 
 def strip_field(col: Column) -> Column:
@@ -32,12 +34,16 @@ def parse_label(col: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into its fields, undoing double-quote quoting. '' gives an empty list."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    # With a comma before the first field too, no match is empty and none is skipped.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     unquoted = F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
+            f.startswith('"'),
+            F.concat(
+                F.replace(F.regexp_extract(f, f"^{_QUOTED}", 1), F.lit('""'), F.lit('"')),
+                F.regexp_replace(f, f"^{_QUOTED}", ""),
+            ),
         ).otherwise(f),
     )
     return F.when(line == "", F.array().cast("array<string>")).otherwise(unquoted)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import struct
 import zlib
 
@@ -93,6 +94,14 @@ def test_csv_header_fields(spark, header, fields):
     assert one(spark, lambda c: csv_fields(without_trailing_cr(c)), header) == fields
 
 
+@pytest.mark.parametrize(
+    "header",
+    ['"filename" ,label', 'filename,"label" ', '"filename"x,"label"y', ",filename,label", "a,,", '"a""b",c', f'"{"x," * 50_000}",label'],
+)
+def test_header_fields_equal_the_csv_module(spark, header):
+    assert one(spark, csv_fields, header) == next(csv.reader([header]))
+
+
 @pytest.mark.parametrize(
     "content, readable, intact, size",
     [
