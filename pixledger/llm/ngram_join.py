@@ -1,9 +1,11 @@
 """Link documents whose sets of word n-grams have a high Jaccard similarity.
 
-This is a T-occurrence search in the manner of DivideSkip. Two linked sets share at least T n-grams,
-so a document's inverted lists split in two: the short lists of its rarest n-grams, at least one of
-which every partner is on, and the T - 1 longest. The short lists are merged in sort order by Spark's
-shuffle; candidates found there are looked up in the long lists by binary search in their sorted sets.
+This is a T-occurrence search in the manner of DivideSkip. The n-grams of a set are dealt by hash into
+bundles. Two linked sets differ in at most d n-grams, so of d + T bundles at least T are equal, and
+each bundle has an inverted list of the sets that hold it. A set may leave out its T - 1 longest lists:
+every partner is still on one of its short lists. Those are merged in sort order by Spark's shuffle;
+what the long ones would add is settled by binary search in the candidates' sorted sets. Bundles of
+several n-grams keep the lists short even where many documents share a passage.
 
 Equal sets are one node from the start. A large group of near copies would still put all its pairs
 on the lists, so each list is first linked only to its least member. The second pass then compares
@@ -13,20 +15,23 @@ components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixledger.llm.components import connected_components
 from pixledger.llm.words import NO_ID
 from pixledger.session import materialize
 
-#: Length of the histogram that orders n-grams by frequency; it bounds what is sent to every task.
-FREQUENCY_SLOTS = 2**18
+#: Sets are compared within levels of size; a level's largest set is about this many times its smallest.
+LEVEL_RATIO = 1.3
+#: Bits of a set's parity sketch.
+SKETCH_BITS = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,40 +57,57 @@ def _node(grams: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).astype(np.int64))
 
 
-def _ngram_frequency(docs: DataFrame, n: int) -> np.ndarray:
-    """How many documents use the n-grams of each slot; tasks send one bounded histogram each."""
+def _level(size: int) -> int:
+    return int(math.log(size, LEVEL_RATIO))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(FREQUENCY_SLOTS, dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, ngram_hashes(text, n) % FREQUENCY_SLOTS, 1)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": used, "n": total[used]})
 
-    slots = docs.select("text").mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    frequency = np.zeros(FREQUENCY_SLOTS, dtype=np.int64)
-    frequency[slots["slot"].to_numpy(dtype=np.int64)] = slots["n"]
-    return frequency
+def bundles(grams: np.ndarray, percent: int) -> list[dict]:
+    """Per size level at which a set can meet partners, its hashed bundles and how many to leave out.
 
+    A pair meets at the level of its larger set. Sets too small to differ at all have no bundles.
+    """
+    found = []
+    for level in range(_level(len(grams)), _level(len(grams) * 100 // percent) + 1) if len(grams) else ():
+        largest = math.ceil(LEVEL_RATIO ** (level + 1))
+        differing = 2 * largest * (100 - percent) // (100 + percent)
+        if differing:
+            left_out = 1 + differing // 10
+            keys = np.arange(differing + left_out + 1, dtype=np.uint64) * MIX + np.uint64(level)
+            mixed = grams.view(np.uint64)
+            np.add.at(keys, (mixed >> np.uint64(20)) % np.uint64(len(keys)), (mixed ^ (mixed >> np.uint64(31))) * MIX)
+            found.append({"level": level, "left_out": left_out, "keys": keys.view(np.int64)})
+    return found
+
+
+def parity_sketch(grams: np.ndarray) -> np.ndarray:
+    """Whether an odd number of n-grams falls on each bit: sketches differ in no more bits than sets in n-grams."""
+    odd = np.bincount(grams.view(np.uint64) >> np.uint64(56), minlength=SKETCH_BITS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and sketches of the structs ``a`` and ``b`` allow the required similarity."""
+    sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]
+    differing = sum(
+        F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64)
+    )
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (
+        differing * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent)
+    )
 
-def _short_lists(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(gram, node, n_shingles) for the rarest n-grams of every set: the short lists."""
-    shared = docs.sparkSession.sparkContext.broadcast(_ngram_frequency(docs, n))
-
-    @F.pandas_udf("node long, n_shingles long, rarest array<long>")
-    def rarest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            rows = []
-            for text in texts:
-                grams = ngram_hashes(text, n)
-                order = np.lexsort((grams, shared.value[grams % FREQUENCY_SLOTS]))
-                needed = -(-percent * len(grams) // 100)
-                rows.append((_node(grams), len(grams), grams[order[: len(grams) - needed + 1]]))
-            yield pd.DataFrame(rows, columns=["node", "n_shingles", "rarest"])
 
-    found = docs.select(rarest("text").alias("r"))
-    return found.select("r.node", "r.n_shingles", F.explode("r.rarest").alias("gram")).distinct()
+def _short_lists(nodes: DataFrame) -> DataFrame:
+    """(bundle, set) for every bundle that several sets hold, without the longest lists of each set."""
+    held = nodes.select("node", F.inline("bundles")).select("node", "level", "left_out", F.explode("keys").alias("bundle"))
+    lengths = materialize(held.groupBy("bundle").agg(F.count("*").alias("length")).where("length > 1"))
+    longest_first = Window.partitionBy("node", "level").orderBy(F.desc("length"), "bundle")
+    short = (
+        held.join(lengths, "bundle")
+        .withColumn("rank", F.row_number().over(longest_first))
+        .where("rank > left_out")
+        .select("node", "bundle")
+    )
+    return short.join(nodes.select("node", F.struct("node", "n_shingles", "sketch").alias("set")), "node").drop("node")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
@@ -130,28 +152,37 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
 
-    @F.pandas_udf("node long, n_shingles long")
+    @F.pandas_udf(
+        "node long, n_shingles long, sketch array<long>, "
+        "bundles array<struct<level: int, left_out: int, keys: array<long>>>"
+    )
     def describe(texts: pd.Series) -> pd.DataFrame:
-        grams = [ngram_hashes(text, n) for text in texts]
-        return pd.DataFrame({"node": [_node(g) for g in grams], "n_shingles": [len(g) for g in grams]}, dtype="int64")
+        rows = []
+        for text in texts:
+            grams = ngram_hashes(text, n)
+            rows.append((_node(grams), len(grams), parity_sketch(grams), bundles(grams, percent)))
+        return pd.DataFrame(rows, columns=["node", "n_shingles", "sketch", "bundles"])
 
     members = materialize(docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*"))
-    nodes = members.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least_id"))
+    nodes = members.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("least_id"), *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "bundles")]
+    )
     nodes = materialize(nodes.withColumn("key_id", F.coalesce("least_id", F.lit(NO_ID))))
-    lists = materialize(_short_lists(docs, n, percent))
-    heads = lists.groupBy("gram").agg(F.min("node").alias("head"), F.count("*").alias("length")).where("length > 1")
-    lists = materialize(lists.join(heads.select("gram", "head"), "gram"))
-    star = lists.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b"))
+    lists = materialize(_short_lists(nodes))
+    nodes = nodes.select("node", "least_id", "key_id")
+    heads = materialize(lists.groupBy("bundle").agg(F.min("set").alias("head")))
+    star = lists.join(heads, "bundle").where((F.col("set.node") != F.col("head.node")) & _may_link("set", "head", percent))
+    star = star.select(F.col("head.node").alias("a"), F.col("set.node").alias("b"))
     first = materialize(_verified(star, docs, nodes, n, percent))
-    placed = lists.join(connected_components(first), "node", "left").drop("head")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
-    other = placed.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "n_shingles", "component")])
-    rest = placed.join(other, "gram").where(
+    placed = lists.withColumn("node", F.col("set.node")).join(connected_components(first), "node", "left")
+    placed = materialize(placed.select("bundle", "set", F.coalesce("component", "node").alias("component")))
+    other = placed.select("bundle", F.col("set").alias("set_b"), F.col("component").alias("component_b"))
+    rest = placed.join(other, "bundle").where(
         (F.col("component") != F.col("component_b"))
-        & (F.col("node") < F.col("node_b"))
-        & (F.least("n_shingles", "n_shingles_b") * 100 >= F.greatest("n_shingles", "n_shingles_b") * percent)
+        & (F.col("set.node") < F.col("set_b.node"))
+        & _may_link("set", "set_b", percent)
     )
-    rest = rest.select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+    rest = rest.select(F.col("set.node").alias("a"), F.col("set_b.node").alias("b"))
     components = connected_components(first.unionByName(_verified(rest, docs, nodes, n, percent)))
     named = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named)
