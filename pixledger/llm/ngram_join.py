@@ -133,8 +133,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, perce
     used = materialize(nodes.join(used, "node").select("node", "key_id"))
     texts = docs.select("text", F.coalesce("doc_id", F.lit(NO_ID)).alias("key_id"))
     texts = texts.join(used.select("key_id").distinct(), "key_id", "left_semi")
-    sets = texts.select(grams_of("text").alias("s")).select("s.*").join(used.select("node"), "node", "left_semi")
-    sets = materialize(sets.dropDuplicates(["node"]))
+    sets = materialize(texts.select(grams_of("text").alias("s")).select("s.*").dropDuplicates(["node"]))
     joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     both = F.size("left") + F.size("right") - F.col("shared")
     return (
