@@ -60,6 +60,17 @@ def list_batch_folders(root: str) -> list[str]:
     return sorted(i.base_name for i in infos if i.type == fs.FileType.Directory)
 
 
+def _first_line(stream) -> bytes:
+    """The bytes before the first line feed, however many."""
+    pieces = []
+    while piece := stream.read(64 * 1024):
+        line, line_feed, _ = piece.partition(b"\n")
+        pieces.append(line)
+        if line_feed:
+            break
+    return b"".join(pieces)
+
+
 def _probe(root: str):
     def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
@@ -76,8 +87,7 @@ def _probe(root: str):
                 header = None
                 if has_manifest:
                     with filesystem.open_input_stream(manifest.path) as stream:
-                        first = stream.read(64 * 1024).split(b"\n", 1)[0]
-                    header = first.decode("utf-8", errors="replace")
+                        header = _first_line(stream).decode("utf-8", errors="replace")
                 out.append(
                     dict(
                         batch_id=batch_id,

@@ -3,8 +3,8 @@
 * ``start_landing_stream``: every newly landed batch (a new ``landing_batches`` row) is ingested
   once with the compact profile. Progress lives in the stream's checkpoint, so a restart resumes
   after the last finished micro-batch.
-* ``start_request_stream``: ingestion requests are served once per ``request_id`` (redelivered
-  copies are dropped by streaming state) with the profile and flags each request names.
+* ``start_request_stream``: ingestion requests are served once per ``request_id``, however late they
+  or their copies arrive, with the profile and flags each request names.
 
 Both use ``foreachBatch``: a micro-batch is an ordinary DataFrame handed to the batch jobs, which
 already treat any number of batches as one job. A replayed micro-batch is recognised by its run
@@ -26,15 +26,17 @@ from pixledger.session import materialize
 from pixledger.sources.tables import BATCH_REQUESTS, LANDING_BATCHES, LandingTables
 
 REQUEST_RESULTS = "request_results"
+#: Part files that one micro-batch takes up at most; the rest follows in the next.
+FILES_PER_BATCH = 1000
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    """A streaming read of ``<tables_dir>/<name>.parquet`` and of any later files of that name."""
+    """A streaming read of ``<tables_dir>/<name>.parquet``, one file or a folder that gains part files."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables_dir)
+        .option("maxFilesPerTrigger", FILES_PER_BATCH)
+        # A pattern that matches just this name: a plain path to a stream must be a folder.
+        .parquet(f"{tables_dir}/{name}.parque[t]")
     )
 
 
@@ -108,7 +110,6 @@ def stream_results(cat: Catalog) -> DataFrame:
 # -- requests ---------------------------------------------------------------------------------------
 
 FLAGS = ["profile", "validate_only", "force", "width", "height"]
-DEDUP_WINDOW = "7 days"
 
 
 def request_handler(spark: SparkSession, tables_dir: str, cat: Catalog, stream_id: str):
@@ -130,7 +131,7 @@ def request_handler(spark: SparkSession, tables_dir: str, cat: Catalog, stream_i
                 F.coalesce("expected_width", F.lit(28)).alias("width"),
                 F.coalesce("expected_height", F.lit(28)).alias("height"),
                 "received_at",
-            )
+            ).dropDuplicates(["request_id"])
         )
         done = cat.table(REQUEST_RESULTS).select("request_id") if cat.has(REQUEST_RESULTS) else None
         if done is not None:
@@ -178,15 +179,10 @@ def start_request_stream(
 ) -> StreamingQuery:
     """Serve each ingestion request once, with its own profile and flags."""
     stream_id = f"requests:{checkpoint}"
-    # Copies within a week are dropped by bounded streaming state; older redeliveries are caught
-    # by the results table, which records every served request id.
-    requests = (
-        stream_table(spark, tables_dir, "batch_requests", BATCH_REQUESTS)
-        .withWatermark("received_at", DEDUP_WINDOW)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
+    # The handler drops copies: the results table records every served request id.
     writer = (
-        requests.writeStream.foreachBatch(request_handler(spark, tables_dir, cat, stream_id))
+        stream_table(spark, tables_dir, "batch_requests", BATCH_REQUESTS)
+        .writeStream.foreachBatch(request_handler(spark, tables_dir, cat, stream_id))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

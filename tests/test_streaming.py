@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+import shutil
+
 from pixledger.plans import catalog_jobs as CJ
 from pixledger.plans.catalog import Catalog
 from pixledger.streaming import ingest_stream as S
@@ -61,3 +65,28 @@ def test_request_stream_serves_each_request_once(spark, tmp_path):
     assert results[3]["status"] == "UNKNOWN_BATCH"
     S.start_request_stream(spark, root, cat, checkpoint).awaitTermination()
     assert cat.table(S.REQUEST_RESULTS).count() == 3
+
+
+def test_parts_added_later_are_served_once_however_late(spark, tmp_path):
+    root = landing_with_requests(tmp_path)
+    requests = spark.read.parquet(f"{root}/batch_requests.parquet").collect()
+    schema = spark.read.parquet(f"{root}/batch_requests.parquet").schema
+    parts = str(tmp_path / "parts")
+    os.mkdir(parts)
+    for name in os.listdir(root):
+        if name != "batch_requests.parquet":
+            shutil.copy(f"{root}/{name}", parts)
+
+    def deliver(rows):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{parts}/batch_requests.parquet")
+
+    cat = CJ.new_catalog(spark, parts, str(tmp_path / "cat"))
+    served = lambda: sorted(r["request_id"] for r in cat.table(S.REQUEST_RESULTS).collect())
+    deliver([r for r in requests if r["request_id"] == 1])
+    S.start_request_stream(spark, parts, cat, cat.path("_requests")).awaitTermination()
+    assert served() == [1]
+    months_ago = T0 - dt.timedelta(days=200)
+    late = next(r for r in requests if r["request_id"] == 3).asDict() | {"received_at": months_ago}
+    deliver([requests[0].asDict(), late])
+    S.start_request_stream(spark, parts, cat, cat.path("_requests")).awaitTermination()
+    assert served() == [1, 3]
