@@ -56,6 +56,16 @@ def regular_files(landed_files: DataFrame) -> DataFrame:
     return landed_files.filter(F.col("entry_type") == "file")
 
 
+def file_column(landed_files: DataFrame, name: str, value) -> DataFrame:
+    """(batch_id, filename, ``name``) per regular landed file, reading only what ``value`` needs."""
+    return regular_files(landed_files).select("batch_id", "filename", value.alias(name)).dropDuplicates(["batch_id", "filename"])
+
+
+def content_hash(landed_files: DataFrame) -> DataFrame:
+    """The content address of every regular file; NULL where the bytes are unknown."""
+    return file_column(landed_files, "sha256", sha256_hex(F.col("content")))
+
+
 def file_facts(landed_files: DataFrame) -> DataFrame:
     """One row per regular landed file (all batches) with its hash, size and PNG facts.
 
@@ -101,7 +111,11 @@ def usable_files(landing_batches: DataFrame, landed_files: DataFrame) -> DataFra
 
 
 def object_scan(landing_batches: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Every regular file directly in a usable batch's images folder, hidden and empty ones included."""
-    return usable_files(landing_batches, landed_files).select(
-        "batch_id", "filename", "source_path", "size_bytes"
+    """Every regular file directly in a usable batch's images folder, hidden and empty ones included.
+
+    ``size_bytes`` is the length of the bytes, NULL where they are unknown.
+    """
+    files = file_column(landed_files, "size_bytes", F.length("content").cast("bigint"))
+    return files.join(usable_batches(landing_batches), "batch_id").select(
+        "batch_id", "filename", source_path().alias("source_path"), "size_bytes"
     )

@@ -81,7 +81,7 @@ def orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def content_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.file_facts(_t(spark, tables_dir).landed_files).select("batch_id", "filename", "sha256")
+    return S.content_hash(_t(spark, tables_dir).landed_files)
 
 
 def image_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,7 +345,8 @@ def approx_distinct_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return REP.approx_size_quantiles(S.file_facts(_t(spark, tables_dir).landed_files))
+    sizes = S.file_column(_t(spark, tables_dir).landed_files, "size_bytes", F.col("size_bytes"))
+    return REP.approx_size_quantiles(sizes)
 
 
 def late_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,2 +1,4 @@
 -- Continues the record prelude with the final select.
-SELECT batch_id, filename, sha256 FROM all_files
+SELECT DISTINCT batch_id, filename, sha256(content) AS sha256
+FROM landed_files
+WHERE entry_type = 'file'

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 
 from pixledger.plans import jobs
-from tests.landing import BADCRC, NOT_A_PNG, PNG20, Landing, distinct_png, mixed_batch
+from tests.landing import BADCRC, NOT_A_PNG, PNG20, T0, Landing, distinct_png, mixed_batch
 
 
 def landing(tmp_path):
@@ -43,3 +44,15 @@ def test_uploader_quality_matches_verdicts(spark, tmp_path):
         assert got[who]["records"] == records[who] and got[who]["passed"] == passed[who]
         assert abs(got[who]["pass_rate"] - passed[who] / records[who]) < 1e-12
     assert got["alice"]["batches"] == 2
+
+
+def test_files_with_unknown_bytes_keep_their_recorded_size_only(spark, tmp_path):
+    land = Landing().batch("b", [("a.png", "1")], {"a.png": b"abc"})
+    land.add("landed_files", batch_id="b", filename="lost.png", entry_type="file", size_bytes=90, modified_at=T0)
+    root = land.write(str(tmp_path / "land"))
+    hashes = {r.filename: r.sha256 for r in jobs.content_hash(spark, root).collect()}
+    assert hashes == {"a.png": hashlib.sha256(b"abc").hexdigest(), "lost.png": None}
+    assert {r.filename: r.size_bytes for r in jobs.object_scan(spark, root).collect()} == {"a.png": 3, "lost.png": None}
+    plan = jobs.approx_size_quantiles(spark, root)
+    assert [(r.files, r.p75) for r in plan.collect()] == [(2, 90)]
+    assert "content" not in plan._jdf.queryExecution().executedPlan().toString()
