@@ -203,3 +203,20 @@ def test_later_copy_of_a_passage_is_deleted(spark):
     texts = ["\n".join([line(10), *passage]), "\n".join([line(11), "", *passage, line(12)]), f"{line(0)}\n{line(13)}"]
     rows = {r.doc_id: r.text for r in line_dedup.without_repeats(table(spark, texts)).collect()}
     assert rows == {0: texts[0], 1: f"{line(11)}\n\n{line(12)}", 2: texts[2]}
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_more_bundles_than_are_left_out(percent):
+    rng = np.random.default_rng(percent)
+    for size in [9, 10, 20, 33, 100, 700, 5000]:
+        base = np.unique(rng.integers(-(2**63), 2**63 - 1, size))
+        # Drop as many n-grams as the similarity allows.
+        part = np.sort(rng.permutation(base)[: -(-len(base) * percent // 100)])
+        held = [{b["level"]: b for b in ngram_join.bundles(grams, percent)} for grams in (base, part)]
+        assert len(part) == len(base) or any(
+            len(np.intersect1d(held[0][level]["keys"], held[1][level]["keys"])) > held[0][level]["left_out"]
+            for level in held[0].keys() & held[1].keys()
+        )
+        sketches = [ngram_join.parity_sketch(grams) for grams in (base, part)]
+        differing = sum(int(x).bit_count() for x in (sketches[0] ^ sketches[1]).view(np.uint64))
+        assert differing <= len(base) - len(part)
