@@ -360,9 +360,10 @@ def uploader_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Shows which sources send data that fails, so they can be contacted before their next drop.
     """
-    judged = C.with_audit_verdict(_records(_t(spark, tables_dir)))
-    uploaders = _t(spark, tables_dir).landing_batches.select("batch_id", "uploader")
-    return REP.uploader_quality(judged.join(uploaders, "batch_id"))
+    t = _t(spark, tables_dir)
+    usable = D.usable_batches(t.landing_batches).select("batch_id")
+    uploaders = t.landing_batches.select("batch_id", "uploader").join(usable, "batch_id", "left_semi")
+    return REP.uploader_quality(uploaders, C.with_audit_verdict(_records(t)))
 
 
 def compact_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -231,18 +231,21 @@ def top_referenced(objects: DataFrame, recs: DataFrame, k: int = 20) -> DataFram
 
 
 
-def uploader_quality(judged: DataFrame) -> DataFrame:
-    per_batch = judged.groupBy("uploader", "batch_id").agg(
+def uploader_quality(usable: DataFrame, judged: DataFrame) -> DataFrame:
+    """``usable`` holds (batch_id, uploader) of every usable batch; one without records counts too."""
+    per_batch = judged.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("_records"), F.count_if(F.col("audit_status") == PASSED).alias("_passed")
     )
     return (
-        per_batch.groupBy("uploader")
+        usable.join(per_batch, "batch_id", "left")
+        .fillna(0, ["_records", "_passed"])
+        .groupBy("uploader")
         .agg(
             F.count(F.lit(1)).alias("batches"),
             F.sum("_records").cast("bigint").alias("records"),
             F.sum("_passed").cast("bigint").alias("passed"),
         )
-        .withColumn("pass_rate", F.col("passed") / F.col("records"))
+        .withColumn("pass_rate", F.try_divide("passed", "records"))
     )
 
 

@@ -13,8 +13,10 @@ def landing(tmp_path):
     land = mixed_batch(Landing(), "batch_001", 10, 123)
     land.batch("batch_002", [("a.png", "x"), ("a.png", "1"), ("b.png", "2")], {"a.png": BADCRC, "b.png": PNG20})
     land.batch("batch_003", [("c.png", "3")], {"c.png": NOT_A_PNG, "d.png": distinct_png(99)})
+    land.batch("batch_empty", [], {})
     land.tables["landing_batches"][0]["uploader"] = "alice"
     land.tables["landing_batches"][1]["uploader"] = "alice"
+    land.tables["landing_batches"][3]["uploader"] = "bob"
     return land.write(str(tmp_path))
 
 
@@ -39,8 +41,9 @@ def test_uploader_quality_matches_verdicts(spark, tmp_path):
         records[owner[v["batch_id"]]] += 1
         passed[owner[v["batch_id"]]] += v["validation_status"] == "PASSED"
     got = {r["uploader"]: r for r in jobs.uploader_quality(spark, root).collect()}
-    assert set(got) == {"alice", None}
-    for who in got:
+    assert set(got) == {"alice", "bob", None}
+    assert (got["bob"]["batches"], got["bob"]["records"], got["bob"]["pass_rate"]) == (1, 0, None)
+    for who in ("alice", None):
         assert got[who]["records"] == records[who] and got[who]["passed"] == passed[who]
         assert abs(got[who]["pass_rate"] - passed[who] / records[who]) < 1e-12
     assert got["alice"]["batches"] == 2
