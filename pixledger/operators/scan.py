@@ -104,12 +104,6 @@ def source_path(filename=None):
     return F.concat(F.col("landing_root"), F.lit("/"), F.col("batch_id"), F.lit("/images/"), name)
 
 
-def usable_files(landing_batches: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """File facts of usable batches, with ``source_path`` and the batch's root and landing time."""
-    usable = usable_batches(landing_batches)
-    return file_facts(landed_files).join(usable, "batch_id").withColumn("source_path", source_path())
-
-
 def object_scan(landing_batches: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Every regular file directly in a usable batch's images folder, hidden and empty ones included.
 
