@@ -1,13 +1,15 @@
 """Identify languages by cross-parsing entropy.
 
 For each language a suffix automaton holds every substring of some labelled words. A text is parsed
-into the longest phrases the automaton knows; the language that needs the fewest phrases per
-character wins. Words are parsed one by one, with the blanks around them, so that the phrase count
-of a frequent word is worked out once per task.
+into the longest phrases the automaton knows; the language that describes it most briefly wins. A
+phrase costs the logarithm of the places it can point to, so languages with little and with much
+labelled text compare fairly. Words are parsed one by one, with the blanks around them, so that the
+phrase count of a frequent word is worked out once per task.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Bounds of the labelled sample: documents per language, characters of each, characters of words in all.
 SAMPLE_DOCS, SAMPLE_DOC_CHARS, SAMPLE_CHARS = 300, 5000, 60_000
+#: Single characters that a phrase can be instead of a place in the labelled words.
+ALPHABET = 100
 #: Words whose phrase counts one task remembers.
 REMEMBERED = 200_000
 
@@ -77,21 +81,25 @@ def _parser(model: tuple[tuple[str, str], ...]):
 
 
 def learn(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
-    """(language, training words) from a bounded sample of ``text`` and ``lang``, equally long for all."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = (
-        labelled.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-        .select("lang", F.substring("text", 1, SAMPLE_DOC_CHARS).alias("text"))
-        .withColumn("rank", F.row_number().over(order))
+    """(language, training words) from a bounded sample of the different texts of each ``lang``."""
+    texts = (
+        labelled.select("lang", F.substring("text", 1, SAMPLE_DOC_CHARS).alias("text"))
+        .where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+        .withColumn("hash", F.xxhash64("text"))
+    )
+    # Copies are dropped by hash first, so that only the chosen texts are moved.
+    chosen = (
+        texts.select("lang", "hash")
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
         .where(F.col("rank") <= SAMPLE_DOCS)
-        .toPandas()
     )
+    sample = texts.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).toPandas()
     words = {
         lang: list(dict.fromkeys(w for t in rows.sort_values("rank")["text"] for w in LETTERS.findall(t.lower())))
         for lang, rows in sample.groupby("lang")
     }
-    size = min([SAMPLE_CHARS, *(sum(map(len, ws)) + len(ws) for ws in words.values() if ws)])
-    return tuple((lang, f" {' '.join(ws)} "[: size + 1]) for lang, ws in sorted(words.items()) if ws)
+    return tuple((lang, f" {' '.join(ws)} "[: SAMPLE_CHARS + 1]) for lang, ws in sorted(words.items()) if ws)
 
 
 def identify(text: Column, model: tuple[tuple[str, str], ...]) -> Column:
@@ -104,6 +112,7 @@ def identify(text: Column, model: tuple[tuple[str, str], ...]) -> Column:
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = [lang for lang, _ in shared.value]
+        costs = [math.log(len(words) + ALPHABET) for _, words in shared.value]
         counts = _parser(shared.value)
         for texts in batches:
             rows = []
@@ -116,7 +125,7 @@ def identify(text: Column, model: tuple[tuple[str, str], ...]) -> Column:
                 if not words or not names:
                     rows.append(("und", 0.0))
                     continue
-                best, *others = sorted(zip(totals, names))
+                best, *others = sorted(zip([n * cost for n, cost in zip(totals, costs)], names))
                 rows.append((best[1], 1 - best[0] / others[0][0] if others else 1.0))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])
 

@@ -178,6 +178,21 @@ def test_languages_of_unseen_texts(spark):
     assert all(r.lang == r.p.lang_pred and 0 <= r.p.score <= 1 for r in rows)
 
 
+def test_rare_label_and_copies_leave_other_languages_intact(spark):
+    # Made-up languages; one label has a single short text, one text has more copies than a sample takes.
+    rng = random.Random(4)
+    text = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(40))
+    syllables = {"aa": ["ka", "lo", "mi", "ost"], "bb": ["ost", "erk", "ilm", "ka"]}
+    known = [(text(p), lang) for lang, p in syllables.items() for _ in range(5)]
+    copies = [(f"kalo {i}", "aa") for i in range(2) for _ in range(language_id.SAMPLE_DOCS)]
+    model = language_id.learn(spark.createDataFrame([*known, *copies, ("ok", "zz")], "text string, lang string"))
+    assert set(dict(model)["aa"].split()) == {w for t, lang in [*known, *copies] if lang == "aa" for w in t.split() if w.isalpha()}
+    new = [(text(p), lang) for lang, p in syllables.items() for _ in range(20)]
+    rows = spark.createDataFrame(new, "text string, lang string")
+    rows = rows.select("lang", language_id.identify(rows["text"], model).alias("p")).collect()
+    assert [r.p.lang_pred for r in rows] == [r.lang for r in rows]
+
+
 def test_pseudonyms_keep_format_links_and_surroundings(spark):
     # Personal data made up for the test.
     text = "{} mail x.y@site.org, card 4111 1111 1111 1111, 2024-02-29; 10.0.0.1 +1 (212) 555-0100 999.1.1.1 4111111111111112"
