@@ -18,8 +18,11 @@ DATE = r"(?<!\d)(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"(?<!\d)(?:\+\d{1,2}[ .\-]?)?(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4}(?!\d)"
 SSN = r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])"
-CARD = r"(?<!\d)\d(?:[ \-]?\d){12,18}(?!\d)"
-ANY = "|".join([EMAIL, SECRET, DATE, IP, SSN, PHONE, CARD])
+#: Groups of digits that may hold card numbers; dates and the like next to them are left out.
+DIGIT_GROUPS = rf"(?<!\d)(?=\d(?:[ \-]?\d){{12}})\d++(?:[ \-](?!{'|'.join([DATE, IP, SSN, PHONE])})\d++)*+"
+#: Card layouts by their number of groups.
+CARDS = {1: r"\d{13,19}", 3: r"\d{4}[ \-]\d{6}[ \-]\d{4,5}", 4: r"\d{4}(?:[ \-]\d{4}){3}", 5: r"\d{4}(?:[ \-]\d{4}){3}[ \-]\d{1,3}"}
+ANY = "|".join([EMAIL, SECRET, DATE, IP, SSN, PHONE, DIGIT_GROUPS])
 ROUNDS = 8
 #: Dates lie in one whole Gregorian cycle, which has 27 * 5411 days.
 FIRST_DAY, DAY_SIDES = "1800-01-01", (27, 5411)
@@ -71,13 +74,54 @@ def _refilled(value: Column, digits: Column) -> Column:
         F.split(value, ""), lambda c, i: F.when(c.rlike(r"\d"), digits.substr(place(i), F.lit(1))).otherwise(c)), "")
 
 
+def _card(value: Column, key: Column) -> Column:
+    """A valid card number's pseudonym, with a correct check digit."""
+    digits = _digits(value)
+    body = permuted_digits(digits.substr(F.lit(1), F.length(digits) - 1), key)
+    card = F.transform(F.array(body), lambda b: F.concat(b, ((10 - _luhn_sum(b, 0) % 10) % 10).cast("string")))[0]
+    return _refilled(value, card)
+
+
+def _valid(value: Column) -> Column:
+    return _luhn_sum(_digits(value), 1) % 10 == 0
+
+
+def _cards_replaced(value: Column, key: Column) -> Column:
+    """Struct of ``text``, the digit groups with valid card numbers replaced, and their number ``n``.
+
+    Numbers beside a card stay. Groups in no usual layout count as a card only all together.
+    """
+    groups = F.split(value, r"(?=[ \-])")
+
+    def step(state: Column, i: Column) -> Column:
+        windows = F.array(*[
+            F.struct(F.lit(n).alias("n"), F.array_join(F.slice(groups, i + 1, F.lit(n)), "").alias("text")) for n in CARDS
+        ])
+        fits = lambda w: F.coalesce(*[F.when(w["n"] == n, w["text"].rlike(f"^[ \\-]?{form}$")) for n, form in CARDS.items()])
+        card = F.get(F.filter(windows, lambda w: F.when(fits(w), _valid(w["text"])).otherwise(False)), F.lit(0))
+        replaced = lambda c: F.when(i < state["next"], state).when(
+            c.isNull(), F.struct(F.concat(state["text"], groups[i]).alias("text"), state["n"].alias("n"), (i + 1).alias("next"))
+        ).otherwise(F.struct(
+            F.concat(state["text"], _card(c["text"], key)).alias("text"), (state["n"] + 1).alias("n"), (i + c["n"]).alias("next")
+        ))
+        return F.transform(F.array(card), replaced)[0]
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"), F.lit(0).alias("next"))
+    found = F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step)
+    whole = F.length(_digits(value)).between(13, 19) & _valid(value)
+    return F.transform(F.array(found), lambda f: F.when(
+        (f["n"] == 0) & whole, F.struct(_card(value, key).alias("text"), F.lit(1).alias("n"))
+    ).otherwise(F.struct(f["text"].alias("text"), f["n"].alias("n"))))[0]
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one matched value; values that fail their format's check stay as they are."""
+    """Struct of ``text``, one match with its values replaced, and their number ``n``.
+
+    Values that fail their format's check stay as they are.
+    """
     named = lambda kind: F.lit(f"{key}:{kind}")
     hashed = F.sha2(F.concat(named("text"), F.lower(value)), 256)
     digits = _digits(value)
-    body = permuted_digits(digits.substr(F.lit(1), F.length(digits) - 1), named("card"))
-    card = F.transform(F.array(body), lambda b: F.concat(b, ((10 - _luhn_sum(b, 0) % 10) % 10).cast("string")))[0]
     # The last ten digits of a phone number change, a country code stays.
     code = F.length(digits) - 10
     phone = F.concat(digits.substr(F.lit(1), code), permuted_digits(digits.substr(code + 1, F.lit(10)), named("phone")))
@@ -89,16 +133,16 @@ def pseudonym(value: Column, key: str) -> Column:
     address = F.transform(F.array(pair), lambda p: F.concat_ws(
         ".", *[F.floor(p[h] / 256).cast("string") if high else (p[h] % 256).cast("string") for h in "lr" for high in (True, False)]))[0]
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
-    return (
+    single = (
         F.when(whole(EMAIL), F.concat(F.lit("u"), F.left(hashed, F.lit(12)), F.lit("@mail.invalid")))
         .when(whole(SECRET), F.left(F.concat(hashed, hashed), F.length(value)))
         .when(whole(DATE), F.coalesce(date, value))
         .when(whole(IP), F.when(F.array_max(octets) <= 255, address).otherwise(value))
         .when(whole(SSN), _refilled(value, permuted_digits(digits, named("ssn"))))
         .when(whole(PHONE), _refilled(value, phone))
-        .when(_luhn_sum(digits, 1) % 10 == 0, _refilled(value, card))
-        .otherwise(value)
     )
+    return F.transform(F.array(single), lambda text: F.when(text.isNull(), _cards_replaced(value, named("card"))).otherwise(
+        F.struct(text.alias("text"), (text != value).cast("int").alias("n"))))[0]
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
@@ -111,10 +155,9 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
         .withColumn("replaced", F.transform("found", lambda v: pseudonym(v, key)))
         .select(
             "doc_id",
-            F.coalesce(F.size(F.filter(F.zip_with("found", "replaced", lambda a, b: a != b), lambda x: x)), F.lit(0))
-            .cast("long").alias("n_replaced"),
+            F.coalesce(F.aggregate("replaced", F.lit(0), lambda n, r: n + r["n"]), F.lit(0)).cast("long").alias("n_replaced"),
             F.when(F.size("found") == 0, F.col("text")).otherwise(F.array_join(
-                F.zip_with(F.split("text", ANY), "replaced", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
+                F.zip_with(F.split("text", ANY), "replaced.text", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
             )).alias("text"),
         )
     )

@@ -205,6 +205,21 @@ def test_pseudonyms_keep_format_links_and_surroundings(spark):
         assert old not in a
 
 
+def test_card_numbers_are_found_beside_other_numbers(spark):
+    # Card numbers and their surroundings are made up for the test.
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"
+    texts = {
+        f"{card} 12/27": 1, f"{spaced} 123": 1, f"7 {card}": 1, f"2031 {spaced}": 1, f"{spaced} {spaced}": 2,
+        "3782 822463 10005 1234": 1, "41111111 11111111": 1, "1 2 3 4 5 6 7 8 9 10 11 12": 0,
+    }
+    rows = pseudonyms.pseudonymised(table(spark, list(texts)), "k").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in rows] == list(texts.values())
+    assert not any(card in re.sub(r"\D", "", r.text) for r in rows)
+    assert [re.sub(r"\d", "0", r.text) for r in rows] == [re.sub(r"\d", "0", t) for t in texts]
+    assert rows[0].text.endswith(" 12/27") and rows[1].text.endswith(" 123") and rows[2].text.startswith("7 ")
+    assert rows[3].text.startswith("2031 ") and rows[5].text.endswith(" 1234")
+
+
 def test_digit_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 
