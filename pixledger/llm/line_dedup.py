@@ -1,9 +1,8 @@
 """Delete passages that repeat earlier ones, line by line.
 
-Lines are hashed, and winnowing picks the least hash of every two neighbouring lines, so that any
-shared run of two lines has a fingerprint in common; a line as long as a whole passage always is one.
-Each fingerprint is joined to its first place in the corpus only, never to all others. From there the
-match is extended both ways over the two documents' line hashes, and the later run is deleted.
+From every line the shortest run of lines that has enough words is hashed, and likewise the shortest
+one up to every line. Any longer repeat is made of such runs, so a run's first place in the corpus is
+always a full repeat, and the lines of every later place are deleted.
 """
 
 from __future__ import annotations
@@ -12,88 +11,71 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixledger.llm.words import KEY, WORD, row_key
+from pixledger.llm.words import KEY, row_key
 from pixledger.session import materialize
 
 #: Words that a repeated run must have to be deleted.
 MIN_WORDS = 25
+#: Odd, so that it has an inverse modulo 2**64.
+BASE = 0x9E3779B97F4A7C15
+
+
+def shortest_runs(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, starts and ends of the shortest runs with enough words, over the lines that hold a word."""
+    lines = [(len(line.split()), line) for line in text.split(b"\n")]
+    lines = [(n, xxhash.xxh3_64_intdigest(line.strip())) for n, line in lines if n]
+    before = np.cumsum([0, *(n for n, _ in lines)])
+    if before[-1] < min_words:
+        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
+    places = np.arange(len(lines) + 1)
+    ends = np.searchsorted(before, before + min_words)
+    starts = np.searchsorted(before, before - min_words, side="right") - 1
+    pairs = np.concatenate([np.stack([places, ends])[:, ends <= len(lines)], np.stack([starts, places])[:, starts >= 0]], 1)
+    start, end = np.unique(pairs, axis=1) if pairs.shape[1] > 1 else pairs
+    powers, inverses = (
+        np.cumprod(np.array([1, *[base] * len(lines)], np.uint64)) for base in (BASE, pow(BASE, -1, 2**64))
+    )
+    sums = np.cumsum(np.array([0, *(h for _, h in lines)], np.uint64) * powers)
+    return ((sums[end] - sums[start]) * inverses[start]).view(np.int64), start.astype(np.int32), end.astype(np.int32)
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(key columns, ``lines``): the positions to delete among a document's lines that hold a word."""
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    hashed = materialize(
-        docs.where("text IS NOT NULL")
-        .select(*row_key(F.col("doc_id"), F.col("text")), lines.alias("lines"))
-        .select(
-            *KEY,
-            F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-            F.transform("lines", lambda line: F.regexp_count(line, F.lit(WORD))).alias("words"),
-        )
-        .dropDuplicates(KEY)
-    )
 
-    @F.pandas_udf("array<int>")
-    def fingerprints(hashes: pd.Series, words: pd.Series) -> pd.Series:
-        def pick(h, w):
-            left = np.arange(max(len(h) - 1, 0))
-            least = left + (h[1:] <= h[:-1])
-            return np.union1d(least, np.flatnonzero(w >= min_words)).astype(np.int32)
-
-        return pd.Series([pick(h, w) for h, w in zip(hashes, words)], dtype=object)
-
-    marks = hashed.select(*KEY, "hashes", F.explode(fingerprints("hashes", "words")).alias("at"))
-    marks = materialize(marks.select(*KEY, "at", F.get("hashes", F.col("at")).alias("hash")))
-    place = F.struct(*KEY, "at")
-    firsts = marks.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    matches = (
-        marks.join(firsts, "hash")
-        .where(place > F.col("first"))
-        .groupBy(*KEY, F.col("first.key_id").alias("first_id"), F.col("first.key_text").alias("first_text"))
-        .agg(F.collect_list(F.struct("at", F.col("first.at").alias("first_at"))).alias("anchors"))
+    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shortest_runs(text, min_words) for text in batch["text"].to_pylist()]
+            if not found:
+                continue
+            columns = [np.concatenate(column) for column in zip(*found)]
+            rows = np.repeat(np.arange(len(found)), [len(hashes) for hashes, _, _ in found])
+            keys = [batch[name].take(pa.array(rows)) for name in KEY]
+            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)], names=[*KEY, "hash", "start", "end"])
+
+    texts = docs.where("text IS NOT NULL").select(
+        *row_key(F.col("doc_id"), F.col("text")), F.col("text").cast("binary").alias("text")
     )
-    earlier = hashed.select(
-        F.col("key_id").alias("first_id"), F.col("key_text").alias("first_text"), F.col("hashes").alias("first_hashes")
-    )
-
-    @F.pandas_udf("array<int>")
-    def extended(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for columns in batches:
-            yield pd.Series([_later_runs(*row, min_words) for row in zip(*columns)], dtype=object)
-
+    runs = materialize(texts.mapInArrow(runs_of, "key_id long, key_text long, hash long, start int, end int"))
+    # Most runs occur once; only their hashes are moved.
+    several = materialize(runs.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
+    runs = materialize(runs.join(several, "hash", "left_semi"))
+    place = F.struct(*KEY, "start")
+    firsts = runs.groupBy("hash").agg(F.min(place).alias("first"))
     return (
-        matches.join(earlier, ["first_id", "first_text"])
-        .join(hashed, KEY)
-        .select(*KEY, F.explode(
-            extended("hashes", "words", "first_hashes", F.col("anchors.at"), F.col("anchors.first_at"))
-        ).alias("line"))
+        runs.join(firsts, "hash")
+        .where(place > F.col("first"))
+        .select(*KEY, "start", "end")
+        .distinct()
         .groupBy(*KEY)
-        .agg(F.collect_set("line").alias("lines"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1)))).alias("lines"))
     )
 
 
-def _later_runs(hashes, words, first, at, first_at, min_words: int) -> np.ndarray:
-    """Lines in runs around the anchors that equal the earlier document's lines and are long enough."""
-    gone = np.zeros(len(hashes), dtype=bool)
-    reached: dict[int, int] = {}
-    for a, b in sorted(zip(at.tolist(), first_at.tolist())):
-        if a < reached.get(a - b, 0):
-            continue
-        n = min(len(hashes) - a, len(first) - b)
-        differs = np.flatnonzero(hashes[a : a + n] != first[b : b + n])
-        end = a + (int(differs[0]) if len(differs) else n)
-        n = min(a, b)
-        differs = np.flatnonzero(hashes[a - n : a] != first[b - n : b])
-        start = a - n + (int(differs[-1]) + 1 if len(differs) else 0)
-        reached[a - b] = end
-        if words[start:end].sum() >= min_words:
-            gone[start:end] = True
-    return np.flatnonzero(gone).astype(np.int32)
-
-
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``n_removed`` lines and the remaining ``text`` of every document.
 

@@ -235,6 +235,26 @@ def test_later_copy_of_a_passage_is_deleted(spark):
     assert rows == {0: texts[0], 1: f"{line(11)}\n\n{line(12)}", 2: texts[2]}
 
 
+def test_repeats_are_found_though_their_lines_stood_alone_before(spark):
+    rng = random.Random(6)
+    line = lambda i: " ".join(words(i, 4 + i % 9))
+    passage, alone = [line(i) for i in range(6)], [x for i in range(6) for x in (line(i), line(50 + i))]
+    docs = [alone, [line(70), *passage], [*passage, line(71)], [line(5)] * 9]
+    docs += [[line(rng.randrange(8)) for _ in range(30)] for _ in range(6)]
+    seen, expected = {}, []
+    for d, lines in enumerate(docs):
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if sum(len(x.split()) for x in lines[a:b]) >= 25:
+                    if seen.setdefault(tuple(lines[a:b]), (d, a)) != (d, a):
+                        gone |= set(range(a, b))
+        expected.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+    rows = line_dedup.without_repeats(table(spark, ["\n".join(d) for d in docs])).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == expected
+    assert expected[2] == line(71)
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_more_bundles_than_are_left_out(percent):
     rng = np.random.default_rng(percent)
