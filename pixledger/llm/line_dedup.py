@@ -1,12 +1,14 @@
-"""Delete passages that repeat earlier ones, line by line.
+"""Delete passages that repeat earlier ones, sentence by sentence.
 
-From every line the shortest run of lines that has enough words is hashed, and likewise the shortest
-one up to every line. Any longer repeat is made of such runs, so a run's first place in the corpus is
-always a full repeat, and the lines of every later place are deleted.
+A sentence ends with its line or with a full stop, question or exclamation mark before a blank. From
+every sentence the shortest run of sentences that has enough words is hashed, and likewise the shortest
+one up to every sentence. Any longer repeat is made of such runs, so a run's first place in the corpus is
+always a full repeat, and the sentences of every later place are deleted.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,31 +23,39 @@ from pixledger.session import materialize
 
 #: Words that a repeated run must have to be deleted.
 MIN_WORDS = 25
+#: The mark that ends a sentence within a line, with closing quotes and brackets.
+SENTENCE_END = re.compile(rb"[.!?](?:[\"')\]]|\xe2\x80[\x99\x9c\x9d]|\xc2\xbb)*(?=[ \t])")
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 
 
+def sentences(line: bytes) -> list[bytes]:
+    """The sentences of a line, each with the blanks before it."""
+    cuts = [0, *(end.end() for end in SENTENCE_END.finditer(line)), len(line)]
+    return [line[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def shortest_runs(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, starts and ends of the shortest runs with enough words, over the lines that hold a word."""
-    lines = [(len(line.split()), line) for line in text.split(b"\n")]
-    lines = [(n, xxhash.xxh3_64_intdigest(line.strip())) for n, line in lines if n]
-    before = np.cumsum([0, *(n for n, _ in lines)])
+    """Hashes, starts and ends of the shortest runs with enough words, over the sentences that hold a word."""
+    parts = [(len(part.split()), part) for line in text.split(b"\n") for part in sentences(line)]
+    parts = [(n, xxhash.xxh3_64_intdigest(part.strip())) for n, part in parts if n]
+    before = np.cumsum([0, *(n for n, _ in parts)])
     if before[-1] < min_words:
         return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
-    places = np.arange(len(lines) + 1)
+    places = np.arange(len(parts) + 1)
     ends = np.searchsorted(before, before + min_words)
     starts = np.searchsorted(before, before - min_words, side="right") - 1
-    pairs = np.concatenate([np.stack([places, ends])[:, ends <= len(lines)], np.stack([starts, places])[:, starts >= 0]], 1)
+    pairs = np.concatenate([np.stack([places, ends])[:, ends <= len(parts)], np.stack([starts, places])[:, starts >= 0]], 1)
     start, end = np.unique(pairs, axis=1) if pairs.shape[1] > 1 else pairs
     powers, inverses = (
-        np.cumprod(np.array([1, *[base] * len(lines)], np.uint64)) for base in (BASE, pow(BASE, -1, 2**64))
+        np.cumprod(np.array([1, *[base] * len(parts)], np.uint64)) for base in (BASE, pow(BASE, -1, 2**64))
     )
-    sums = np.cumsum(np.array([0, *(h for _, h in lines)], np.uint64) * powers)
+    sums = np.cumsum(np.array([0, *(h for _, h in parts)], np.uint64) * powers)
     return ((sums[end] - sums[start]) * inverses[start]).view(np.int64), start.astype(np.int32), end.astype(np.int32)
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(key columns, ``lines``): the positions to delete among a document's lines that hold a word."""
+    """(key columns, ``sentences``): the positions to delete among a document's sentences that hold a word."""
 
     def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,37 +82,43 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .select(*KEY, "start", "end")
         .distinct()
         .groupBy(*KEY)
-        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1)))).alias("lines"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", F.col("end") - 1)))).alias("sentences"))
     )
 
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id``, ``n_removed`` lines and the remaining ``text`` of every document.
+    """``doc_id``, ``n_removed`` sentences and the remaining ``text`` of every document.
 
-    The first document, by id, keeps a passage; a later full copy keeps no line of it. Lines without
-    a word stay. Null texts stay null; rows repeated with the same id and text count as one place,
+    The first document, by id, keeps a passage; a later full copy keeps no sentence of it. Lines
+    without a word stay. Null texts stay null; rows repeated with the same id and text count as one place,
     and both keep it. Other columns are ignored.
     """
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, lines: pd.Series) -> pd.Series:
+    def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
         def kept(text, gone):
             gone, at, out = set(gone), -1, []
-            for line in text.split("\n"):
-                has_word = bool(line.strip(" \t\n\x0b\x0c\r"))
-                at += has_word
-                if not (has_word and at in gone):
+            for line in text.encode().split(b"\n"):
+                stay = []
+                for part in sentences(line):
+                    has_word = bool(part.strip())
+                    at += has_word
+                    stay.append(not (has_word and at in gone))
+                if all(stay):
                     out.append(line)
-            return "\n".join(out)
+                elif rest := b"".join(part for part, stays in zip(sentences(line), stay) if stays).strip():
+                    # Blanks between a deleted and a kept sentence go where the line now starts.
+                    out.append(rest if not stay[0] else line[: len(line) - len(line.lstrip())] + rest)
+            return b"\n".join(out).decode()
 
-        return pd.Series([t if g is None or t is None else kept(t, g) for t, g in zip(texts, lines)], dtype=object)
+        return pd.Series([t if g is None or t is None else kept(t, g) for t, g in zip(texts, removed)], dtype=object)
 
     runs = materialize(repeated_runs(docs, min_words))
     keyed = docs.select("doc_id", "text", *row_key(F.col("doc_id"), F.col("text")))
     return keyed.join(runs, KEY, "left").select(
         "doc_id",
-        F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_removed"),
-        cut("text", "lines").alias("text"),
+        F.coalesce(F.size("sentences"), F.lit(0)).cast("long").alias("n_removed"),
+        cut("text", "sentences").alias("text"),
     )
 
 

@@ -255,6 +255,14 @@ def test_repeats_are_found_though_their_lines_stood_alone_before(spark):
     assert expected[2] == line(71)
 
 
+def test_passage_inside_longer_lines_is_deleted(spark):
+    part = lambda i: " ".join(words(i, 9)) + "."
+    passage = [part(i) for i in range(4)]
+    texts = [f"{part(10)} {' '.join(passage)} {part(11)}\nx", f"  {part(12)} {passage[0]} {passage[1]}\n{passage[2]}  {passage[3]} {part(13)}\n\ny "]
+    rows = line_dedup.without_repeats(table(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_removed, r.text) for r in rows] == [(0, texts[0]), (4, f"  {part(12)}\n{part(13)}\n\ny ")]
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_more_bundles_than_are_left_out(percent):
     rng = np.random.default_rng(percent)
