@@ -27,6 +27,12 @@ NOTICES = [
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
 ]
+#: Short notices, with a part that must be spelt exactly because it tells licenses apart.
+SHORT_NOTICES = [
+    ("apache-2", "apache license version 2 ", "2 "),
+    ("apache-2", "apache license 2 ", "2 "),
+    ("mit", "under the mit license", " mit "),
+]
 CHARS_PER_EDIT = 12
 
 
@@ -36,8 +42,8 @@ def _seeds(notice: str, edits: int) -> list[tuple[int, str]]:
 
 
 SEARCHES = [
-    (label, notice, edits, _seeds(notice, edits), regex.compile(f"(?b)(?:{notice}){{e<={edits}}}"))
-    for label, notice in NOTICES
+    (label, notice, edits, _seeds(notice, edits), regex.compile(f"(?b)(?:{notice}){{e<={edits}}}"), exact)
+    for label, notice, exact in [*((*pair, "") for pair in NOTICES), *SHORT_NOTICES]
     for edits in [len(notice) // CHARS_PER_EDIT]
 ]
 
@@ -51,13 +57,13 @@ def normalise(text: str | None) -> str:
 def fuzzy_spans(words: str) -> list[tuple[str, int, int, float]]:
     """(label, start, end, similarity) of the notices in normalised text."""
     found = {}
-    for label, notice, edits, seeds, pattern in SEARCHES:
+    for label, notice, edits, seeds, pattern, exact in SEARCHES:
         for offset, seed in seeds:
             at = words.find(seed)
             while at >= 0:
                 start = max(0, at - offset - edits)
                 hit = pattern.search(words, start, at - offset + len(notice) + edits)
-                if hit:
+                if hit and exact in hit[0]:
                     similarity = 1 - sum(hit.fuzzy_counts) / len(notice)
                     key = (label, *hit.span())
                     found[key] = max(similarity, found.get(key, 0.0))

@@ -263,6 +263,15 @@ def test_passage_inside_longer_lines_is_deleted(spark):
     assert [(r.n_removed, r.text) for r in rows] == [(0, texts[0]), (4, f"  {part(12)}\n{part(13)}\n\ny ")]
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Distributed under the MIT Licence", "mit"), ("Licensed under the MIT Licence.", "mit"),
+    ("Licensed under the Apache License 2.0", "apache-2"), ("Apache Licence, Version 2.0", "apache-2"),
+    ("Apache License 1.1", ""), ("Apache License, Version 1.1", ""), ("under the BIT license", ""),
+])
+def test_short_notices_may_be_misspelt_but_not_name_another_license(text, labels):
+    assert license_scan.scan_text(text)["labels"] == labels
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_more_bundles_than_are_left_out(percent):
     rng = np.random.default_rng(percent)
