@@ -13,8 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EMAIL = r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}"
-SECRET = r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])"
-DATE = r"(?<!\d)(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)"
+SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
+YEAR, MONTH, DAY = r"(?:1[89]|2[01])\d\d", r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12]\d|3[01])"
+#: Year first, or the day and month in either order before the year.
+DATE = rf"(?<!\d)(?:{YEAR}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])|(?<!\d[./\-])(?:" + "|".join(
+    rf"(?:{DAY}{mark}{MONTH}|{MONTH}{mark}{DAY}){mark}{YEAR}" for mark in (r"\.", "/", "-")
+) + r")(?![./\-]\d))(?!\d)"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"(?<!\d)(?:\+\d{1,2}[ .\-]?)?(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4}(?!\d)"
 SSN = r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])"
@@ -121,13 +125,27 @@ def pseudonym(value: Column, key: str) -> Column:
     """
     named = lambda kind: F.lit(f"{key}:{kind}")
     hashed = F.sha2(F.concat(named("text"), F.lower(value)), 256)
+    secret = F.left(F.concat(hashed, hashed), F.length(value))
     digits = _digits(value)
     # The last ten digits of a phone number change, a country code stays.
     code = F.length(digits) - 10
     phone = F.concat(digits.substr(F.lit(1), code), permuted_digits(digits.substr(code + 1, F.lit(10)), named("phone")))
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    # Dates with the year last count as day first where both orders are possible.
+    parts = F.transform(F.split(value, r"\D"), lambda part: F.lpad(part, 2 + 2 * (F.length(part) > 2).cast("int"), F.lit("0")))
+    year_first, month_first = F.length(parts[0]) == 4, parts[1] > "12"
+    ordered = F.when(year_first, parts).when(month_first, F.array(parts[2], parts[0], parts[1])).otherwise(F.reverse(parts))
+    day = F.datediff(F.try_to_timestamp(F.array_join(ordered, "-"), F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
     moved = feistel(F.floor(day / DAY_SIDES[1]), day % DAY_SIDES[1], tuple(map(F.lit, DAY_SIDES)), named("date"))
     date = F.date_add(F.lit(FIRST_DAY).cast("date"), (moved["l"] * DAY_SIDES[1] + moved["r"]).cast("int")).cast("string")
+    mark = F.regexp_extract(value, r"\D", 0)
+    short = value.rlike(r"^\d\D|^\d\d\D\d\D")
+
+    def in_format(iso: Column) -> Column:
+        new = F.transform(F.split(iso, "-"), lambda part: F.when(short, part.cast("int").cast("string")).otherwise(part))
+        last = F.when(month_first, F.array(new[1], new[2], new[0])).otherwise(F.reverse(new))
+        return F.when(year_first, iso).otherwise(F.concat(last[0], mark, last[1], mark, last[2]))
+
+    date = F.transform(F.array(date), in_format)[0]
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
     pair = feistel(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], (F.lit(65536), F.lit(65536)), named("ip"))
     address = F.transform(F.array(pair), lambda p: F.concat_ws(
@@ -135,7 +153,7 @@ def pseudonym(value: Column, key: str) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     single = (
         F.when(whole(EMAIL), F.concat(F.lit("u"), F.left(hashed, F.lit(12)), F.lit("@mail.invalid")))
-        .when(whole(SECRET), F.left(F.concat(hashed, hashed), F.length(value)))
+        .when(whole(SECRET), F.when(value != F.lower(value), F.upper(secret)).otherwise(secret))
         .when(whole(DATE), F.coalesce(date, value))
         .when(whole(IP), F.when(F.array_max(octets) <= 255, address).otherwise(value))
         .when(whole(SSN), _refilled(value, permuted_digits(digits, named("ssn"))))

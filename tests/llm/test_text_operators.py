@@ -272,6 +272,17 @@ def test_short_notices_may_be_misspelt_but_not_name_another_license(text, labels
     assert license_scan.scan_text(text)["labels"] == labels
 
 
+def test_secrets_in_capitals_and_written_dates_are_replaced(spark):
+    # Secrets and dates made up for the test.
+    secret = "0123456789ABCDEF" * 2
+    texts = [f'TOKEN = "{secret}"', secret.lower(), "14.03.1985", "14/03/1985", "03/14/1985", "1985-03-14", "4.3.1985.", "31.02.1985", "1.2.3.1985"]
+    rows = [r.text for r in pseudonyms.pseudonymised(table(spark, texts), "k").orderBy("doc_id").collect()]
+    assert re.fullmatch(r'TOKEN = "[0-9A-F]{32}"', rows[0]) and secret not in rows[0] and rows[0][9:-1].lower() == rows[1]
+    year, month, day = rows[5].split("-")
+    assert rows[2:5] == [f"{day}.{month}.{year}", f"{day}/{month}/{year}", f"{month}/{day}/{year}"] and rows[5] != texts[5]
+    assert re.fullmatch(r"[1-9]\d?\.[1-9]\d?\.\d{4}\.", rows[6]) and rows[6] != texts[6] and rows[7:] == texts[7:]
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_more_bundles_than_are_left_out(percent):
     rng = np.random.default_rng(percent)
