@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixledger.llm.components import connected_components
-from pixledger.llm.words import NO_ID
+from pixledger.llm.words import KEY, NO_ID, row_key
 from pixledger.session import materialize
 
 #: Sets are compared within levels of size; a level's largest set is about this many times its smallest.
@@ -149,6 +149,11 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     Rows with equal sets are linked; rows without words are linked with nothing and keep their own
     id. Null ids take part and get the least non-null id of their group, if any.
     """
+    return _grouped(docs, n, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Like ``similar_groups``, with each row's ``key_text`` and its ``component``, null without words."""
     docs = docs.select("doc_id", "text")
 
     @F.pandas_udf(
@@ -162,7 +167,9 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
             rows.append((_node(grams), len(grams), parity_sketch(grams), bundles(grams, percent)))
         return pd.DataFrame(rows, columns=["node", "n_shingles", "sketch", "bundles"])
 
-    members = materialize(docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*"))
+    members = materialize(
+        docs.select("doc_id", F.xxhash64("text").alias("key_text"), describe("text").alias("s")).select("doc_id", "key_text", "s.*")
+    )
     nodes = members.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "bundles")]
     )
@@ -186,9 +193,10 @@ def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
     named = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named)
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = named.join(least, "component").select("node", "component_id")
+    named = named.join(least, "component").select("node", "component", "component_id")
     return members.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.expr("IF(n_shingles = 0, doc_id, component_id)").alias("component_id")
+        "doc_id", "key_text", "n_shingles", "component",
+        F.expr("IF(n_shingles = 0, doc_id, component_id)").alias("component_id"),
     )
 
 
@@ -198,10 +206,20 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with only the document of least id from each group; repeated rows count as copies.
+    """``docs`` with only the row of least id from each group; repeated rows count as copies.
 
-    Documents without words, and those without an id, all stay.
+    A row without an id is kept only where its whole group has none. Rows without words all stay.
     """
-    groups = similar_groups(docs.select("doc_id", "text"), n, percent)
-    dropped = materialize(groups.where("component_id < doc_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = _grouped(docs, n, percent).where("component IS NOT NULL")
+    rows = rows.groupBy("component", "doc_id", "key_text").agg(F.count("*").alias("times"))
+    rows = materialize(rows.withColumn("place", F.struct(F.isnull("doc_id"), "doc_id", "key_text")))
+    kept = rows.groupBy("component").agg(F.min("place").alias("kept"))
+    key = [F.coalesce("doc_id", F.lit(NO_ID)).alias("key_id"), "key_text"]
+    marked = rows.join(kept, "component").select(*key, (F.col("place") == F.col("kept")).alias("stays"), "times")
+    marked = materialize(marked.where("NOT stays OR times > 1"))
+    keyed = docs.select("*", *[c.alias(f"_{name}") for c, name in zip(row_key(F.col("doc_id"), F.col("text")), KEY)])
+    on = lambda other: [F.col(f"_{name}") == other[name] for name in KEY]
+    repeated = marked.where("stays")
+    once = keyed.join(marked, on(marked), "left_anti")
+    first = keyed.join(repeated, on(repeated), "left_semi").dropDuplicates([f"_{name}" for name in KEY])
+    return once.unionByName(first).select(*docs.columns)

@@ -283,6 +283,14 @@ def test_secrets_in_capitals_and_written_dates_are_replaced(spark):
     assert re.fullmatch(r"[1-9]\d?\.[1-9]\d?\.\d{4}\.", rows[6]) and rows[6] != texts[6] and rows[7:] == texts[7:]
 
 
+def test_one_row_of_each_group_stays_though_ids_repeat_or_are_null(spark):
+    copy, other, nameless = (" ".join(words(i, 40)) for i in (20, 21, 22))
+    texts = [copy, copy, copy, copy, other, nameless, nameless, "", ""]
+    docs = table(spark, texts, [1, 1, None, 2, 2, None, None, 3, 3])
+    rows = [(r.doc_id, r.text) for r in ngram_join.keep_one_per_group(docs).collect()]
+    assert sorted(rows, key=str) == sorted([(1, copy), (2, other), (None, nameless), (3, ""), (3, "")], key=str)
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_more_bundles_than_are_left_out(percent):
     rng = np.random.default_rng(percent)
