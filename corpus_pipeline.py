@@ -32,9 +32,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the source mix takes them."""
+    """Documents as often as the source mix takes them, always whole."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return repeat_taken(mix_sources(with_quality(docs, labels), keep_text=True)).select(*docs.columns)
+    mixed = mix_sources(with_quality(docs, labels), keep_text=True, whole_docs=True)
+    return repeat_taken(mixed).select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -50,12 +50,13 @@ def source_targets(sources: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFram
 
 
 def mix_sources(
-    docs: DataFrame, seed: int = 17, max_epochs: int = MAX_EPOCHS, keep_text: bool = False
+    docs: DataFrame, seed: int = 17, max_epochs: int = MAX_EPOCHS, keep_text: bool = False, whole_docs: bool = False
 ) -> DataFrame:
     """``docs`` (with a positive ``quality_weight``) plus ``size``, ``source_size``, ``target``, ``taken``.
 
     ``taken`` counts the words the mix takes from a document, repeats included. The document at
-    which a source's budget ends gives only the words still missing. Null and empty texts have
+    which a source's budget ends gives only the words still missing; with ``whole_docs`` it is taken
+    whole if at least half of it is missing, or else not at all. Null and empty texts have
     size 0 and give nothing; null sources form one source; repeated rows are taken separately.
     ``text`` is only returned with ``keep_text``.
     """
@@ -98,10 +99,11 @@ def mix_sources(
         .orderBy("mix_key", "doc_id", "size")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    last = "IF(2 * (room - ahead) >= size, size, 0L)" if whole_docs else "room - ahead"
     split = (
         planned.where("room > 0 AND room < bucket_size")
         .withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
-        .withColumn("extra", F.expr("GREATEST(0L, LEAST(size, room - ahead))"))
+        .withColumn("extra", F.expr(f"IF(room <= ahead, 0L, LEAST(size, {last}))"))
         .drop("ahead")
     )
     return (

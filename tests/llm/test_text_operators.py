@@ -291,6 +291,20 @@ def test_one_row_of_each_group_stays_though_ids_repeat_or_are_null(spark):
     assert sorted(rows, key=str) == sorted([(1, copy), (2, other), (None, nameless), (3, ""), (3, "")], key=str)
 
 
+def test_pipeline_mixes_whole_documents_near_the_targets(spark, scratch):
+    import corpus_pipeline
+
+    texts = [" ".join(words(i, 10 + i)) for i in range(60)]
+    docs = table(spark, texts, sources=["a"] * 40 + ["b"] * 20)
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    rows = corpus_pipeline.mixing(spark, docs, scratch).collect()
+    assert all(r.text == texts[r.doc_id] for r in rows)
+    total = sum(10 + i for i in range(60))
+    for source, weight in (("a", 1), ("b", 2)):
+        taken = sum(len(r.text.split()) for r in rows if r.source == source)
+        assert abs(taken - total * weight / 3) <= 35
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_similar_sets_share_more_bundles_than_are_left_out(percent):
     rng = np.random.default_rng(percent)
