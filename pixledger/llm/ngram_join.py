@@ -52,7 +52,7 @@ def ngram_hashes(text: str | None, n: int) -> np.ndarray:
     return np.unique(grams.view(np.int64))
 
 
-def _node(grams: np.ndarray) -> int:
+def node_id(grams: np.ndarray) -> int:
     """The identity of a set: equal sets are one node."""
     return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).astype(np.int64))
 
@@ -85,7 +85,7 @@ def parity_sketch(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
+def may_link(a: str, b: str, percent: int) -> Column:
     """Whether sizes and sketches of the structs ``a`` and ``b`` allow the required similarity."""
     sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]
     differing = sum(
@@ -110,13 +110,13 @@ def _short_lists(nodes: DataFrame) -> DataFrame:
     return short.join(nodes.select("node", F.struct("node", "n_shingles", "sketch").alias("set")), "node").drop("node")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) of nodes whose sets are similar enough."""
 
     @F.pandas_udf("node long, grams array<long>")
     def grams_of(texts: pd.Series) -> pd.DataFrame:
         grams = [ngram_hashes(text, n) for text in texts]
-        return pd.DataFrame({"node": [_node(g) for g in grams], "grams": grams})
+        return pd.DataFrame({"node": [node_id(g) for g in grams], "grams": grams})
 
     @F.pandas_udf("long")
     def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -164,7 +164,7 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
         rows = []
         for text in texts:
             grams = ngram_hashes(text, n)
-            rows.append((_node(grams), len(grams), parity_sketch(grams), bundles(grams, percent)))
+            rows.append((node_id(grams), len(grams), parity_sketch(grams), bundles(grams, percent)))
         return pd.DataFrame(rows, columns=["node", "n_shingles", "sketch", "bundles"])
 
     members = materialize(
@@ -177,19 +177,19 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     lists = materialize(_short_lists(nodes))
     nodes = nodes.select("node", "least_id", "key_id")
     heads = materialize(lists.groupBy("bundle").agg(F.min("set").alias("head")))
-    star = lists.join(heads, "bundle").where((F.col("set.node") != F.col("head.node")) & _may_link("set", "head", percent))
+    star = lists.join(heads, "bundle").where((F.col("set.node") != F.col("head.node")) & may_link("set", "head", percent))
     star = star.select(F.col("head.node").alias("a"), F.col("set.node").alias("b"))
-    first = materialize(_verified(star, docs, nodes, n, percent))
+    first = materialize(verified(star, docs, nodes, n, percent))
     placed = lists.withColumn("node", F.col("set.node")).join(connected_components(first), "node", "left")
     placed = materialize(placed.select("bundle", "set", F.coalesce("component", "node").alias("component")))
     other = placed.select("bundle", F.col("set").alias("set_b"), F.col("component").alias("component_b"))
     rest = placed.join(other, "bundle").where(
         (F.col("component") != F.col("component_b"))
         & (F.col("set.node") < F.col("set_b.node"))
-        & _may_link("set", "set_b", percent)
+        & may_link("set", "set_b", percent)
     )
     rest = rest.select(F.col("set.node").alias("a"), F.col("set_b.node").alias("b"))
-    components = connected_components(first.unionByName(_verified(rest, docs, nodes, n, percent)))
+    components = connected_components(first.unionByName(verified(rest, docs, nodes, n, percent)))
     named = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named)
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
