@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixledger.llm.words import WORD
+from pixledger.llm.words import NO_ID, WORD
 from pixledger.session import materialize
 
 MAX_EPOCHS = 3
@@ -49,26 +49,35 @@ def source_targets(sources: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFram
     )
 
 
+def drawn(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """``docs`` with ``size`` and a random number ``draw`` per row instead of ``text``, which isn't needed any more."""
+    bits = F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND(F.lit(2**52 - 1))
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)).cast("long"), F.lit(0).cast("long"))
+    return docs.select(
+        "doc_id", "source", F.xxhash64("text").alias("key_text"), size.alias("size"),
+        ((bits + 1) / F.lit(2.0**52 + 1)).alias("draw"),
+    )
+
+
 def mix_sources(
-    docs: DataFrame, seed: int = 17, max_epochs: int = MAX_EPOCHS, keep_text: bool = False, whole_docs: bool = False
+    docs: DataFrame, labels: DataFrame, seed: int = 17, max_epochs: int = MAX_EPOCHS, whole_docs: bool = False
 ) -> DataFrame:
-    """``docs`` (with a positive ``quality_weight``) plus ``size``, ``source_size``, ``target``, ``taken``.
+    """``doc_id``, ``source``, ``key_text``, ``size``, ``source_size``, ``target`` and ``taken`` of every document.
 
     ``taken`` counts the words the mix takes from a document, repeats included. The document at
     which a source's budget ends gives only the words still missing; with ``whole_docs`` it is taken
     whole if at least half of it is missing, or else not at all. Null and empty texts have
     size 0 and give nothing; null sources form one source; repeated rows are taken separately.
-    ``text`` is only returned with ``keep_text``.
+    ``key_text`` is a hash that leads back to the text. Other columns are ignored.
     """
-    u = (F.xxhash64(F.lit(seed), "doc_id", "text").bitwiseAND(F.lit(2**52 - 1)) + 1) / F.lit(2.0**52 + 1)
     keyed = (
-        docs.withColumn("size", F.regexp_count("text", F.lit(WORD)).cast("long"))
-        .withColumn("size", F.coalesce("size", F.lit(0).cast("long")))
-        .withColumn("mix_key", -F.log(u) / F.col("quality_weight"))
+        with_quality(drawn(docs, seed), labels)
+        .withColumn("mix_key", -F.log("draw") / F.col("quality_weight"))
         .withColumn("mix_bucket", F.floor((1 - F.exp(-F.col("mix_key"))) * BUCKETS))
         .withColumn("mix_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
+        .drop("draw", "quality_weight")
     )
-    keyed = materialize(keyed if keep_text else keyed.drop("text"))
+    keyed = materialize(keyed)
     buckets = materialize(
         keyed.groupBy("mix_source", "mix_bucket")
         .agg(F.first("source").alias("source"), F.sum("size").alias("bucket_size"))
@@ -96,7 +105,7 @@ def mix_sources(
     )
     within = (
         Window.partitionBy("mix_source", "mix_bucket")
-        .orderBy("mix_key", "doc_id", "size")
+        .orderBy("mix_key", "doc_id", "key_text")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     last = "IF(2 * (room - ahead) >= size, size, 0L)" if whole_docs else "room - ahead"
@@ -109,7 +118,7 @@ def mix_sources(
     return (
         whole.unionByName(split)
         .withColumn("taken", F.col("epochs") * F.col("size") + F.col("extra"))
-        .drop("mix_source", "mix_bucket", "mix_key", "bucket_size", "room", "extra", "epochs")
+        .select("doc_id", "source", "key_text", "size", "source_size", "target", "taken")
     )
 
 
@@ -120,19 +129,23 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(best, "doc_id", "left").withColumn("quality_weight", weight).drop("best_quality")
 
 
-def repeat_taken(mixed: DataFrame) -> DataFrame:
-    """One row per copy the mix takes; a last, partial copy is cut after its last taken word."""
-    rest = F.col("taken") % F.col("size")
-    copies = F.when(F.col("taken") > 0, F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size"))))
-    pieces = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
-    cut = F.array_join(F.slice(pieces, F.lit(1), rest.cast("int")), "")
-    last = (F.col("copy") * F.col("size")) > F.col("taken")
-    return mixed.withColumn("copy", F.explode(copies)).withColumn("text", F.when(last, cut).otherwise(F.col("text")))
+def repeat_whole(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as ``mixed``, made with ``whole_docs``, takes them."""
+    keys = [F.coalesce("doc_id", F.lit(NO_ID)).alias("mixed_id"), F.col("key_text").alias("mixed_text")]
+    copies = mixed.where("taken > 0").groupBy(*keys).agg(F.sum(F.expr("taken DIV size")).alias("copies"))
+    # Columns in a struct keep their names from clashing with the keys.
+    rows = docs.select(F.struct("*").alias("row")).select(
+        "row", F.coalesce("row.doc_id", F.lit(NO_ID)).alias("mixed_id"), F.xxhash64("row.text").alias("mixed_text")
+    )
+    once = copies.where("copies = 1")
+    several = rows.join(copies.where("copies > 1"), ["mixed_id", "mixed_text"]).dropDuplicates(["mixed_id", "mixed_text"])
+    several = several.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    single = rows.join(once, ["mixed_id", "mixed_text"], "left_semi")
+    return single.select("row.*").unionByName(several.select("row.*"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document the mix takes, against its source's target."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "source")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    mixed = mix_sources(with_quality(docs, labels))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix_sources(docs, labels).select("doc_id", "size", "source_size", "target", "taken", "source")
