@@ -9,19 +9,51 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixledger.session import new_work_dir
+from pixledger.session import materialize, new_work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-#: Words whose ids one task remembers.
-REMEMBERED = 200_000
+#: Words whose ids a Python worker remembers, also from one task to the next.
+REMEMBERED = 600_000
+#: Texts that a task encodes at once.
+ROWS_AT_ONCE = 500
+FILE_SCHEMA = "part int, doc_id bigint, text_hash bigint, token_ids array<int>"
+
+
+class WordEncoder:
+    """Token ids of words, as 32-bit integers; every word is encoded once and then remembered."""
+
+    def __init__(self, tokenizer_path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.known = Tokenizer.from_file(tokenizer_path), {}
+
+    def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
+        """The ids of each text, followed by ``end``."""
+        pieces = [(text or "").split(" ") for text in texts]
+        used = set().union(*pieces)
+        new = [word for word in used if word not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            # The words learnt first are the frequent ones, so the later half goes.
+            for word in [*self.known][REMEMBERED // 2 :]:
+                if word not in used:
+                    del self.known[word]
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, (np.array(e.ids, dtype=np.int32).tobytes() for e in encoded)))
+        return [b"".join(map(self.known.__getitem__, words)) + end for words in pieces]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_path: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(tokenizer_path)
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int = END_ID) -> None:
@@ -33,21 +65,17 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     Texts are encoded word by word, so the tokenizer must drop white space, as word-level BPE does.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from tokenizers import Tokenizer
-
-        tokenizer, known = Tokenizer.from_file(tokenizer_path), {}
-        for texts in batches:
-            out = []
-            for text in texts:
-                pieces = (text or "").split(" ")
-                if new := [w for w in set(pieces) if w not in known]:
-                    known.update(zip(new, (tokenizer.encode(w, add_special_tokens=False).ids for w in new)))
-                out.append(np.array([*chain.from_iterable(map(known.__getitem__, pieces)), end_id], dtype=np.int32))
-                if len(known) > REMEMBERED:
-                    known.clear()
-            yield pd.Series(out, dtype=object)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer_path)
+        end = np.int32(end_id).tobytes()
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(start, ROWS_AT_ONCE)
+                texts = encoder.encode(batch["text"].to_pylist(), end)
+                offsets = np.cumsum([0, *map(len, texts)]) // 4
+                ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(texts))])
+                columns = [batch["part"], batch["doc_id"], batch["text_hash"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)]
+                yield pa.RecordBatch.from_arrays(columns, names=["part", "doc_id", "text_hash", "token_ids"])
 
     ordered = (
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
@@ -55,7 +83,8 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
         .sortWithinPartitions("doc_id", "text_hash")
     )
     (
-        ordered.select(F.spark_partition_id().alias("part"), "doc_id", "text_hash", encode("text").alias("token_ids"))
+        ordered.select(F.spark_partition_id().alias("part"), F.col("doc_id").cast("long"), "text_hash", "text")
+        .mapInArrow(encode, FILE_SCHEMA)
         .write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.create.index", "true")
         .option("orc.row.index.stride", "1000")
@@ -64,39 +93,44 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``start`` (ids before it in the whole corpus), ``n_tokens`` and ``token_ids``.
+    """(part, doc_id, text_hash, token_ids) as written; a filter on ``doc_id`` skips stripes without it."""
+    return spark.read.schema(FILE_SCHEMA).orc(folder)
+
+
+def positions(rows: DataFrame) -> DataFrame:
+    """Each document's ``start`` (ids before it in the whole corpus), ``n_tokens`` and ``ids_crc32``.
 
-    Sums run within a file; only the files' totals are summed across the corpus.
+    The checksum is the CRC-32 of the ids as little-endian 32-bit integers. Only lengths and checksums
+    leave the scan; sums run within a file, and the files' totals are summed across the corpus.
     """
-    rows = spark.read.schema("part int, doc_id bigint, text_hash bigint, token_ids array<int>").orc(folder)
-    rows = rows.withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["token_ids"]
+            ids, at = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy()
+            sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(at, at[1:])]
+            columns = [batch["part"], batch["doc_id"], batch["text_hash"], pa.array(np.diff(at), pa.int64()), pa.array(sums, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "doc_id", "text_hash", "n_tokens", "ids_crc32"])
+
+    schema = "part int, doc_id long, text_hash long, n_tokens long, ids_crc32 long"
+    measured = materialize(rows.mapInArrow(measure, schema))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
+    parts = measured.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     parts = parts.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("part_start"))
     within = Window.partitionBy("part").orderBy("doc_id", "text_hash").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.withColumn("ahead", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
+        measured.withColumn("ahead", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
         .join(parts, "part")
-        .select("doc_id", (F.col("part_start") + F.col("ahead")).alias("start"), "n_tokens", "token_ids")
+        .select("doc_id", (F.col("part_start") + F.col("ahead")).alias("start"), "n_tokens", "ids_crc32")
     )
 
 
-def with_checksum(rows: DataFrame) -> DataFrame:
-    """Replace ``token_ids`` by ``ids_crc32``, the CRC-32 of the ids as little-endian 32-bit integers."""
-
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda a: zlib.crc32(np.asarray(a).astype("<u4").tobytes())).astype("int64")
-
-    return rows.withColumn("ids_crc32", checksum("token_ids")).drop("token_ids")
-
-
 def tokenized(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Write ``docs`` as a token file in the shared folder and describe it from what is read back."""
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = new_work_dir(docs.sparkSession, "tokens")
     write_tokens(docs, tokenizer_path, folder)
-    return with_checksum(read_tokens(docs.sparkSession, folder))
+    return positions(read_tokens(docs.sparkSession, folder))
 
 
 def token_file(spark: SparkSession, tables_dir: str) -> DataFrame:
