@@ -25,13 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixledger.llm.components import connected_components
-from pixledger.llm.words import KEY, NO_ID, row_key
+from pixledger.llm.words import KEY, NO_ID, bit_filter, in_filter, row_key
 from pixledger.session import materialize
 
 #: Sets are compared within levels of size; a level's largest set is about this many times its smallest.
 LEVEL_RATIO = 1.3
 #: Bits of a set's parity sketch.
 SKETCH_BITS = 256
+#: The filter of repeated bundles has 2 ** FILTER_BITS bits: 16 MB, however many documents there are.
+FILTER_BITS = 27
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,9 +98,21 @@ def may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
-def _short_lists(nodes: DataFrame) -> DataFrame:
-    """(bundle, set) for every bundle that several sets hold, without the longest lists of each set."""
-    held = nodes.select("node", F.inline("bundles")).select("node", "level", "left_out", F.explode("keys").alias("bundle"))
+def _short_lists(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(bundle, set) for every bundle that several sets hold, without the longest lists of each set.
+
+    Most bundles occur once. A bit filter of the others drops them before sets and bundles are moved.
+    """
+    every = members.select(F.explode(F.flatten("bundles.keys")).alias("bundle"))
+    repeated = materialize(every.groupBy("bundle").agg(F.count("*").alias("times")).where("times > 1").select("bundle"))
+    shared = members.sparkSession.sparkContext.broadcast(bit_filter(repeated, "bundle", FILTER_BITS))
+
+    @F.pandas_udf("array<long>")
+    def repeated_only(keys: pd.Series) -> pd.Series:
+        return keys.map(lambda k: k[in_filter(k, shared.value, FILTER_BITS)])
+
+    held = members.select("node", F.inline("bundles")).select("node", "level", "left_out", repeated_only("keys").alias("keys"))
+    held = materialize(held.select("node", "level", "left_out", F.explode("keys").alias("bundle")).distinct())
     lengths = materialize(held.groupBy("bundle").agg(F.count("*").alias("length")).where("length > 1"))
     longest_first = Window.partitionBy("node", "level").orderBy(F.desc("length"), "bundle")
     short = (
@@ -171,10 +185,10 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
         docs.select("doc_id", F.xxhash64("text").alias("key_text"), describe("text").alias("s")).select("doc_id", "key_text", "s.*")
     )
     nodes = members.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("least_id"), *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "bundles")]
+        F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     )
     nodes = materialize(nodes.withColumn("key_id", F.coalesce("least_id", F.lit(NO_ID))))
-    lists = materialize(_short_lists(nodes))
+    lists = materialize(_short_lists(members, nodes))
     nodes = nodes.select("node", "least_id", "key_id")
     heads = materialize(lists.groupBy("bundle").agg(F.min("set").alias("head")))
     star = lists.join(heads, "bundle").where((F.col("set.node") != F.col("head.node")) & may_link("set", "head", percent))

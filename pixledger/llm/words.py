@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words are runs of anything but ASCII white space.
@@ -30,3 +31,25 @@ def row_key(doc_id: Column, text: Column) -> list[Column]:
 
 
 KEY = ["key_id", "key_text"]
+
+
+def bit_filter(rows: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A bitmap of ``2 ** bits`` bits in which the top bits of each hash in ``column`` are set.
+
+    Its size doesn't depend on the number of rows: a fuller filter lets more hashes pass, but it never
+    rejects one of its own.
+    """
+    cell = rows.select(F.shiftrightunsigned(column, 64 - bits).alias("cell"))
+    packed = cell.groupBy(F.expr("cell DIV 64").alias("place")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(cell % 64 AS INT)))").alias("bits")
+    )
+    filled = np.zeros(1 << (bits - 6), dtype=np.int64)
+    table = packed.toArrow()
+    filled[table["place"].to_numpy()] = table["bits"].to_numpy()
+    return filled.view(np.uint64)
+
+
+def in_filter(hashes: np.ndarray, filled: np.ndarray, bits: int) -> np.ndarray:
+    """Which of ``hashes`` may be in a ``bit_filter``."""
+    cell = np.asarray(hashes, dtype=np.int64).view(np.uint64) >> np.uint64(64 - bits)
+    return (filled[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
