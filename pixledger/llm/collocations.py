@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pixledger.llm.words import bit_filter, in_filter
 from pixledger.session import materialize
 
 LONGEST = 5
@@ -65,10 +66,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[
                 yield batch["lang"][start:end], words, _hashes(words), row
 
 
-def _pair_cells(hashes: np.ndarray, languages: np.ndarray) -> np.ndarray:
-    """The cell of each token and its successor; one less than there are tokens."""
+def _pair_hashes(hashes: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """One hash for each token and its successor; one less than there are tokens."""
     mixed = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(31))) * MIX + hashes[1:] + languages[:-1]
-    return ((mixed ^ (mixed >> np.uint64(29))) * MIX) >> np.uint64(64 - CELL_BITS)
+    return (mixed ^ (mixed >> np.uint64(29))) * MIX
 
 
 def _language_hashes(langs: pa.Array, row: np.ndarray) -> np.ndarray:
@@ -76,7 +77,7 @@ def _language_hashes(langs: pa.Array, row: np.ndarray) -> np.ndarray:
 
 
 def _pairs_and_words(texts: DataFrame) -> DataFrame:
-    """(key, n) with the count of each pair cell, and (key, word) with the hash of each word."""
+    """(key, n) with the count of each cell of pairs, and (key, word) with the hash of each word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(key, n=None, word=None):
@@ -88,7 +89,8 @@ def _pairs_and_words(texts: DataFrame) -> DataFrame:
         cells, reported = np.zeros(1 << CELL_BITS, dtype=np.int32), set()
         for langs, words, hashes, row in _chunks(batches):
             inside = (hashes[:-1] != END_HASH) & (hashes[1:] != END_HASH)
-            found, n = np.unique(_pair_cells(hashes, _language_hashes(langs, row))[inside], return_counts=True)
+            pairs = _pair_hashes(hashes, _language_hashes(langs, row))[inside]
+            found, n = np.unique(pairs >> np.uint64(64 - CELL_BITS), return_counts=True)
             cells[found] += n.astype(np.int32)
             if new := set(words) - reported:
                 reported = new if len(reported) > REPORTED else reported | new
@@ -97,7 +99,7 @@ def _pairs_and_words(texts: DataFrame) -> DataFrame:
         used = np.flatnonzero(cells)
         for start in range(0, len(used), 1_000_000):
             part = used[start : start + 1_000_000]
-            yield rows(part, n=cells[part])
+            yield rows(part << (64 - CELL_BITS), n=cells[part])
 
     return texts.mapInArrow(count, "key long, n long, word binary")
 
@@ -105,11 +107,7 @@ def _pairs_and_words(texts: DataFrame) -> DataFrame:
 def _frequent_cells(counted: DataFrame, min_count: int) -> np.ndarray:
     """One bit per cell: whether its pairs occur often enough together."""
     cells = counted.where("word IS NULL").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    packed = cells.groupBy(F.expr("key DIV 64").alias("place")).agg(F.expr("bit_or(shiftleft(1L, CAST(key % 64 AS INT)))").alias("bits"))
-    filled = np.zeros(1 << (CELL_BITS - 6), dtype=np.int64)
-    for row in packed.toLocalIterator():
-        filled[row.place] = row.bits
-    return filled.view(np.uint64)
+    return bit_filter(cells, "key", CELL_BITS)
 
 
 def _windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -117,12 +115,10 @@ def _windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
         for langs, _, hashes, row in _chunks(batches):
             langs = langs.dictionary_encode()
-            cell = _pair_cells(hashes, _language_hashes(langs.dictionary, langs.indices.to_numpy()[row]))
-            goes_on = (bits[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
-            goes_on &= hashes[1:] != END_HASH
+            pairs = _pair_hashes(hashes, _language_hashes(langs.dictionary, langs.indices.to_numpy()[row]))
+            goes_on = in_filter(pairs.view(np.int64), shared.value, CELL_BITS) & (hashes[1:] != END_HASH)
             columns = [hashes]
             for k in range(1, LONGEST):
                 # The k-th word belongs to the window if the one before it does and the pair is frequent.

@@ -5,10 +5,10 @@ copies the first filled bin of its own random order (optimal densification), so
 signatures too. Bands of the signature are buckets: sets above the threshold share at least one with
 a probability of more than 0.999999.
 
-Buckets give candidate links in stars, never all their pairs. First every set meets the least one of
-its bucket. Sets that are linked then count as one component, and a bucket is done once its sets are all
-connected. Where they aren't, a growing number of sets outside the bucket's largest component become
-the next centres, until each of them has met the rest. Links are confirmed on the full sets.
+A bucket gives candidate links in the shape of stars: every set meets the first and the last one of
+its bucket. That connects nearly all copies, and a bucket whose sets are connected is done. In the others
+the sets that are still apart are held against each other by size and sketch, and only those that may be
+similar become further candidates. All candidates are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ from pixledger.session import materialize
 N = 3
 MIN_PERCENT = 85
 BANDS, ROWS = 36, 7
-#: How many times more centres a bucket gets from one pass to the next.
-MORE_CENTRES = 8
 EMPTY = np.uint64(2**64 - 1)
 #: The order in which each bin looks for a filled one.
 ORDERS = np.random.default_rng(1).permuted(np.tile(np.arange(BANDS * ROWS), (BANDS * ROWS, 1)), axis=1)
@@ -65,29 +63,6 @@ def _described(docs: DataFrame, percent: int, n: int) -> DataFrame:
     return docs.select("doc_id", describe("text").alias("s")).select("doc_id", "s.*")
 
 
-def _linked(candidates: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
-    """The candidate pairs (a, b) that hold; sizes and sketches rule most others out beforehand."""
-    known = nodes.select("node", F.struct("n_shingles", "sketch").alias("set"))
-    pairs = candidates.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = pairs.join(known.toDF("a", "set_a"), "a").join(known.toDF("b", "set_b"), "b")
-    return materialize(verified(pairs.where(may_link("set_a", "set_b", percent)).select("a", "b"), docs, nodes, n, percent))
-
-
-def _open_buckets(held: DataFrame, links: DataFrame) -> DataFrame:
-    """Rows of ``held`` (bucket, node) in buckets with several components, as (bucket, node, component, outside).
-
-    ``outside`` is true for nodes that aren't in their bucket's largest component.
-    """
-    placed = held.join(connected_components(links), "node", "left")
-    placed = materialize(placed.select("bucket", "node", F.coalesce("component", "node").alias("component")))
-    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    largest = sizes.groupBy("bucket").agg(
-        F.max(F.struct("size", "component")).alias("largest"), F.count("*").alias("components")
-    )
-    rows = placed.join(largest.where("components > 1"), "bucket")
-    return materialize(rows.select("bucket", "node", "component", (F.col("component") != F.col("largest.component")).alias("outside")))
-
-
 def near_duplicate_groups(docs: DataFrame, n: int = N, percent: int = MIN_PERCENT) -> DataFrame:
     """Per document ``n_shingles``, ``component_id`` (the least id reachable over links) and ``kept``.
 
@@ -102,19 +77,25 @@ def near_duplicate_groups(docs: DataFrame, n: int = N, percent: int = MIN_PERCEN
     )
     nodes = materialize(nodes.withColumn("key_id", F.coalesce("least_id", F.lit(NO_ID))))
     held = nodes.select("node", F.explode("buckets").alias("bucket"))
-    centres = materialize(held.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("centre")).where("size > 1"))
-    held = materialize(held.join(centres, "bucket").where("node != centre").select("bucket", "node", "centre"))
-    links = _linked(held.select(F.col("node").alias("a"), F.col("centre").alias("b")), docs, nodes, n, percent)
-    # The first centres have met their whole buckets, so only the other sets remain.
-    rest, spread = _open_buckets(held.select("bucket", "node"), links), 1
-    while not rest.isEmpty():
-        spot = F.pmod(F.xxhash64("node", F.lit(spread)), F.lit(spread))
-        centres = materialize(rest.where("outside").groupBy("bucket", spot.alias("spot")).agg(F.min(F.struct("node", "component")).alias("centre")))
-        pairs = rest.join(centres, "bucket").where("component != centre.component")
-        new = _linked(pairs.select(F.col("node").alias("a"), F.col("centre.node").alias("b")), docs, nodes, n, percent)
-        links = links.unionByName(new)
-        met = centres.select("bucket", F.col("centre.node").alias("node"))
-        rest, spread = _open_buckets(rest.join(met, ["bucket", "node"], "left_anti").select("bucket", "node"), links), spread * MORE_CENTRES
+    centres = held.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    held = materialize(held.join(materialize(centres), "bucket"))
+    stars = held.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b").distinct()
+    known = nodes.select("node", F.struct("n_shingles", "sketch").alias("set"))
+    stars = stars.join(known.toDF("a", "set_a"), "a").join(known.toDF("b", "set_b"), "b")
+    links = materialize(verified(stars.where(may_link("set_a", "set_b", percent)).select("a", "b"), docs, nodes, n, percent))
+    # The centres have met their whole buckets; of the other sets, only unconnected ones can still gain links.
+    placed = held.where("node NOT IN (low, high)").join(connected_components(links), "node", "left")
+    placed = materialize(placed.select("bucket", "node", F.coalesce("component", "node").alias("component")))
+    spread = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rest = placed.join(spread.where("low < high").select("bucket"), "bucket").join(known, "node")
+    rest = materialize(rest.select("bucket", F.struct("node", "component", "set.*").alias("set")))
+    pairs = rest.join(rest.withColumnRenamed("set", "other"), "bucket").where(
+        (F.col("set.node") < F.col("other.node"))
+        & (F.col("set.component") != F.col("other.component"))
+        & may_link("set", "other", percent)
+    )
+    pairs = pairs.select(F.col("set.node").alias("a"), F.col("other.node").alias("b"))
+    links = links.unionByName(verified(pairs, docs, nodes, n, percent))
     named = nodes.select("node", "least_id").join(connected_components(links), "node", "left")
     named = materialize(named.withColumn("component", F.coalesce("component", "node")))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
