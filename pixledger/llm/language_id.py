@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,7 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Fractions, superscripts, Roman numerals and the like, which ``\w`` takes for letters.
+NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
 #: Bounds of the labelled sample: documents per language, characters of each, characters of words in all.
 SAMPLE_DOCS, SAMPLE_DOC_CHARS, SAMPLE_CHARS = 300, 5000, 60_000
 #: Single characters that a phrase can be instead of a place in the labelled words.

@@ -18,20 +18,18 @@ from pyspark.sql import functions as F
 NOT_WORD = re.compile(rb"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Phrases that name a license wherever their words stand in a row.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Notices searched with one edit for every twelve characters.
+#: Notices searched with one edit for every twelve characters, and the part that must be spelt exactly
+#: because it tells licenses apart.
 NOTICES = [
-    ("apache-2", "licensed under the apache license version 2"),
-    ("cc-by-nc", "creative commons attribution noncommercial"),
-    ("gpl", "under the gnu general public license"),
-    ("lgpl", "under the gnu lesser general public license"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
-]
-#: Short notices, with a part that must be spelt exactly because it tells licenses apart.
-SHORT_NOTICES = [
-    ("apache-2", "apache license version 2 ", "2 "),
-    ("apache-2", "apache license 2 ", "2 "),
+    ("apache-2", "licensed under the apache license version 2 ", " 2 "),
+    ("apache-2", "apache license version 2 ", " 2 "),
+    ("apache-2", "apache license 2 ", " 2 "),
+    ("cc-by-nc", "creative commons attribution noncommercial", ""),
+    ("gpl", "under the gnu general public license", ""),
+    ("lgpl", "under the gnu lesser general public license", ""),
+    ("mit", "released under the mit license", " mit "),
     ("mit", "under the mit license", " mit "),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy", ""),
 ]
 CHARS_PER_EDIT = 12
 
@@ -43,7 +41,7 @@ def _seeds(notice: str, edits: int) -> list[tuple[int, str]]:
 
 SEARCHES = [
     (label, notice, edits, _seeds(notice, edits), regex.compile(f"(?b)(?:{notice}){{e<={edits}}}"), exact)
-    for label, notice, exact in [*((*pair, "") for pair in NOTICES), *SHORT_NOTICES]
+    for label, notice, exact in NOTICES
     for edits in [len(notice) // CHARS_PER_EDIT]
 ]
 

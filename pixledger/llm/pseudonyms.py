@@ -9,10 +9,16 @@ Everything is a Spark expression.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EMAIL = r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)*\.[A-Za-z]{2,}"
+#: Possessive throughout and only tried where a name starts, so that endless names and domains take linear time.
+EMAIL = (
+    r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]++@(?=[A-Za-z0-9.\-]*\.[A-Za-z]{2})"
+    r"(?:[A-Za-z0-9\-]++\.(?=[A-Za-z0-9\-]))++[A-Za-z0-9\-]++"
+)
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
 YEAR, MONTH, DAY = r"(?:1[89]|2[01])\d\d", r"(?:0?[1-9]|1[0-2])", r"(?:0?[1-9]|[12]\d|3[01])"
 #: Year first, or the day and month in either order before the year.
@@ -21,7 +27,8 @@ DATE = rf"(?<!\d)(?:{YEAR}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])|(?<!\d[./\-
 ) + r")(?![./\-]\d))(?!\d)"
 IP = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"(?<!\d)(?:\+\d{1,2}[ .\-]?)?(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4}(?!\d)"
-SSN = r"(?<![\d\-])\d{3}-\d{2}-\d{4}(?![\d\-])"
+#: Area numbers 000, 666 and 900 to 999, group 00 and serial 0000 are never given out.
+SSN = r"(?<![\d\-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d\-])"
 #: Groups of digits that may hold card numbers; dates and the like next to them are left out.
 DIGIT_GROUPS = rf"(?<!\d)(?=\d(?:[ \-]?\d){{12}})\d++(?:[ \-](?!{'|'.join([DATE, IP, SSN, PHONE])})\d++)*+"
 #: Card layouts by their number of groups.
@@ -79,15 +86,28 @@ def _refilled(value: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: Column) -> Column:
-    """A valid card number's pseudonym, with a correct check digit."""
+    """A valid card number's pseudonym, with the same first and a correct check digit."""
     digits = _digits(value)
-    body = permuted_digits(digits.substr(F.lit(1), F.length(digits) - 1), key)
+    body = F.concat(digits.substr(1, 1), permuted_digits(digits.substr(F.lit(2), F.length(digits) - 2), key))
     card = F.transform(F.array(body), lambda b: F.concat(b, ((10 - _luhn_sum(b, 0) % 10) % 10).cast("string")))[0]
     return _refilled(value, card)
 
 
 def _valid(value: Column) -> Column:
-    return _luhn_sum(_digits(value), 1) % 10 == 0
+    return (_luhn_sum(_digits(value), 1) % 10 == 0) & ~_digits(value).startswith("0")
+
+
+def _ssn(digits: Column, key: Column) -> Column:
+    """Another number that may be given out: those are counted without gaps and permuted."""
+    area, group, serial = (digits.substr(at, n).cast("long") for at, n in ((1, 3), (4, 2), (6, 4)))
+    place = (area - 1 - (area > 666).cast("int")) * 99 + group - 1
+    moved = feistel(place, serial - 1, (F.lit(898 * 99), F.lit(9999)), key)
+
+    def written(pair: Column) -> Column:
+        area = F.floor(pair["l"] / 99) + 1
+        return F.format_string("%03d%02d%04d", area + (area > 665).cast("int"), pair["l"] % 99 + 1, pair["r"] + 1)
+
+    return F.transform(F.array(moved), written)[0]
 
 
 def _cards_replaced(value: Column, key: Column) -> Column:
@@ -152,11 +172,11 @@ def pseudonym(value: Column, key: str) -> Column:
         ".", *[F.floor(p[h] / 256).cast("string") if high else (p[h] % 256).cast("string") for h in "lr" for high in (True, False)]))[0]
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     single = (
-        F.when(whole(EMAIL), F.concat(F.lit("u"), F.left(hashed, F.lit(12)), F.lit("@mail.invalid")))
+        F.when(whole(EMAIL), F.concat(F.lit("u"), F.left(hashed, F.lit(24)), F.lit("@mail.invalid")))
         .when(whole(SECRET), F.when(value != F.lower(value), F.upper(secret)).otherwise(secret))
         .when(whole(DATE), F.coalesce(date, value))
         .when(whole(IP), F.when(F.array_max(octets) <= 255, address).otherwise(value))
-        .when(whole(SSN), _refilled(value, permuted_digits(digits, named("ssn"))))
+        .when(whole(SSN), _refilled(value, _ssn(digits, named("ssn"))))
         .when(whole(PHONE), _refilled(value, phone))
     )
     return F.transform(F.array(single), lambda text: F.when(text.isNull(), _cards_replaced(value, named("card"))).otherwise(
@@ -182,6 +202,10 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced, under the session's ``pixledger.pseudonym.key``."""
-    key = spark.conf.get("pixledger.pseudonym.key", "change-me")
+    """Every document with its personal data replaced, under the session's ``pixledger.pseudonym.key``.
+
+    Without that setting each call draws a key of its own: equal values are then linked within the
+    result, but not with any other, and nobody can undo the pseudonyms.
+    """
+    key = spark.conf.get("pixledger.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonymised(spark.read.parquet(f"{tables_dir}/documents.parquet"), key)

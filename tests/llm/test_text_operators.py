@@ -43,7 +43,7 @@ def odd(spark):
 OPERATORS = {
     "ledger": lambda d, _: quality_rules.rule_ledger(d),
     "groups": lambda d, _: ngram_join.similar_groups(d),
-    "mix": lambda d, _: source_mixing.mix_sources(d.selectExpr("*", "1.0D AS quality_weight")),
+    "mix": lambda d, _: source_mixing.mix_sources(d, d.selectExpr("doc_id", "1 AS quality").limit(0)),
     "tokens": lambda d, _: token_file.tokenized(d),
     "licenses": lambda d, _: license_scan.license_notices(d),
     "pseudonyms": lambda d, _: pseudonyms.pseudonymised(d, "k"),
@@ -124,17 +124,14 @@ def test_ablation_counts_what_a_rule_rejects_alone(spark):
 def test_mix_meets_targets_exactly_and_reruns_agree(spark):
     sources = ["a"] * 40 + ["b"] * 5 + [None] * 15
     docs = table(spark, [" ".join(words(i, 10 + i)) for i in range(60)], sources=sources)
-    docs = docs.selectExpr("*", "1.0D AS quality_weight")
-    rows = source_mixing.mix_sources(docs, keep_text=True)
-    taken = {r.doc_id: r.taken for r in rows.collect()}
-    assert taken == {r.doc_id: r.taken for r in source_mixing.mix_sources(docs.repartition(5)).collect()}
+    labels = spark.createDataFrame([(3, 1), (4, 0), (4, 1)], "doc_id long, quality int")
+    taken = {r.doc_id: r.taken for r in source_mixing.mix_sources(docs, labels).collect()}
+    assert taken == {r.doc_id: r.taken for r in source_mixing.mix_sources(docs.repartition(5), labels).collect()}
     size = {s: sum(10 + i for i in range(60) if sources[i] == s) for s in ("a", "b", None)}
     total, capped = sum(size.values()), 3 * size["b"]
     target = {"b": capped, "a": (total - capped) / 4, None: min(3 * size[None], (total - capped) * 3 / 4)}
     for source in target:
         assert abs(sum(taken[i] for i in range(60) if sources[i] == source) - target[source]) <= 1
-    copies = source_mixing.repeat_taken(rows).selectExpr("sum(regexp_count(text, '[^ ]+')) AS n").first().n
-    assert copies == sum(taken.values())
 
 
 def test_tokens_come_back_as_written(spark, odd):
@@ -198,7 +195,7 @@ def test_pseudonyms_keep_format_links_and_surroundings(spark):
     text = "{} mail x.y@site.org, card 4111 1111 1111 1111, 2024-02-29; 10.0.0.1 +1 (212) 555-0100 999.1.1.1 4111111111111112"
     a, b = [r.text for r in pseudonyms.pseudonymised(table(spark, [text.format("A"), text.format("B")]), "k").collect()]
     assert a[1:] == b[1:]
-    form = r"A mail u\w{12}@mail\.invalid, card (\d{4} \d{4} \d{4} \d{4}), (\d{4}-\d\d-\d\d); [\d.]+ \+1 \(\d{3}\) \d{3}-\d{4} 999\.1\.1\.1 4111111111111112"
+    form = r"A mail u\w{24}@mail\.invalid, card (\d{4} \d{4} \d{4} \d{4}), (\d{4}-\d\d-\d\d); [\d.]+ \+1 \(\d{3}\) \d{3}-\d{4} 999\.1\.1\.1 4111111111111112"
     card = [int(c) for c in re.fullmatch(form, a)[1] if c != " "]
     assert sum(card[1::2]) + sum(sum(divmod(2 * c, 10)) for c in card[::2]) in range(0, 200, 10)
     for old in ("4111 1111 1111 1111", "2024-02-29", "10.0.0.1", "555-0100"):
