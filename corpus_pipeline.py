@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pixledger.llm.decontamination import remove_leaks
 from pixledger.llm.ngram_join import keep_one_per_group
 from pixledger.llm.quality_rules import passes, rule_ledger
-from pixledger.llm.source_mixing import mix_sources, repeat_taken, with_quality
+from pixledger.llm.source_mixing import mix_sources, repeat_whole
 from pixledger.llm.token_file import tokenized
 from pixledger.session import materialize
 
@@ -34,8 +34,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them, always whole."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    mixed = mix_sources(with_quality(docs, labels), keep_text=True, whole_docs=True)
-    return repeat_taken(mixed).select(*docs.columns)
+    return repeat_whole(docs, materialize(mix_sources(docs, labels, whole_docs=True)))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
