@@ -7,6 +7,7 @@ and a Bloom filter on ``doc_id`` let a lookup skip every stripe that cannot hold
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,27 +28,57 @@ ROWS_AT_ONCE = 500
 FILE_SCHEMA = "part int, doc_id bigint, text_hash bigint, token_ids array<int>"
 
 
+#: Where a mark follows a letter or digit, the two are never in one token.
+BEFORE_MARK = re.compile(rb"(?<=[a-z0-9])(?=[.,;:!?])")
+#: Stands between words that are encoded together; words with it are encoded alone.
+BETWEEN = "|"
+
+
 class WordEncoder:
-    """Token ids of words, as 32-bit integers; every word is encoded once and then remembered."""
+    """Token ids of words, as 32-bit integers; every word is encoded once and then remembered.
+
+    If the tokenizer reads capitals as small letters and parts words from marks, so does this class
+    beforehand, which leaves fewer words to remember.
+    """
 
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(tokenizer_path), {}
-
-    def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
+        self.folds = self._ids("Ab,") == self._ids("ab") + self._ids(",")
+        self.between = self._ids(BETWEEN)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _words(self, text: bytes | None) -> list[bytes]:
+        text = text or b""
+        # Names of special tokens count as such only in their own spelling.
+        return (BEFORE_MARK.sub(b" ", text.lower()) if self.folds and b"<|" not in text else text).split(b" ")
+
+    def _learn(self, new: list[bytes]) -> None:
+        together = [word for word in new if BETWEEN.encode() not in word] if len(self.between) == 1 else []
+        for start in range(0, len(together), 1000):
+            words = together[start : start + 1000]
+            ids = np.array(self._ids(f" {BETWEEN} ".join(word.decode() for word in words)), dtype=np.int32)
+            ends = [*np.flatnonzero(ids == self.between[0]), len(ids)]
+            starts = [0, *(end + 1 for end in ends)]
+            self.known.update((word, ids[a:b].tobytes()) for word, a, b in zip(words, starts, ends, strict=False))
+        for word in set(new).difference(together):
+            self.known[word] = np.array(self._ids(word.decode()), dtype=np.int32).tobytes()
+
+    def encode(self, texts: list[bytes | None], end: bytes) -> list[bytes]:
         """The ids of each text, followed by ``end``."""
-        pieces = [(text or "").split(" ") for text in texts]
-        used = set().union(*pieces)
-        new = [word for word in used if word not in self.known]
+        split = [self._words(text) for text in texts]
+        used = set().union(*split)
+        new = [*used.difference(self.known)]
         if len(self.known) + len(new) > REMEMBERED:
             # The words learnt first are the frequent ones, so the later half goes.
             for word in [*self.known][REMEMBERED // 2 :]:
                 if word not in used:
                     del self.known[word]
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, dtype=np.int32).tobytes() for e in encoded)))
-        return [b"".join(map(self.known.__getitem__, words)) + end for words in pieces]
+        self._learn(new)
+        return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -83,7 +114,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
         .sortWithinPartitions("doc_id", "text_hash")
     )
     (
-        ordered.select(F.spark_partition_id().alias("part"), F.col("doc_id").cast("long"), "text_hash", "text")
+        ordered.select(F.spark_partition_id().alias("part"), F.col("doc_id").cast("long"), "text_hash", F.col("text").cast("binary").alias("text"))
         .mapInArrow(encode, FILE_SCHEMA)
         .write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.create.index", "true")
