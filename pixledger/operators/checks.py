@@ -179,8 +179,8 @@ def audit_events(size: tuple[int, int] = DEFAULT_SIZE) -> Column:
         ),
         _event(
             8,
-            ~has_file | F.col("dup_content"),
-            F.when(~has_file, F.lit("Hash unavailable because file is missing or unreadable")).otherwise(
+            F.col("sha256").isNull() | F.col("dup_content"),
+            F.when(F.col("sha256").isNull(), F.lit("Hash unavailable because file is missing or unreadable")).otherwise(
                 F.lit("Duplicate content hash within batch")
             ),
         ),

@@ -13,8 +13,8 @@ from pixledger.functions.identity import object_path, path_hash, sha256_hex
 
 
 def existing_files(records: DataFrame) -> DataFrame:
-    """Records that have a file."""
-    return records.filter(F.col("file_exists"))
+    """Records whose file has known bytes."""
+    return records.filter(F.col("file_exists") & F.col("sha256").isNotNull())
 
 
 def first_seen(records: DataFrame) -> DataFrame:
@@ -69,16 +69,29 @@ def conflicts(records: DataFrame, object_store: DataFrame) -> DataFrame:
 
 def conflicted_batches(records: DataFrame, object_store: DataFrame) -> DataFrame:
     """batch_id of every batch that must fail because a path it needs holds other bytes."""
-    needed = needed_paths(records)
-    stored = stored_hashes(object_store)
+    return batches_in_conflict(records, stored_hashes(object_store))
+
+
+def batches_in_conflict(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The same for known hashes: ``stored`` has (object_path, stored_sha256)."""
     return (
-        needed.join(stored, "object_path")
+        needed_paths(records)
+        .join(stored, "object_path")
         .filter(F.col("stored_sha256") != F.col("sha256"))
         .select("batch_id")
         .distinct()
     )
 
 
+def unchecked_hashes(records: DataFrame, object_store: DataFrame, verified: DataFrame) -> DataFrame:
+    """(object_path, stored_sha256) of stored objects that ``records`` need and nobody has verified yet.
+
+    Only their bytes are read into hashes; ``verified`` objects count as sound.
+    """
+    paths = needed_paths(records).select("object_path").distinct().join(verified.select("object_path"), "object_path", "left_anti")
+    return stored_hashes(object_store.join(paths, "object_path", "left_semi")).select("object_path", "stored_sha256")
+
+
 def store_plan(needed_records: DataFrame, object_store: DataFrame) -> DataFrame:
     """One row per distinct needed path: hash, size, whether it is new, and one file that holds it.
 
@@ -104,18 +117,19 @@ def store_plan(needed_records: DataFrame, object_store: DataFrame) -> DataFrame:
 def created_objects(plan: DataFrame, landed_files: DataFrame, stored_at) -> DataFrame:
     """Rows (object_path, content, stored_at) to append to the store for the created paths.
 
-    Only the bytes of one source file per created path travel through the shuffle.
+    Bytes travel through one shuffle, to meet the one source file that each created path names.
     """
     sources = plan.filter(F.col("created")).select(
         F.col("source_batch_id").alias("batch_id"), F.col("source_filename").alias("filename"), "object_path"
     )
     files = (
         landed_files.filter(F.col("entry_type") == "file")
-        .select("batch_id", "filename", F.coalesce("content", F.lit(b"").cast("binary")).alias("content"))
+        .select("batch_id", "filename", "content")
     )
     return (
         files.join(sources, ["batch_id", "filename"])
-        .dropDuplicates(["object_path"])
+        # A file listed twice is one file; copies lie in the partition of the join already.
+        .dropDuplicates(["batch_id", "filename", "object_path"])
         .select("object_path", "content", F.lit(stored_at).cast("timestamp").alias("stored_at"))
     )
 
@@ -141,3 +155,33 @@ def store_audit(object_registry: DataFrame, object_store: DataFrame) -> DataFram
         expected.alias("path_hash"),
         state.alias("state"),
     )
+
+
+def repair_plan(broken: DataFrame, object_store: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """For every broken object, where the right bytes can be copied from, if anywhere.
+
+    ``broken`` has (object_path, path_hash, problem). Adds ``stored_copy``, another stored path with bytes
+    of that hash, and ``landed_copy``, the (batch_id, filename) of a landed file with them.
+    """
+    wanted = broken.select(F.col("path_hash").alias("sha256")).distinct()
+    stored = stored_hashes(object_store).select("object_path", F.col("stored_sha256").alias("sha256"))
+    stored = stored.join(wanted, "sha256", "left_semi").groupBy("sha256").agg(F.min("object_path").alias("stored_copy"))
+    files = landed_files.filter((F.col("entry_type") == "file") & F.col("content").isNotNull())
+    files = files.select("batch_id", "filename", sha256_hex(F.col("content")).alias("sha256"))
+    landed = files.join(wanted, "sha256", "left_semi").groupBy("sha256").agg(
+        F.min(F.struct("batch_id", "filename")).alias("landed_copy")
+    )
+    copies = stored.join(landed, "sha256", "full_outer").withColumnRenamed("sha256", "path_hash")
+    return broken.join(copies, "path_hash", "left")
+
+
+def repaired_objects(plan: DataFrame, object_store: DataFrame, landed_files: DataFrame, stored_at) -> DataFrame:
+    """Rows (object_path, content, stored_at) with the right bytes for every path that has a copy."""
+    store = object_store.select(F.col("object_path").alias("stored_copy"), "content")
+    from_store = plan.filter("stored_copy IS NOT NULL").join(store, "stored_copy")
+    files = landed_files.filter(F.col("entry_type") == "file").select(
+        F.struct("batch_id", "filename").alias("landed_copy"), "content"
+    )
+    from_landing = plan.filter("stored_copy IS NULL").join(files, "landed_copy")
+    copies = from_store.select("object_path", "content").unionByName(from_landing.select("object_path", "content"))
+    return copies.dropDuplicates(["object_path"]).withColumn("stored_at", F.lit(stored_at).cast("timestamp"))

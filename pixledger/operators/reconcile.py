@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pixledger.operators.discovery import usable_batches
 from pixledger.operators.ordinal import number_within
-from pixledger.operators.scan import LINE_CHUNK, file_facts, manifest_lines
+from pixledger.operators.scan import LINE_CHUNK, file_facts, file_names, manifest_lines
 from pixledger.session import materialize
 
 # File facts carried by every record; NULL when the record has no file.
@@ -38,14 +38,16 @@ def match_key(filename: Column, line_no: Column) -> Column:
 
 
 def paired_lines(
-    landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True
+    landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True,
+    content: bool = True,
 ) -> DataFrame:
     """The pairing plan below, written once to the shared folder and read back."""
-    return materialize(pairing_plan(landing_batches, manifest_rows, landed_files, integrity))
+    return materialize(pairing_plan(landing_batches, manifest_rows, landed_files, integrity, content))
 
 
 def pairing_plan(
-    landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True
+    landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True,
+    content: bool = True,
 ) -> DataFrame:
     """Manifest lines and file facts of usable batches, paired by exact name.
 
@@ -53,7 +55,8 @@ def pairing_plan(
     per file that no line names (``line_no`` NULL), with the batch's root folder and landing
     time. This is the only plan that reads file bytes; it is written once so that numbering and
     duplicate detection read the narrow rows instead. Without ``integrity`` the chunk walk is
-    skipped and ``intact`` is NULL.
+    skipped and ``intact`` is NULL. Without ``content`` no bytes are read at all, and every fact
+    about them is NULL.
     """
     usable = usable_batches(landing_batches)
     lines = (
@@ -62,7 +65,7 @@ def pairing_plan(
         .withColumn("_key", match_key(F.col("filename"), F.col("line_no")))
     )
     facts = (
-        file_facts(landed_files)
+        (file_facts if content else file_names)(landed_files)
         .join(usable.select("batch_id"), "batch_id", "left_semi")
         .withColumnRenamed("filename", "_key")
         .withColumn("_file", F.lit(True))
@@ -114,13 +117,14 @@ def number_records(paired: DataFrame) -> DataFrame:
 
 
 def record_union(
-    landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True
+    landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True,
+    content: bool = True,
 ) -> DataFrame:
     """Incoming records of usable batches, manifest records then orphan files, with file facts.
 
     Carries ``line_no`` (NULL for orphans), ``landing_root`` and ``landed_at``.
     """
-    return number_records(paired_lines(landing_batches, manifest_rows, landed_files, integrity))
+    return number_records(paired_lines(landing_batches, manifest_rows, landed_files, integrity, content))
 
 
 def missing_files(records: DataFrame) -> DataFrame:

@@ -56,14 +56,17 @@ def with_duplicate_flags(records: DataFrame, paired: DataFrame) -> DataFrame:
         return rows.groupBy("batch_id", F.col(key).alias("_rep_key")).agg(F.min(record_order()).alias("_rep_first"))
 
     names = firsts(paired, "filename")
-    hashes = firsts(paired.filter(F.col("file_exists")), "sha256")
+    hashes = firsts(paired.filter(F.col("sha256").isNotNull()), "sha256")
     named = _first_occurrence(records, names, F.col("filename"), F.lit(True), "dup_filename")
-    return _first_occurrence(named, hashes, F.col("sha256"), F.col("file_exists"), "dup_content")
+    flagged = _first_occurrence(named, hashes, F.col("sha256"), F.col("sha256").isNotNull(), "dup_content")
+    # A file whose bytes are unknown repeats nothing.
+    return flagged.withColumn("dup_content", F.when(F.col("file_exists"), F.coalesce("dup_content", F.lit(False))))
 
 
 def records(
-    landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True
+    landing_batches: DataFrame, manifest_rows: DataFrame, landed_files: DataFrame, integrity: bool = True,
+    content: bool = True,
 ) -> DataFrame:
     """The record union of all usable batches with every shared per-record column."""
-    paired = paired_lines(landing_batches, manifest_rows, landed_files, integrity)
+    paired = paired_lines(landing_batches, manifest_rows, landed_files, integrity, content)
     return with_duplicate_flags(with_record_columns(number_records(paired)), paired)

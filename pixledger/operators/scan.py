@@ -71,22 +71,24 @@ def file_facts(landed_files: DataFrame) -> DataFrame:
 
     ``chunk_problem`` is NULL for a file that is structurally sound; it is only evaluated when a
     plan asks for it, so jobs that need just the header never run the chunk walk. A file row
-    without bytes reads as an empty file.
+    without bytes is unreadable and has neither hash nor size.
     """
     content = F.coalesce(F.col("content"), F.lit(b"").cast("binary"))
+    known = F.col("_known")
     readable = png.header_readable(F.col("_bytes"))
     facts = regular_files(landed_files).select(
         "batch_id",
         "filename",
         "modified_at",
         content.alias("_bytes"),
+        F.col("content").isNotNull().alias("_known"),
     ).select(
         "batch_id",
         "filename",
         "modified_at",
         "_bytes",
-        F.length("_bytes").cast("bigint").alias("size_bytes"),
-        sha256_hex(F.col("_bytes")).alias("sha256"),
+        F.when(known, F.length("_bytes").cast("bigint")).alias("size_bytes"),
+        F.when(known, sha256_hex(F.col("_bytes"))).alias("sha256"),
         readable.alias("header_readable"),
         png.header_problem(F.col("_bytes")).alias("header_problem"),
         F.when(readable, png.header_width(F.col("_bytes"))).alias("width"),
@@ -99,6 +101,14 @@ def file_facts(landed_files: DataFrame) -> DataFrame:
     )
 
 
+def file_names(landed_files: DataFrame) -> DataFrame:
+    """The columns of ``file_facts`` for plans that only need names: facts about bytes are NULL and never read."""
+    unread = {"size_bytes": "bigint", "sha256": "string", "header_readable": "boolean", "header_problem": "string",
+              "width": "int", "height": "int", "chunk_problem": "string", "intact": "boolean"}
+    names = regular_files(landed_files).select("batch_id", "filename", "modified_at").dropDuplicates(["batch_id", "filename"])
+    return names.withColumns({name: F.lit(None).cast(kind) for name, kind in unread.items()})
+
+
 def source_path(filename=None):
     name = F.col("filename") if filename is None else filename
     return F.concat(F.col("landing_root"), F.lit("/"), F.col("batch_id"), F.lit("/images/"), name)

@@ -14,12 +14,17 @@ left behind (``base``), which is read but never written.
 * ``object_store``: ``(object_path, content, stored_at)``, appended only for paths not yet
   stored. Spark's commit protocol publishes only the output of successful tasks, so retried
   tasks never leave partial objects behind.
+* ``object_repairs``: rows that replace missing or damaged objects. The store's view shows them
+  instead of the damaged ones, which stay where they are.
+* ``verified_objects``: the hash of every object whose bytes an ingest has checked or written, so
+  that later ingests read only the others.
 
 Every table is read with an explicit schema, so a batch named ``001`` stays a string.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +118,14 @@ SCHEMAS = {
     "request_results": REQUEST_RESULTS,
     "object_registry": OBJECT_REGISTRY,
     "object_store": OBJECT_STORE,
+    "object_repairs": OBJECT_STORE,
+    "verified_objects": T.StructType(
+        [
+            T.StructField("object_path", T.StringType()),
+            T.StructField("sha256", T.StringType()),
+            T.StructField("verified_at", T.TimestampType()),
+        ]
+    ),
     **{name: schema for name, (schema, _) in RUN_TABLES.items()},
 }
 
@@ -166,6 +179,8 @@ class Catalog:
         out = parts[0]
         for df in parts[1:]:
             out = out.unionByName(df)
+        if name == "object_store" and (repairs := self._written("object_repairs")) is not None:
+            out = out.join(repairs.select("object_path"), "object_path", "left_anti").unionByName(repairs)
         if name in ("records", "images"):
             out = out.withColumns(
                 {
@@ -178,9 +193,12 @@ class Catalog:
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows; run tables go under ``batch_id=/run_id=`` folders."""
         schema = SCHEMAS[name]
-        writer = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append")
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if name in RUN_TABLES:
-            writer = writer.partitionBy("batch_id", "run_id")
+            # A batch's rows meet in few tasks, large batches in several, so that folders hold few files.
+            writer = rows.hint("rebalance", "batch_id").write.mode("append").partitionBy("batch_id", "run_id")
+        else:
+            writer = rows.write.mode("append")
         writer.parquet(self.path(name))
 
     # -- views ------------------------------------------------------------------------------------
@@ -192,9 +210,21 @@ class Catalog:
         latest = ledger.groupBy("run_id").agg(F.max_by(F.struct(*cols), F.col("seq")).alias("_r"))
         return latest.select("run_id", *[F.col("_r")[c].alias(c) for c in cols if c != "seq"])
 
+    def next_start(self) -> dt.datetime:
+        """The present, or the second after the latest recorded start if that is later.
+
+        Runs started at this time come after every recorded one.
+        """
+        last = self.table("run_ledger").agg(F.unix_seconds(F.max("started_at")).alias("s")).first().s
+        now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+        return now if last is None else max(now, dt.datetime.fromtimestamp(last + 1, dt.timezone.utc))
+
     def committed_runs(self, method: str | None) -> DataFrame:
-        """(batch_id, run_id) of each batch's latest finished run, optionally of one method."""
-        runs = self.runs().filter(F.col("status").isin(*FINISHED_STATES))
+        """(batch_id, run_id) of each batch's latest finished run, optionally of one method.
+
+        Dry runs replace nothing, so the records of a real run stay visible after them.
+        """
+        runs = self.runs().filter(F.col("status").isin(*FINISHED_STATES) & ~F.col("validate_only"))
         if method is not None:
             runs = runs.filter(F.coalesce(F.col("ingestion_method"), F.lit(COMPACT_METHOD)) == method)
         return runs.groupBy("batch_id").agg(F.max_by("run_id", run_order()).alias("run_id"))

@@ -159,7 +159,7 @@ def _audit_needed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     t = landing_tables(spark, tables_dir)
     recs = materialize(R.records(t.landing_batches, t.manifest_rows, t.landed_files, integrity=False))
     ok = recs.join(O.conflicted_batches(recs, t.object_store), "batch_id", "left_anti")
-    needed = ok.filter(F.col("file_exists")).select("object_path", "sha256", "size_bytes", "batch_id", "filename")
+    needed = O.existing_files(ok).select("object_path", "sha256", "size_bytes", "batch_id", "filename")
     return recs, O.store_plan(needed, t.object_store)
 
 
@@ -186,7 +186,7 @@ def dedup_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per usable batch: bytes of its files, bytes it newly stores, and the difference saved."""
     t = landing_tables(spark, tables_dir)
     recs = materialize(R.records(t.landing_batches, t.manifest_rows, t.landed_files, integrity=False))
-    files = recs.filter(F.col("file_exists"))
+    files = O.existing_files(recs)
     per_batch_files = files.groupBy("batch_id").agg(F.sum("size_bytes").alias("file_bytes"))
     paths = files.groupBy("object_path").agg(
         F.min("batch_id").alias("batch_id"), F.any_value("size_bytes").alias("size_bytes")

@@ -33,6 +33,7 @@ from pixledger.config import (
     RUNNING,
     SKIPPED,
 )
+from pixledger.functions.identity import path_hash
 from pixledger.operators import checks as C
 from pixledger.operators import discovery as D
 from pixledger.operators import ledger as L
@@ -135,10 +136,7 @@ def _attempts(t: LandingTables, cat: Catalog, ctx: RunContext, decisions: DataFr
 
 def _chosen_batches(t: LandingTables, batches: DataFrame) -> LandingTables:
     """The same tables, with landing_batches cut to ``batches`` (a batch_id column)."""
-    cut = LandingTables(t.spark, t.root)
-    cut._cache.update(t._cache)
-    cut._cache["landing_batches"] = t.landing_batches.join(batches, "batch_id", "left_semi")
-    return cut
+    return t.replaced(landing_batches=t.landing_batches.join(batches, "batch_id", "left_semi"))
 
 
 def store_objects(cat: Catalog, needed: DataFrame, landed_files: DataFrame, stored_at: dt.datetime) -> DataFrame:
@@ -302,11 +300,16 @@ def ingest_audit(
             "events",
         )
     )
-    conflicted = materialize(O.conflicted_batches(recs, cat.table("object_store")))
+    verified = cat.table("verified_objects")
+    checked = materialize(O.unchecked_hashes(recs, cat.table("object_store"), verified))
+    conflicted = materialize(O.batches_in_conflict(recs, checked))
     ok = recs.join(conflicted, "batch_id", "left_anti")
 
-    needed = ok.filter(F.col("file_exists")).select("object_path", "sha256", "size_bytes", "batch_id", "filename")
-    store_objects(cat, needed, t.landed_files, ctx.started_at)
+    needed = O.existing_files(ok).select("object_path", "sha256", "size_bytes", "batch_id", "filename")
+    stored = store_objects(cat, needed, t.landed_files, ctx.started_at)
+    sound = checked.filter(F.col("stored_sha256") == path_hash(F.col("object_path"))).select("object_path", F.col("stored_sha256").alias("sha256"))
+    written = stored.filter("created").select("object_path", "sha256")
+    cat.append("verified_objects", sound.unionByName(written).withColumn("verified_at", _ts(ctx.started_at)))
 
     registry = cat.table("object_registry")
     fresh = O.first_seen(ok).join(registry.select("sha256_hash"), "sha256_hash", "left_anti")
@@ -397,7 +400,7 @@ def needed_objects(t: LandingTables, cat: Catalog, audit: bool) -> DataFrame:
     if audit:
         recs = materialize(R.records(t.landing_batches, t.manifest_rows, t.landed_files, integrity=False))
         recs = recs.join(O.conflicted_batches(recs, cat.table("object_store")), "batch_id", "left_anti")
-        keep = F.col("file_exists")
+        keep = F.col("object_path").isNotNull()
     else:
         recs = C.with_compact_verdict(R.records(t.landing_batches, t.manifest_rows, t.landed_files, integrity=False))
         keep = F.col("compact_status") == C.PASS

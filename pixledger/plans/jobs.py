@@ -27,8 +27,8 @@ def _t(spark: SparkSession, tables_dir: str) -> LandingTables:
     return landing_tables(spark, tables_dir)
 
 
-def _records(t: LandingTables, integrity: bool = True) -> DataFrame:
-    return R.records(t.landing_batches, t.manifest_rows, t.landed_files, integrity)
+def _records(t: LandingTables, integrity: bool = True, content: bool = True) -> DataFrame:
+    return R.records(t.landing_batches, t.manifest_rows, t.landed_files, integrity and content, content)
 
 
 def _judged(t: LandingTables, size: tuple[int, int] = DEFAULT_SIZE) -> DataFrame:
@@ -64,17 +64,17 @@ def object_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _union(spark, tables_dir, integrity=False).select(
+    return _union(spark, tables_dir, content=False).select(
         "batch_id", "row_number", "filename", "label_raw", "metadata_present"
     )
 
 
 def missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RC.missing_files(_union(spark, tables_dir, integrity=False))
+    return RC.missing_files(_union(spark, tables_dir, content=False))
 
 
 def orphan_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RC.orphan_files(_union(spark, tables_dir, integrity=False))
+    return RC.orphan_files(_union(spark, tables_dir, content=False))
 
 
 # -- per-file and per-record columns ---------------------------------------------------------------
@@ -102,22 +102,23 @@ def object_path(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_id_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = R.with_record_columns(_union(spark, tables_dir, integrity=False))
+    recs = R.with_record_columns(_union(spark, tables_dir, content=False))
     return recs.select("batch_id", "row_number", F.col("compact_id").alias("image_id"))
 
 
 def record_id_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = R.with_record_columns(_union(spark, tables_dir, integrity=False))
+    recs = R.with_record_columns(_union(spark, tables_dir, content=False))
     return recs.select("batch_id", "row_number", "image_id")
 
 
-def _union(spark: SparkSession, tables_dir: str, integrity: bool = True) -> DataFrame:
+def _union(spark: SparkSession, tables_dir: str, integrity: bool = True, content: bool = True) -> DataFrame:
+    """The record union; without ``content`` from names alone."""
     t = _t(spark, tables_dir)
-    return RC.record_union(t.landing_batches, t.manifest_rows, t.landed_files, integrity)
+    return RC.record_union(t.landing_batches, t.manifest_rows, t.landed_files, integrity and content, content)
 
 
 def label_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = R.with_record_columns(_union(spark, tables_dir, integrity=False))
+    recs = R.with_record_columns(_union(spark, tables_dir, content=False))
     return recs.select("batch_id", "row_number", "label")
 
 
@@ -126,7 +127,7 @@ def provenance_stamp(
 ) -> DataFrame:
     prof = profile_named(profile)
     now = (clock or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
-    recs = R.with_record_columns(_union(spark, tables_dir, integrity=False))
+    recs = R.with_record_columns(_union(spark, tables_dir, content=False))
     return recs.select(
         "batch_id",
         "row_number",
@@ -147,7 +148,7 @@ def zone_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_filenames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = _records(_t(spark, tables_dir), integrity=False)
+    recs = _records(_t(spark, tables_dir), content=False)
     return recs.select("batch_id", "row_number", F.col("dup_filename").alias("is_duplicate"))
 
 
@@ -157,11 +158,11 @@ def duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def presence_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.presence_checks(_union(spark, tables_dir, integrity=False))
+    return C.presence_checks(_union(spark, tables_dir, content=False))
 
 
 def label_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.label_checks(R.with_record_columns(_union(spark, tables_dir, integrity=False)))
+    return C.label_checks(R.with_record_columns(_union(spark, tables_dir, content=False)))
 
 
 def image_checks(
@@ -217,7 +218,7 @@ def object_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def object_conflict_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    recs = R.with_record_columns(RC.record_union(t.landing_batches, t.manifest_rows, t.landed_files))
+    recs = R.with_record_columns(RC.record_union(t.landing_batches, t.manifest_rows, t.landed_files, integrity=False))
     return O.conflicts(recs, t.object_store)
 
 
@@ -275,7 +276,7 @@ def batch_summary(spark: SparkSession, tables_dir: str, profile: str = "audit")
         judged = C.with_audit_verdict(_records(t))
         passed = F.col("audit_status") == C.PASSED
     else:
-        judged = C.with_compact_verdict(_records(t))
+        judged = C.with_compact_verdict(_records(t, integrity=False))
         passed = F.col("compact_status") == C.PASS
     return REP.batch_summary(D.usable_batches(t.landing_batches), judged, passed)
 
@@ -327,7 +328,7 @@ def catalog_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_missing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    recs = _records(t)
+    recs = _records(t, content=False)
     files = S.object_scan(t.landing_batches, t.landed_files)
     return REP.orphan_missing_report(D.usable_batches(t.landing_batches), recs, files)
 

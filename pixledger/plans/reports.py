@@ -58,7 +58,7 @@ def daily_quality_trend(judged: DataFrame) -> DataFrame:
 
 def shared_hashes(recs: DataFrame) -> DataFrame:
     return (
-        recs.filter(F.col("file_exists"))
+        recs.filter(F.col("sha256").isNotNull())
         .groupBy("sha256")
         .agg(F.count(F.lit(1)).alias("record_count"))
         .filter(F.col("record_count") >= 2)
@@ -67,7 +67,7 @@ def shared_hashes(recs: DataFrame) -> DataFrame:
 
 def cross_batch_reuse(recs: DataFrame) -> DataFrame:
     """Hashes seen in two or more batches. Batches per hash are combined map-side first."""
-    per_batch = recs.filter(F.col("file_exists")).groupBy("sha256", "batch_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_batch = recs.filter(F.col("sha256").isNotNull()).groupBy("sha256", "batch_id").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_batch.groupBy("sha256")
         .agg(
@@ -85,7 +85,7 @@ def label_conflicts(recs: DataFrame) -> DataFrame:
     Records are combined per (hash, label) and per (hash, batch) first, so a widely repeated image
     yields a handful of rows per label and batch, never a list of every record.
     """
-    labelled = recs.filter(F.col("file_exists") & F.col("label").isNotNull())
+    labelled = recs.filter(F.col("sha256").isNotNull() & F.col("label").isNotNull())
     per_label = labelled.groupBy("sha256", "label").agg(F.count(F.lit(1)).alias("_n"))
     labels = per_label.groupBy("sha256").agg(
         F.sort_array(F.collect_list("label")).alias("labels"),
@@ -218,7 +218,7 @@ def late_files(landing_batches: DataFrame, facts: DataFrame, manifest: DataFrame
 
 
 def top_referenced(objects: DataFrame, recs: DataFrame, k: int = 20) -> DataFrame:
-    refs = recs.filter(F.col("file_exists")).groupBy(F.col("sha256").alias("sha256_hash")).agg(
+    refs = recs.filter(F.col("sha256").isNotNull()).groupBy(F.col("sha256").alias("sha256_hash")).agg(
         F.count(F.lit(1)).alias("referencing_records")
     )
     joined = objects.join(refs, "sha256_hash", "left").select(

@@ -109,7 +109,43 @@ DIGIT_PIXELS = T.StructType(
     ]
 )
 
+CATALOG_RUNS = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("source_path", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("total_records", T.LongType()),
+        T.StructField("passed_records", T.LongType()),
+        T.StructField("failed_records", T.LongType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("completed_at", T.TimestampType()),
+        T.StructField("error_message", T.StringType()),
+        T.StructField("pipeline_version", T.StringType()),
+        T.StructField("ingestion_method", T.StringType()),
+    ]
+)
+
+CATALOG_IMAGES = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("row_number", T.LongType()),
+        T.StructField("filename", T.StringType()),
+        T.StructField("label", T.LongType()),
+        T.StructField("width", T.IntegerType()),
+        T.StructField("height", T.IntegerType()),
+        T.StructField("sha256_hash", T.StringType()),
+        T.StructField("validation_status", T.StringType()),
+        T.StructField("failure_reason", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
+    "catalog_runs": CATALOG_RUNS,
+    "catalog_images": CATALOG_IMAGES,
+    "later_batches": LANDING_BATCHES,
+    "later_manifest_rows": MANIFEST_ROWS,
+    "later_files": LANDED_FILES,
     "landing_batches": LANDING_BATCHES,
     "manifest_rows": MANIFEST_ROWS,
     "landed_files": LANDED_FILES,
@@ -146,5 +182,28 @@ class LandingTables:
         return self._cache[name]
 
 
+    def replaced(self, **tables: DataFrame) -> "LandingTables":
+        """The same inputs with other DataFrames under some names."""
+        return LandingTables(self.spark, self.root, {**self._cache, **tables})
+
+
 def landing_tables(spark: SparkSession, root: str) -> LandingTables:
     return LandingTables(spark, root)
+
+
+#: Landing tables, and where the folders that land afterwards are listed.
+LATER = {"landing_batches": "later_batches", "manifest_rows": "later_manifest_rows", "landed_files": "later_files"}
+
+
+def later_landing(t: LandingTables) -> LandingTables:
+    """The folders of a later delivery alone."""
+    return t.replaced(**{name: getattr(t, later) for name, later in LATER.items()})
+
+
+def current_landing(t: LandingTables) -> LandingTables:
+    """Every folder now present: a later delivery replaces the whole folder of its batch, others stay."""
+    newer = t.later_batches.select("batch_id").distinct()
+    return t.replaced(**{
+        name: getattr(t, name).join(newer, "batch_id", "left_anti").unionByName(getattr(t, later))
+        for name, later in LATER.items()
+    })

@@ -9,25 +9,14 @@ import os
 
 from pyspark.sql import DataFrame
 
-# Tables a statement may read, each ``<name>.parquet`` in the tables folder.
-TABLES = (
-    "landing_batches",
-    "manifest_rows",
-    "landed_files",
-    "object_registry",
-    "object_store",
-    "run_ledger",
-    "batch_requests",
-    "digit_pixels",
-)
-
+from pixledger.sources.tables import SCHEMAS
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in SCHEMAS:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from pixledger.plans import catalog_jobs, jobs
-from pixledger.plans.compare import differences
+from pixledger.plans import catalog_jobs, history, jobs
 from pixledger.plans.sql import reference_names, reference_sql
+from tests.compare import differences
 
 QUERIES = {
-    name: getattr(jobs, name, None) or getattr(catalog_jobs, name)
+    name: next(getattr(module, name) for module in (jobs, catalog_jobs, history) if hasattr(module, name))
     for name in reference_names()
 }
 
