@@ -46,7 +46,7 @@ flagged AS (
            r.width, r.height,
            l.row_number > min(l.row_number) OVER (PARTITION BY l.batch_id, l.filename) AS dup_filename,
            CASE WHEN l.file_exists
-                THEN l.row_number > min(l.row_number) OVER (PARTITION BY l.batch_id, l.file_exists, l.sha256)
+                THEN l.sha256 IS NOT NULL AND l.row_number > min(l.row_number) OVER (PARTITION BY l.batch_id, l.file_exists, l.sha256)
            END AS dup_content
     FROM labelled l
     LEFT JOIN readable r ON l.file_exists AND r.batch_id = l.batch_id AND r.filename = l.filename

@@ -4,6 +4,6 @@ SELECT sha256,
        list_sort(list_distinct(list(batch_id))) AS batch_ids,
        count(*) AS n_records
 FROM records
-WHERE file_exists
+WHERE sha256 IS NOT NULL
 GROUP BY sha256
 HAVING count(DISTINCT batch_id) >= 2

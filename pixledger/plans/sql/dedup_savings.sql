@@ -1,7 +1,7 @@
 -- Continues the record prelude with the final select.
 , paths AS (
     SELECT object_path, min(batch_id) AS batch_id, any_value(size_bytes) AS size_bytes
-    FROM labelled WHERE file_exists GROUP BY object_path
+    FROM labelled WHERE sha256 IS NOT NULL GROUP BY object_path
 ),
 new_bytes AS (
     SELECT batch_id, sum(size_bytes) AS new_bytes
@@ -10,7 +10,7 @@ new_bytes AS (
     GROUP BY batch_id
 ),
 file_bytes AS (
-    SELECT batch_id, sum(size_bytes) AS file_bytes FROM records WHERE file_exists GROUP BY batch_id
+    SELECT batch_id, sum(size_bytes) AS file_bytes FROM records WHERE sha256 IS NOT NULL GROUP BY batch_id
 )
 SELECT u.batch_id,
        CAST(coalesce(f.file_bytes, 0) AS BIGINT) AS file_bytes,

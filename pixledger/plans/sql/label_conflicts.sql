@@ -4,6 +4,6 @@ SELECT sha256,
        count(*) AS n_records,
        count(DISTINCT batch_id) AS n_batches
 FROM labelled
-WHERE file_exists AND label IS NOT NULL
+WHERE sha256 IS NOT NULL AND label IS NOT NULL
 GROUP BY sha256
 HAVING count(DISTINCT label) >= 2

@@ -34,8 +34,8 @@ all_files AS (
     SELECT DISTINCT
         batch_id,
         filename,
-        sha256(coalesce(content, ''::BLOB)) AS sha256,
-        CAST(octet_length(coalesce(content, ''::BLOB)) AS BIGINT) AS size_bytes,
+        sha256(content) AS sha256,
+        CAST(octet_length(content) AS BIGINT) AS size_bytes,
         modified_at
     FROM landed_files
     WHERE entry_type = 'file'

@@ -1,6 +1,6 @@
 -- Continues the record prelude with the final select.
 , needed AS (
-    SELECT DISTINCT object_path, batch_id, sha256 FROM labelled WHERE file_exists
+    SELECT DISTINCT object_path, batch_id, sha256 FROM labelled WHERE sha256 IS NOT NULL
 ),
 stored AS (
     SELECT object_path, sha256(content) AS stored_sha256 FROM object_store

@@ -4,6 +4,6 @@ SELECT sha256 AS sha256_hash, object_path, filename AS original_filename,
 FROM (
     SELECT *, row_number() OVER (PARTITION BY sha256 ORDER BY batch_id, row_number) AS rn
     FROM labelled
-    WHERE file_exists
+    WHERE sha256 IS NOT NULL
 )
 WHERE rn = 1

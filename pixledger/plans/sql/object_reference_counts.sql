@@ -1,6 +1,6 @@
 -- Continues the record prelude with the final select.
 , needed AS (
-    SELECT DISTINCT object_path, batch_id, sha256 FROM labelled WHERE file_exists
+    SELECT DISTINCT object_path, batch_id, sha256 FROM labelled WHERE sha256 IS NOT NULL
 ),
 conflicted AS (
     SELECT DISTINCT n.batch_id
@@ -13,7 +13,7 @@ first_seen AS (
     FROM (
         SELECT *, row_number() OVER (PARTITION BY sha256 ORDER BY batch_id, row_number) AS rn
         FROM labelled
-        WHERE file_exists AND batch_id NOT IN (SELECT batch_id FROM conflicted)
+        WHERE sha256 IS NOT NULL AND batch_id NOT IN (SELECT batch_id FROM conflicted)
     )
     WHERE rn = 1
 ),
@@ -25,7 +25,7 @@ objects AS (
     WHERE f.sha256_hash NOT IN (SELECT sha256_hash FROM object_registry)
 ),
 refs AS (
-    SELECT sha256 AS sha256_hash, count(*) AS n FROM records WHERE file_exists GROUP BY sha256
+    SELECT sha256 AS sha256_hash, count(*) AS n FROM records WHERE sha256 IS NOT NULL GROUP BY sha256
 )
 SELECT o.sha256_hash,
        substr(o.sha256_hash, 1, 12) AS hash_prefix,

@@ -1,6 +1,6 @@
 -- Continues the record prelude with the final select.
 , needed AS (
-    SELECT DISTINCT object_path, batch_id, sha256, size_bytes FROM labelled WHERE file_exists
+    SELECT DISTINCT object_path, batch_id, sha256, size_bytes FROM labelled WHERE sha256 IS NOT NULL
 ),
 conflicted AS (
     SELECT DISTINCT n.batch_id

@@ -1,6 +1,6 @@
 -- Continues the record prelude with the final select.
 SELECT sha256, count(*) AS record_count
 FROM records
-WHERE file_exists
+WHERE sha256 IS NOT NULL
 GROUP BY sha256
 HAVING count(*) >= 2
