@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ LEVEL_RATIO = 1.3
 SKETCH_BITS = 256
 #: The filter of repeated bundles has 2 ** FILTER_BITS bits: 16 MB, however many documents there are.
 FILTER_BITS = 27
+#: Texts whose bundles a task holds at once.
+ROWS_AT_ONCE = 500
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,6 +84,15 @@ def bundles(grams: np.ndarray, percent: int) -> list[dict]:
     return found
 
 
+def _offsets(lists: list) -> pa.Array:
+    return pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """One list of 64-bit integers for each array."""
+    return pa.ListArray.from_arrays(_offsets(arrays), pa.array(np.concatenate([np.empty(0, np.int64), *arrays])))
+
+
 def parity_sketch(grams: np.ndarray) -> np.ndarray:
     """Whether an odd number of n-grams falls on each bit: sketches differ in no more bits than sets in n-grams."""
     odd = np.bincount(grams.view(np.uint64) >> np.uint64(56), minlength=SKETCH_BITS) % 2
@@ -170,20 +182,28 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Like ``similar_groups``, with each row's ``key_text`` and its ``component``, null without words."""
     docs = docs.select("doc_id", "text")
 
-    @F.pandas_udf(
-        "node long, n_shingles long, sketch array<long>, "
-        "bundles array<struct<level: int, left_out: int, keys: array<long>>>"
-    )
-    def describe(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            grams = ngram_hashes(text, n)
-            rows.append((node_id(grams), len(grams), parity_sketch(grams), bundles(grams, percent)))
-        return pd.DataFrame(rows, columns=["node", "n_shingles", "sketch", "bundles"])
-
-    members = materialize(
-        docs.select("doc_id", F.xxhash64("text").alias("key_text"), describe("text").alias("s")).select("doc_id", "key_text", "s.*")
-    )
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(start, ROWS_AT_ONCE)
+                sets = [ngram_hashes(text, n) for text in batch["text"].to_pylist()]
+                dealt = [bundles(grams, percent) for grams in sets]
+                held = [level for levels in dealt for level in levels]
+                fields = [pa.array([level[name] for level in held], pa.int32()) for name in ("level", "left_out")]
+                keys = _lists([level["keys"] for level in held])
+                levels = pa.StructArray.from_arrays([*fields, keys], names=["level", "left_out", "keys"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], batch["key_text"], pa.array(map(node_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
+                     _lists(list(map(parity_sketch, sets))), pa.ListArray.from_arrays(_offsets(dealt), levels)],
+                    names=["doc_id", "key_text", "node", "n_shingles", "sketch", "bundles"],
+                )
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key_text"), "text")
+    members = materialize(texts.mapInArrow(
+        describe,
+        "doc_id long, key_text long, node long, n_shingles long, sketch array<long>, "
+        "bundles array<struct<level: int, left_out: int, keys: array<long>>>",
+    ))
     nodes = members.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
     )
