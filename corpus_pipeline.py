@@ -16,8 +16,18 @@ from pixledger.llm.token_file import tokenized
 from pixledger.session import materialize
 
 
+#: Rows that Spark hands to Python at once. Whole texts are long, so few of them fill a worker's memory.
+ROWS_PER_BATCH = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the current quality policy accepts."""
+    """Documents that the current quality policy accepts.
+
+    As the first stage this also lowers the session's rows per Arrow batch to ``ROWS_PER_BATCH``.
+    """
+    if int(spark.conf.get(BATCH_SETTING)) > ROWS_PER_BATCH:
+        spark.conf.set(BATCH_SETTING, ROWS_PER_BATCH)
     return rule_ledger(docs).where(passes("2")).select(*docs.columns)
 
 
