@@ -33,8 +33,8 @@ from pixledger.session import materialize
 LEVEL_RATIO = 1.3
 #: Bits of a set's parity sketch.
 SKETCH_BITS = 256
-#: The filter of repeated bundles has 2 ** FILTER_BITS bits: 16 MB, however many documents there are.
-FILTER_BITS = 27
+#: The filter of repeated bundles has 2 ** FILTER_BITS bits: 4 MB, however many documents there are.
+FILTER_BITS = 25
 #: Texts whose bundles a task holds at once.
 ROWS_AT_ONCE = 500
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -115,7 +115,7 @@ def _short_lists(members: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Most bundles occur once. A bit filter of the others drops them before sets and bundles are moved.
     """
-    every = members.select(F.explode(F.flatten("bundles.keys")).alias("bundle"))
+    every = members.select(F.inline("bundles")).select(F.explode("keys").alias("bundle"))
     repeated = materialize(every.groupBy("bundle").agg(F.count("*").alias("times")).where("times > 1").select("bundle"))
     shared = members.sparkSession.sparkContext.broadcast(bit_filter(repeated, "bundle", FILTER_BITS))
 
