@@ -16,18 +16,18 @@ from pixledger.llm.token_file import tokenized
 from pixledger.session import materialize
 
 
-#: Rows that Spark hands to Python at once. Whole texts are long, so few of them fill a worker's memory.
-ROWS_PER_BATCH = 1000
-BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows that Spark reads or hands to Python at once. Texts and their sets are long, so few of them fill a task's memory.
+ROWS_PER_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000, "spark.sql.parquet.columnarReaderBatchSize": 512}
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the current quality policy accepts.
 
-    As the first stage this also lowers the session's rows per Arrow batch to ``ROWS_PER_BATCH``.
+    As the first stage this also lowers the session's batch sizes to ``ROWS_PER_BATCH``.
     """
-    if int(spark.conf.get(BATCH_SETTING)) > ROWS_PER_BATCH:
-        spark.conf.set(BATCH_SETTING, ROWS_PER_BATCH)
+    for setting, rows in ROWS_PER_BATCH.items():
+        if int(spark.conf.get(setting)) > rows:
+            spark.conf.set(setting, rows)
     return rule_ledger(docs).where(passes("2")).select(*docs.columns)
 
 
