@@ -1,9 +1,11 @@
-"""Delete passages that repeat earlier ones, sentence by sentence.
-
-A sentence ends with its line or with a full stop, question or exclamation mark before a blank. From
-every sentence the shortest run of sentences that has enough words is hashed, and likewise the shortest
-one up to every sentence. Any longer repeat is made of such runs, so a run's first place in the corpus is
-always a full repeat, and the sentences of every later place are deleted.
+"""Delete passages that repeat earlier ones, sentence by sentence, found by winnowing.
+
+A sentence ends with its line or with a full stop, question or exclamation mark before a blank. The
+windows are the shortest runs of sentences that have enough words, from and up to every sentence. Each
+window marks its sentence with the smallest hash, so equal passages share a mark at the same place.
+Marks found in several places are extended both ways to the windows around them. Any longer repeat is a
+chain of such windows, so a window's first place in the corpus is always a full repeat, and the
+sentences of every later place are deleted.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ MIN_WORDS = 25
 SENTENCE_END = re.compile(rb"[.!?](?:[\"')\]]|\xe2\x80[\x99\x9c\x9d]|\xc2\xbb)*(?=[ \t])")
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
+WINDOW = ["hash", "start", "end"]
 
 
 def sentences(line: bytes) -> list[bytes]:
@@ -35,49 +38,87 @@ def sentences(line: bytes) -> list[bytes]:
     return [line[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-def shortest_runs(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, starts and ends of the shortest runs with enough words, over the sentences that hold a word."""
+def window_minima(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The place of the smallest hash in each window ``start <= place < end``, the first of equal ones."""
+    smaller = lambda a, b: np.where(hashes[b] < hashes[a], b, a)
+    levels = [np.arange(len(hashes))]
+    while 2 ** len(levels) <= (end - start).max():
+        half = 2 ** (len(levels) - 1)
+        levels.append(smaller(levels[-1][:-half], levels[-1][half:]))
+    found = np.empty(len(start), np.int64)
+    level_of = np.frexp(end - start)[1] - 1
+    for level, places in enumerate(levels):
+        here = level_of == level
+        found[here] = smaller(places[start[here]], places[end[here] - 2**level])
+    return found
+
+
+def marked_windows(text: bytes, min_words: int) -> pd.DataFrame | None:
+    """The windows over the sentences that hold a word, in order of the place ``at`` that each one marks.
+
+    ``mark`` is the hash of the marked sentence, ``hash`` that of the whole window. None for texts with
+    too few words.
+    """
     parts = [(len(part.split()), part) for line in text.split(b"\n") for part in sentences(line)]
     parts = [(n, xxhash.xxh3_64_intdigest(part.strip())) for n, part in parts if n]
     before = np.cumsum([0, *(n for n, _ in parts)])
     if before[-1] < min_words:
-        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
+        return None
     places = np.arange(len(parts) + 1)
     ends = np.searchsorted(before, before + min_words)
     starts = np.searchsorted(before, before - min_words, side="right") - 1
     pairs = np.concatenate([np.stack([places, ends])[:, ends <= len(parts)], np.stack([starts, places])[:, starts >= 0]], 1)
-    start, end = np.unique(pairs, axis=1) if pairs.shape[1] > 1 else pairs
+    start, end = np.unique(pairs, axis=1)
+    hashes = np.array([h for _, h in parts], np.uint64)
     powers, inverses = (
         np.cumprod(np.array([1, *[base] * len(parts)], np.uint64)) for base in (BASE, pow(BASE, -1, 2**64))
     )
-    sums = np.cumsum(np.array([0, *(h for _, h in parts)], np.uint64) * powers)
-    return ((sums[end] - sums[start]) * inverses[start]).view(np.int64), start.astype(np.int32), end.astype(np.int32)
+    sums = np.cumsum(np.concatenate([np.zeros(1, np.uint64), hashes]) * powers)
+    at = window_minima(hashes, start, end)
+    windows = {"at": at, "mark": hashes[at].view(np.int64), "hash": ((sums[end] - sums[start]) * inverses[start]).view(np.int64)}
+    return pd.DataFrame(windows | {"start": start.astype(np.int32), "end": end.astype(np.int32)}).sort_values("at", kind="stable")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, by: str) -> DataFrame:
+    """Inner join of ``rows`` with one row per group, where ``n`` counts the group's rows.
+
+    Groups with over a thousandth of all rows, fewer than a thousand by definition, are broadcast. Their
+    rows stay where they are, so no task gets a whole large group.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    large = F.col("n") > total / 1000
+    hot = F.broadcast(groups.where(large))
+    return rows.join(hot, by).unionByName(rows.join(hot, by, "left_anti").join(groups.where(~large), by))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(key columns, ``sentences``): the positions to delete among a document's sentences that hold a word."""
 
-    def runs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def marks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shortest_runs(text, min_words) for text in batch["text"].to_pylist()]
+            found = {i: marked_windows(text, min_words) for i, text in enumerate(batch["text"].to_pylist())}
+            found = {i: windows for i, windows in found.items() if windows is not None}
             if not found:
                 continue
-            columns = [np.concatenate(column) for column in zip(*found)]
-            rows = np.repeat(np.arange(len(found)), [len(hashes) for hashes, _, _ in found])
-            keys = [batch[name].take(pa.array(rows)) for name in KEY]
-            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)], names=[*KEY, "hash", "start", "end"])
+            windows = pd.concat(found, names=["row"]).reset_index("row")
+            first = np.flatnonzero(~windows.duplicated(["row", "at"]))
+            around = pa.StructArray.from_arrays([pa.array(windows[c]) for c in WINDOW], names=WINDOW)
+            lists = pa.ListArray.from_arrays(pa.array([*first, len(windows)], pa.int32()), around)
+            marks = windows.iloc[first]
+            keys = [batch[name].take(pa.array(marks["row"])) for name in KEY]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(marks["mark"]), lists], names=[*KEY, "mark", "windows"])
 
     texts = docs.where("text IS NOT NULL").select(
         *row_key(F.col("doc_id"), F.col("text")), F.col("text").cast("binary").alias("text")
     )
-    runs = materialize(texts.mapInArrow(runs_of, "key_id long, key_text long, hash long, start int, end int"))
-    # Most runs occur once; only their hashes are moved.
-    several = materialize(runs.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"))
-    runs = materialize(runs.join(several, "hash", "left_semi"))
+    schema = "key_id long, key_text long, mark long, windows array<struct<hash: long, start: int, end: int>>"
+    marks = materialize(texts.mapInArrow(marks_of, schema))
+    shared = materialize(marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1"))
+    windows = materialize(join_groups(marks, shared, "mark").select(*KEY, F.inline("windows")))
     place = F.struct(*KEY, "start")
-    firsts = runs.groupBy("hash").agg(F.min(place).alias("first"))
+    firsts = materialize(windows.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"))
     return (
-        runs.join(firsts, "hash")
+        join_groups(windows, firsts, "hash")
         .where(place > F.col("first"))
         .select(*KEY, "start", "end")
         .distinct()

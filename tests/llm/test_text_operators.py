@@ -252,6 +252,15 @@ def test_repeats_are_found_though_their_lines_stood_alone_before(spark):
     assert expected[2] == line(71)
 
 
+def test_window_minima_equal_a_plain_search():
+    rng = np.random.default_rng(3)
+    hashes = rng.integers(0, 9, 200).astype(np.uint64)
+    start = rng.integers(0, 199, 500)
+    end = np.minimum(start + rng.integers(1, 40, 500), 200)
+    plain = [a + int(np.argmin(hashes[a:b])) for a, b in zip(start, end)]
+    assert line_dedup.window_minima(hashes, start, end).tolist() == plain
+
+
 def test_passage_inside_longer_lines_is_deleted(spark):
     part = lambda i: " ".join(words(i, 9)) + "."
     passage = [part(i) for i in range(4)]
