@@ -29,7 +29,6 @@ MIN_WORDS = 25
 SENTENCE_END = re.compile(rb"[.!?](?:[\"')\]]|\xe2\x80[\x99\x9c\x9d]|\xc2\xbb)*(?=[ \t])")
 #: Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
-WINDOW = ["hash", "start", "end"]
 
 
 def sentences(line: bytes) -> list[bytes]:
@@ -53,11 +52,11 @@ def window_minima(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.
     return found
 
 
-def marked_windows(text: bytes, min_words: int) -> pd.DataFrame | None:
-    """The windows over the sentences that hold a word, in order of the place ``at`` that each one marks.
+def marked_windows(text: bytes, min_words: int) -> tuple[np.ndarray, ...] | None:
+    """The windows over the sentences that hold a word, in order of the places that they mark.
 
-    ``mark`` is the hash of the marked sentence, ``hash`` that of the whole window. None for texts with
-    too few words.
+    For each window the marked place, the hash of its sentence, the hash of the whole window, its start
+    and its end. None for texts with too few words.
     """
     parts = [(len(part.split()), part) for line in text.split(b"\n") for part in sentences(line)]
     parts = [(n, xxhash.xxh3_64_intdigest(part.strip())) for n, part in parts if n]
@@ -67,16 +66,19 @@ def marked_windows(text: bytes, min_words: int) -> pd.DataFrame | None:
     places = np.arange(len(parts) + 1)
     ends = np.searchsorted(before, before + min_words)
     starts = np.searchsorted(before, before - min_words, side="right") - 1
-    pairs = np.concatenate([np.stack([places, ends])[:, ends <= len(parts)], np.stack([starts, places])[:, starts >= 0]], 1)
-    start, end = np.unique(pairs, axis=1)
+    fits, reaches, width = ends <= len(parts), starts >= 0, len(places)
+    windows = np.concatenate([places[fits] * width + ends[fits], starts[reaches] * width + places[reaches]])
+    start, end = np.divmod(np.unique(windows), width)
     hashes = np.array([h for _, h in parts], np.uint64)
     powers, inverses = (
         np.cumprod(np.array([1, *[base] * len(parts)], np.uint64)) for base in (BASE, pow(BASE, -1, 2**64))
     )
     sums = np.cumsum(np.concatenate([np.zeros(1, np.uint64), hashes]) * powers)
     at = window_minima(hashes, start, end)
-    windows = {"at": at, "mark": hashes[at].view(np.int64), "hash": ((sums[end] - sums[start]) * inverses[start]).view(np.int64)}
-    return pd.DataFrame(windows | {"start": start.astype(np.int32), "end": end.astype(np.int32)}).sort_values("at", kind="stable")
+    order = np.argsort(at, kind="stable")
+    at, start, end = at[order], start[order], end[order]
+    whole = (sums[end] - sums[start]) * inverses[start]
+    return at, hashes[at].view(np.int64), whole.view(np.int64), start.astype(np.int32), end.astype(np.int32)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, by: str) -> DataFrame:
@@ -96,17 +98,17 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def marks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {i: marked_windows(text, min_words) for i, text in enumerate(batch["text"].to_pylist())}
-            found = {i: windows for i, windows in found.items() if windows is not None}
-            if not found:
+            found = [marked_windows(text, min_words) for text in batch["text"].to_pylist()]
+            rows = [i for i, windows in enumerate(found) if windows is not None]
+            if not rows:
                 continue
-            windows = pd.concat(found, names=["row"]).reset_index("row")
-            first = np.flatnonzero(~windows.duplicated(["row", "at"]))
-            around = pa.StructArray.from_arrays([pa.array(windows[c]) for c in WINDOW], names=WINDOW)
-            lists = pa.ListArray.from_arrays(pa.array([*first, len(windows)], pa.int32()), around)
-            marks = windows.iloc[first]
-            keys = [batch[name].take(pa.array(marks["row"])) for name in KEY]
-            yield pa.RecordBatch.from_arrays([*keys, pa.array(marks["mark"]), lists], names=[*KEY, "mark", "windows"])
+            at, mark, *window = (np.concatenate(column) for column in zip(*(found[i] for i in rows)))
+            row = np.repeat(rows, [len(found[i][0]) for i in rows])
+            first = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(at, prepend=-1))
+            around = pa.StructArray.from_arrays([pa.array(column) for column in window], names=["hash", "start", "end"])
+            lists = pa.ListArray.from_arrays(pa.array([*first, len(at)], pa.int32()), around)
+            keys = [batch[name].take(pa.array(row[first])) for name in KEY]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(mark[first]), lists], names=[*KEY, "mark", "windows"])
 
     texts = docs.where("text IS NOT NULL").select(
         *row_key(F.col("doc_id"), F.col("text")), F.col("text").cast("binary").alias("text")
