@@ -18,6 +18,8 @@ left behind (``base``), which is read but never written.
   instead of the damaged ones, which stay where they are.
 * ``verified_objects``: the hash of every object whose bytes an ingest has checked or written, so
   that later ingests read only the others.
+* ``reference_changes``, ``counted_runs``, ``reference_groups``: how runs changed the number of records
+  that point to an object. Only changes of groups named in the last table count.
 
 Every table is read with an explicit schema, so a batch named ``001`` stays a string.
 """
@@ -126,6 +128,24 @@ SCHEMAS = {
             T.StructField("verified_at", T.TimestampType()),
         ]
     ),
+    "reference_changes": T.StructType(
+        [
+            T.StructField("group_id", T.StringType()),
+            T.StructField("sha256_hash", T.StringType()),
+            T.StructField("change", T.LongType()),
+            T.StructField("changed_at", T.TimestampType()),
+        ]
+    ),
+    "counted_runs": T.StructType(
+        [
+            T.StructField("group_id", T.StringType()),
+            T.StructField("batch_id", T.StringType()),
+            T.StructField("run_id", T.StringType()),
+            T.StructField("started_at", T.TimestampType()),
+            T.StructField("completed_at", T.TimestampType()),
+        ]
+    ),
+    "reference_groups": T.StructType([T.StructField("group_id", T.StringType())]),
     **{name: schema for name, (schema, _) in RUN_TABLES.items()},
 }
 

@@ -270,19 +270,40 @@ def batch_export(spark: SparkSession, tables_dir: str, batch_id: str = "batch_ex
 
 def prepare_sample_batches(
     spark: SparkSession, tables_dir: str, n_batches: int = 3, sample_size: int = 30, seed: int = 42,
-    prefix: str = "batch", landing: str | None = None,
+    prefix: str = "batch", landing: str | None = None, shared_seed: bool = False,
 ) -> DataFrame:
     """Seeded sample batches exported as landing folders; one row per exported image."""
     from pixledger.plans.prepare import export_rows, seeded_sample as draw
     from pixledger.sources.folders import write_landing
 
     pixels = landing_tables(spark, tables_dir).digit_pixels
-    picked = draw(pixels, n_batches, sample_size, seed, prefix).select("batch_id", "key")
+    picked = draw(pixels, n_batches, sample_size, seed, prefix, shared_seed).select("batch_id", "key")
     rows = materialize(export_rows(picked.join(pixels, "key")))
     write_landing(rows, landing or new_work_dir(spark, "landing")).collect()
     return rows.select("batch_id", "row_number", "filename", "key", "label")
 
 
+def shared_seed_reuse(
+    spark: SparkSession, tables_dir: str, n_batches: int = 3, sample_size: int = 30, seed: int = 42, prefix: str = "batch"
+) -> DataFrame:
+    """Ingest sample batches that all hold the same images into an empty catalogue.
+
+    One row per batch with how many objects it stored and how many an earlier batch had stored.
+    """
+    from pixledger.sources.folders import read_landing
+
+    landing = new_work_dir(spark, "landing")
+    prepare_sample_batches(spark, tables_dir, n_batches, sample_size, seed, prefix, landing, shared_seed=True)
+    cat = Catalog(spark, new_work_dir(spark, "catalog"))
+    end = I.ingest_audit(read_landing(spark, landing), cat)
+    used = cat.visible("images").where("sha256_hash IS NOT NULL").select("batch_id", "sha256_hash").distinct()
+    created = F.col("first_seen_batch_id") == F.col("batch_id")
+    objects = used.join(cat.table("object_registry").select("sha256_hash", "first_seen_batch_id"), "sha256_hash").groupBy("batch_id").agg(
+        F.count_if(created).alias("created_objects"), F.count_if(~created).alias("reused_objects")
+    )
+    return end.select("batch_id", "total_records", "passed_records").join(objects, "batch_id", "left").na.fill(0)
+
+
 def object_files_export(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Every object of the store written as a file under its content address, once.
 

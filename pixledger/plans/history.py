@@ -132,6 +132,29 @@ def status_report(runs: DataFrame, images: DataFrame) -> DataFrame:
     )
 
 
+def changed_images(runs: DataFrame, images: DataFrame, from_time: str, to_time: str) -> DataFrame:
+    """Passing images that were added, withdrawn or relabelled between two moments, given in UTC.
+
+    A batch's records at a moment are those of the last run that had finished by then. Labels of an image
+    are first counted once per value, so an image in very many records is no burden.
+    """
+    done = finished(F.col("status"))
+    last_by = lambda moment: F.max_by("run_id", F.when(done & (F.col("completed_at") <= F.lit(f"{moment}+00:00").cast("timestamp")), run_order()))
+    sides = runs.groupBy("batch_id").agg(last_by(from_time).alias("old"), last_by(to_time).alias("new"))
+    sides = sides.select("old", "new", F.explode(F.array_distinct(F.array_compact(F.array("old", "new")))).alias("run_id"))
+    sides = sides.select("run_id", F.col("old").eqNullSafe(F.col("run_id")).alias("old"), F.col("new").eqNullSafe(F.col("run_id")).alias("new"))
+    passing = images.where("validation_status = 'PASSED' AND sha256_hash IS NOT NULL").select("run_id", "sha256_hash", "label")
+    per_label = passing.join(sides, "run_id").groupBy("sha256_hash", "label").agg(F.bool_or("old").alias("old"), F.bool_or("new").alias("new"))
+    labels_at = lambda side: F.when(F.bool_or(side), F.array_sort(F.collect_list(F.when(F.col(side), F.col("label")))))
+    both = per_label.groupBy("sha256_hash").agg(labels_at("old").alias("old_labels"), labels_at("new").alias("new_labels"))
+    change = (
+        F.when(F.col("old_labels").isNull(), "added")
+        .when(F.col("new_labels").isNull(), "withdrawn")
+        .when(F.col("old_labels") != F.col("new_labels"), "relabelled")
+    )
+    return both.select("sha256_hash", change.alias("change"), "old_labels", "new_labels").where("change IS NOT NULL")
+
+
 def batch_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What changed between the last two finished ingests of every catalogued batch."""
     t = landing_tables(spark, tables_dir)
@@ -148,3 +171,11 @@ def catalog_status_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the catalogue's records agree with its runs, batch by batch."""
     t = landing_tables(spark, tables_dir)
     return status_report(t.catalog_runs, t.catalog_images)
+
+
+def dataset_changes(
+    spark: SparkSession, tables_dir: str, from_time: str = "2026-06-01 00:00:00", to_time: str = "2026-08-01 00:00:00"
+) -> DataFrame:
+    """What changed in the catalogue's passing images between two moments."""
+    t = landing_tables(spark, tables_dir)
+    return changed_images(t.catalog_runs, t.catalog_images, from_time, to_time)

@@ -293,6 +293,11 @@ def daily_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REP.daily_quality_trend(C.with_audit_verdict(_records(_t(spark, tables_dir))))
 
 
+def label_balance_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the class balance of passing records moves from one landing day to the next."""
+    return REP.label_balance_drift(C.with_audit_verdict(_records(_t(spark, tables_dir))))
+
+
 def shared_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return REP.shared_hashes(_union(spark, tables_dir, integrity=False))
 

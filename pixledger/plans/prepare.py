@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixledger.functions.png import png_from_pixels
@@ -26,20 +26,27 @@ def batch_name(prefix: str, index) -> F.Column:
     return F.format_string("%s_%03d", F.lit(prefix), index)
 
 
-def seeded_sample(pixels: DataFrame, n_batches: int = 3, sample_size: int = 30, seed: int = 42, prefix: str = "batch") -> DataFrame:
-    """(batch_id, key, label): for each sample batch, its seeded draw of ``sample_size`` rows."""
-    drawn = pixels.select("key", "label").withColumn(
-        "_i", F.explode(F.sequence(F.lit(1), F.lit(int(n_batches))))
-    )
-    ranked = drawn.withColumns(
-        {
-            "batch_id": batch_name(prefix, F.col("_i")),
-            "_draw": F.sha2(F.concat_ws(":", (F.lit(int(seed)) + F.col("_i") - 1).cast("string"), F.col("key").cast("string")), 256),
-        }
-    )
-    # SHA-256 digits are uniform, so the first three split every batch into 4096 even chunks.
-    ranked = number_within(ranked, ["batch_id"], "_draw", "_rank", chunk=F.substring("_draw", 1, 3))
-    return ranked.filter(F.col("_rank") <= int(sample_size)).select("batch_id", "key", "label")
+def seeded_sample(
+    pixels: DataFrame, n_batches: int = 3, sample_size: int = 30, seed: int = 42, prefix: str = "batch", shared_seed: bool = False
+) -> DataFrame:
+    """(batch_id, key, label): for each sample batch, its seeded draw of ``sample_size`` rows.
+
+    With ``shared_seed`` every batch holds the draw of ``seed`` itself, so all hold the same rows.
+    """
+    batches = F.explode(F.sequence(F.lit(1), F.lit(int(n_batches))))
+    rows = pixels.select("key", "label").withColumn("_i", F.lit(1) if shared_seed else batches)
+    digest = F.sha2(F.concat_ws(":", (F.lit(int(seed)) + F.col("_i") - 1).cast("string"), F.col("key").cast("string")), 256)
+    # SHA-256 digits are uniform, so the first four split every draw into 65536 even cells.
+    rows = rows.withColumn("_draw", digest).withColumn("_cell", F.substring("_draw", 1, 4))
+    sizes = rows.groupBy("_i", "_cell").agg(F.count("*").alias("_size"))
+    lower = Window.partitionBy("_i").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    # Only rows of the lowest cells are moved: the sample and what else lies in its last cell.
+    lowest = sizes.select("_i", "_cell", F.coalesce(F.sum("_size").over(lower), F.lit(0)).alias("_before")).where(F.col("_before") < int(sample_size))
+    place = F.row_number().over(Window.partitionBy("_i", "_cell").orderBy("_draw"))
+    drawn = rows.join(lowest, ["_i", "_cell"]).withColumn("_place", F.col("_before") + place).where(F.col("_place") <= int(sample_size))
+    if shared_seed:
+        drawn = drawn.withColumn("_i", batches)
+    return drawn.select(batch_name(prefix, F.col("_i")).alias("batch_id"), "key", "label")
 
 
 def export_rows(rows: DataFrame, batch_id: F.Column | None = None) -> DataFrame:

@@ -56,6 +56,22 @@ def daily_quality_trend(judged: DataFrame) -> DataFrame:
     return per_day.withColumn("pass_rate", F.col("passed") / F.col("records"))
 
 
+def label_balance_drift(judged: DataFrame) -> DataFrame:
+    """Per landing day with passing records, the share of each label from 0 to 9, absent ones included."""
+    passed = judged.filter(F.col("audit_status") == PASSED)
+    per_label = passed.groupBy(unix_date(F.col("landed_at")).alias("landed_date"), "label").agg(F.count(F.lit(1)).alias("n"))
+    per_day = per_label.groupBy("landed_date").agg(
+        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("counts")
+    )
+    labels = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(9).cast("bigint")))
+    return per_day.withColumn("label", labels).select(
+        "landed_date",
+        "label",
+        F.coalesce(F.try_element_at("counts", F.col("label")), F.lit(0)).cast("bigint").alias("passed_records"),
+        (F.coalesce(F.try_element_at("counts", F.col("label")), F.lit(0)) / F.col("total")).alias("share"),
+    )
+
+
 def shared_hashes(recs: DataFrame) -> DataFrame:
     return (
         recs.filter(F.col("sha256").isNotNull())

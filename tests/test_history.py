@@ -59,6 +59,29 @@ def test_status_report_finds_wrong_counts_and_leftovers(spark, catalogue):
     }
 
 
+def test_dataset_changes_between_two_moments(spark, tmp_path):
+    land = Landing()
+    rows = {
+        "a-1": (0, "COMPLETED", [("h1", 1, "PASSED"), ("h2", 2, "PASSED"), ("h3", 3, "PASSED"), ("h4", None, "PASSED"), ("h5", 5, "FAILED")]),
+        "a-2": (5, "COMPLETED", [("h1", 1, "PASSED"), ("h2", 7, "PASSED"), ("h2", 2, "PASSED"), ("h4", 4, "PASSED"), ("h5", 5, "PASSED"), (None, 1, "PASSED")]),
+        "a-3": (6, "FAILED", [("h9", 9, "PASSED")]),
+        "b-1": (9, "COMPLETED", [("h8", 8, "PASSED")]),
+    }
+    for run_id, (hours, status, images) in rows.items():
+        land.add("catalog_runs", run_id=run_id, batch_id=run_id[0], status=status, started_at=T0 + hours * HOUR, completed_at=T0 + (hours + 1) * HOUR)
+        for number, (digest, label, verdict) in enumerate(images, 1):
+            land.add("catalog_images", run_id=run_id, row_number=number, filename="x", label=label, validation_status=verdict, sha256_hash=digest)
+    root = land.write(str(tmp_path / "moments"))
+    at = lambda hours: f"{T0 + hours * HOUR:%Y-%m-%d %H:%M:%S}"
+    changes = lambda a, b: {tuple(r) for r in history.dataset_changes(spark, root, at(a), at(b)).selectExpr("sha256_hash", "change", "string(old_labels)", "string(new_labels)").collect()}
+    assert changes(1, 9) == {
+        ("h2", "relabelled", "[2]", "[2, 7]"), ("h3", "withdrawn", "[3]", None), ("h4", "relabelled", "[]", "[4]"), ("h5", "added", None, "[5]"),
+    }
+    swapped = {"added": "withdrawn", "withdrawn": "added", "relabelled": "relabelled"}
+    assert changes(9, 1) == {(digest, swapped[change], new, old) for digest, change, old, new in changes(1, 9)}
+    assert changes(6, 8) == set()
+
+
 @pytest.fixture
 def small(tmp_path):
     """b1: one good record, a wrong label, a missing file and an orphan copy; b2, a day later: two good ones."""
@@ -78,6 +101,8 @@ def test_landing_reports_equal_hand_counts(spark, small):
     assert got("validation_counts") == [("b1", "FAILED", 3), ("b1", "PASSED", 1), ("b2", "PASSED", 2)]
     assert sorted(got("label_distribution")) == [("b1", 1, 1, 1.0), ("b2", 1, 1, 0.5), ("b2", 7, 1, 0.5)]
     assert sorted(got("daily_quality_trend")) == [(dt.date(2026, 3, 1), 1, 4, 1, 0.25), (dt.date(2026, 3, 2), 1, 2, 2, 1.0)]
+    drift = {(r[0].day, r[1]): r[2:] for r in got("label_balance_drift")}
+    assert len(drift) == 20 and {k: v for k, v in drift.items() if v != (0, 0.0)} == {(1, 1): (1, 1.0), (2, 1): (1, 0.5), (2, 7): (1, 0.5)}
     assert sorted(r[1:5] for r in got("curated_dataset")) == [(1, 2, "b1", "a.png"), (7, 1, "b2", "d.png")]
     assert sorted(got("failure_reason_breakdown")) == [
         ("b1", "dimensions_28x28", 1, 1), ("b1", "file_exists", 1, 1), ("b1", "image_readable", 1, 1), ("b1", "label_in_range_0_9", 2, 2),

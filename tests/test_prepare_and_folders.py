@@ -44,6 +44,12 @@ def test_seeded_sample_is_exact_repeatable_and_seeded(spark, tmp_path):
     assert {r["key"] for r in other} == per_batch["batch_002"]
 
 
+def test_batches_of_one_seed_store_each_object_once(spark, tmp_path):
+    root = pixel_landing(tmp_path)
+    rows = CJ.shared_seed_reuse(spark, root, n_batches=3, sample_size=6).orderBy("batch_id").collect()
+    assert [tuple(r) for r in rows] == [("batch_001", 6, 6, 6, 0), ("batch_002", 6, 6, 0, 6), ("batch_003", 6, 6, 0, 6)]
+
+
 def test_export_write_read_back_and_ingest_cleanly(spark, tmp_path):
     root = pixel_landing(tmp_path, n=12)
     pixels = spark.read.parquet(os.path.join(root, "digit_pixels.parquet"))
