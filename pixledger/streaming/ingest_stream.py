@@ -13,7 +13,7 @@ ids, which are derived from the stream's id and the micro-batch id, and changes
 
 from __future__ import annotations
 
-import uuid
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,25 +46,27 @@ def _tables_with(spark: SparkSession, tables_dir: str, landing_batches: DataFram
     return tables
 
 
-def _salt_for(cat: Catalog, batches: DataFrame, salt: str) -> str | None:
-    """The run-id salt for a micro-batch, or None when it was already fully ingested.
+def _own_runs(batches: DataFrame, salt: str) -> DataFrame:
+    """The run of each batch in the ingest that uses ``salt``."""
+    return batches.select("batch_id", I.RunContext.new(salt=salt).run_id(F.col("batch_id")).alias("run_id"))
 
-    A micro-batch that was started but not finished (the job died) gets a fresh salt: its old
-    runs stay RUNNING and their rows are never visible.
+
+def _attempt(cat: Catalog, batches: DataFrame, name: str) -> tuple[str, bool]:
+    """The run-id salt of an ingest called ``name``, and whether that ingest is already complete.
+
+    An attempt that was started but not finished (the job died) is followed by the next one, so a repeated
+    call always finds a complete ingest. Runs of broken attempts stay RUNNING and their rows are never visible.
     """
-    ctx = I.RunContext.new(salt=salt)
-    expected = batches.select(ctx.run_id(F.col("batch_id")).alias("run_id"))
-    seen = (
-        cat.runs()
-        .join(expected, "run_id", "left_semi")
-        .agg(F.count(F.lit(1)).alias("seen"), F.count_if(F.col("status") == RUNNING).alias("open"))
-        .first()
-    )
-    if seen["seen"] == 0:
-        return salt
-    if seen["open"] == 0:
-        return None
-    return f"{salt}:{uuid.uuid4().hex}"
+    for number in itertools.count():
+        salt = f"{name}:{number}"
+        state = (
+            cat.runs()
+            .join(_own_runs(batches, salt), ["batch_id", "run_id"], "left_semi")
+            .agg(F.count(F.lit(1)).alias("seen"), F.count_if(F.col("status") == RUNNING).alias("open"))
+            .first()
+        )
+        if state["open"] == 0:
+            return salt, state["seen"] > 0
 
 
 def landing_batch_handler(spark: SparkSession, tables_dir: str, cat: Catalog, stream_id: str):
@@ -72,10 +74,9 @@ def landing_batch_handler(spark: SparkSession, tables_dir: str, cat: Catalog, st
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         landed = materialize(batch.dropDuplicates(["batch_id"]))
-        salt = _salt_for(cat, landed, f"{stream_id}:{epoch_id}")
-        if salt is None:
-            return
-        I.ingest_compact(_tables_with(spark, tables_dir, landed), cat, salt=salt)
+        salt, complete = _attempt(cat, landed, f"{stream_id}:{epoch_id}")
+        if not complete:
+            I.ingest_compact(_tables_with(spark, tables_dir, landed), cat, salt=salt)
 
     return handle
 
@@ -117,7 +118,9 @@ def request_handler(spark: SparkSession, tables_dir: str, cat: Catalog, stream_i
 
     Requests of one micro-batch are grouped by their flags; each group is one ingest job over
     all batches it names, in order of the group's first arrival. Only the distinct flag
-    combinations reach the driver, never the requests themselves.
+    combinations reach the driver, never the requests themselves. The results of a micro-batch are
+    written last and at once; if the job dies before, the next try takes them from the ingests that
+    are already complete instead of running those again.
     """
 
     def handle(requests: DataFrame, epoch_id: int) -> None:
@@ -147,15 +150,18 @@ def request_handler(spark: SparkSession, tables_dir: str, cat: Catalog, stream_i
             )
         ]
         combos = known.groupBy(*FLAGS).agg(F.min("received_at").alias("_first")).orderBy("_first").collect()
-        for n, combo in enumerate(combos):
+        for combo in combos:
             cond = F.lit(True)
             for c in FLAGS:
                 cond = cond & (F.col(c) == combo[c])
             group = known.filter(cond)
             batches = materialize(landing.join(group.select("batch_id"), "batch_id", "left_semi"))
             tables = _tables_with(spark, tables_dir, batches)
-            salt = f"{stream_id}:{epoch_id}:{n}:{uuid.uuid4().hex}"
-            if combo["profile"] == "audit":
+            flags = ":".join(str(combo[c]) for c in FLAGS)
+            salt, complete = _attempt(cat, batches, f"{stream_id}:{epoch_id}:{flags}")
+            if complete:
+                end = cat.runs().join(_own_runs(batches, salt), ["batch_id", "run_id"], "left_semi")
+            elif combo["profile"] == "audit":
                 end = I.ingest_audit(tables, cat, (int(combo["width"]), int(combo["height"])), salt=salt)
             else:
                 end = I.ingest_compact(

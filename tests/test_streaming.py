@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
+
 from pixledger.plans import catalog_jobs as CJ
 from pixledger.plans.catalog import Catalog
 from pixledger.streaming import ingest_stream as S
@@ -67,6 +69,33 @@ def test_request_stream_serves_each_request_once(spark, tmp_path):
     assert cat.table(S.REQUEST_RESULTS).count() == 3
 
 
+def test_crash_before_the_results_runs_no_ingest_twice(spark, tmp_path, monkeypatch):
+    root = landing_with_requests(tmp_path)
+    cat = CJ.new_catalog(spark, root, str(tmp_path / "cat"))
+    handle = S.request_handler(spark, root, cat, "requests")
+    requests = spark.read.parquet(f"{root}/batch_requests.parquet")
+    write, broken = Catalog.append, []
+
+    def fail_once(self, name, rows):
+        # First the audit request's ingest is cut off, then the results of both.
+        if name not in broken and name in ("validation_events", S.REQUEST_RESULTS):
+            broken.append(name)
+            raise OSError("stopped")
+        write(self, name, rows)
+
+    monkeypatch.setattr(Catalog, "append", fail_once)
+    for _ in range(2):
+        with pytest.raises(OSError):
+            handle(requests, 0)
+    handle(requests, 0)
+    assert sorted(broken) == sorted(["validation_events", S.REQUEST_RESULTS])
+    runs = {r["run_id"]: (r["batch_id"], r["status"]) for r in cat.runs().collect()}
+    assert sorted(runs.values()) == [("batch_001", "COMPLETED_WITH_FAILURES"), ("batch_002", "COMPLETED"), ("batch_002", "RUNNING")]
+    results = {r["request_id"]: (r["status"], r["total_records"]) for r in cat.table(S.REQUEST_RESULTS).collect()}
+    assert results == {1: ("COMPLETED_WITH_FAILURES", 14), 2: ("COMPLETED", 1), 3: ("UNKNOWN_BATCH", None)}
+    assert {r["run_id"] for r in cat.table(S.REQUEST_RESULTS).collect()} - {None} <= set(runs)
+
+
 def test_parts_added_later_are_served_once_however_late(spark, tmp_path):
     root = landing_with_requests(tmp_path)
     requests = spark.read.parquet(f"{root}/batch_requests.parquet").collect()
