@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from pixledger.plans import catalog_jobs, history, jobs
+from pixledger.plans import catalog_jobs, dataset_export, history, jobs
 from pixledger.plans.sql import reference_names, reference_sql
 from pixledger.streaming import reference_stream
 from tests.compare import differences
 
 QUERIES = {
-    name: next(getattr(module, name) for module in (jobs, catalog_jobs, history, reference_stream) if hasattr(module, name))
+    name: next(getattr(module, name) for module in (jobs, catalog_jobs, history, dataset_export, reference_stream) if hasattr(module, name))
     for name in reference_names()
 }
 
