@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixledger.config import SKIPPED
+from pixledger.operators import discovery as D
 from pixledger.operators import objects as O
+from pixledger.operators import reconcile
 from pixledger.operators import records as R
 from pixledger.plans import ingest as I
 from pixledger.plans.catalog import Catalog
@@ -34,6 +37,47 @@ def ingest_later_deliveries(spark: SparkSession, tables_dir: str, catalog: str |
     )
 
 
+def changed_batches(old: LandingTables, new: LandingTables, batches: DataFrame) -> DataFrame:
+    """Those of ``batches`` whose folders differ in what stops them, their records or the bytes of a file.
+
+    Equal records of both versions cancel out, so what is left over has changed. When a folder landed, who
+    sent it and how its header is quoted make no difference.
+    """
+    changes = None
+    for side, area in ((1, old), (-1, new)):
+        area = I._chosen_batches(area, batches)
+        records = reconcile.record_union(area.landing_batches, area.manifest_rows, area.landed_files, integrity=False)
+        found = D.batch_discovery(area.landing_batches).select("batch_id", "error")
+        rows = records.select("batch_id", "row_number", "filename", "label_raw", "metadata_present", "file_exists", "sha256")
+        rows = rows.unionByName(found, allowMissingColumns=True).withColumn("side", F.lit(side))
+        changes = rows if changes is None else changes.unionByName(rows)
+    facts = [c for c in changes.columns if c != "side"]
+    return changes.groupBy(*facts).agg(F.sum("side").alias("left_over")).where("left_over != 0").select("batch_id").distinct()
+
+
+def rebuild_changed_batches(spark: SparkSession, tables_dir: str, catalog: str | None = None) -> DataFrame:
+    """Rebuild exactly those finished batches whose folder has really changed since.
+
+    One row per redelivered batch that an ordinary rerun skips: whether its folder changed, and how its forced
+    compact ingest from the later folder ended. Unchanged batches keep their result. A failed rebuild
+    leaves the earlier records visible.
+    """
+    t = landing_tables(spark, tables_dir)
+    cat = new_catalog(spark, tables_dir, catalog)
+    I.ingest_compact(t, cat, clock=cat.next_start())
+    rerun = I.ingest_compact(current_landing(t), cat, clock=cat.next_start())
+    again = t.landing_batches.select("batch_id").join(t.later_batches.select("batch_id"), "batch_id", "left_semi")
+    skipped = rerun.where(F.col("status") == SKIPPED).join(again, "batch_id", "left_semi").select(*I.RESULT_COLUMNS)
+    later = later_landing(t)
+    changed = materialize(changed_batches(t, later, materialize(skipped.select("batch_id"))))
+    rebuilt = I.ingest_compact(I._chosen_batches(later, changed), cat, force=True, clock=cat.next_start())
+    return (
+        skipped.join(changed, "batch_id", "left_anti").withColumn("changed", F.lit(False))
+        .unionByName(rebuilt.select(*I.RESULT_COLUMNS).withColumn("changed", F.lit(True)))
+        .select("batch_id", "changed", *I.RESULT_COLUMNS[1:])
+    )
+
+
 def _audit_twice(t: LandingTables, cat: Catalog) -> tuple[DataFrame, DataFrame]:
     """Audit ingests of the first landing area, then of the later folders alone; their ledger rows."""
     first = I.ingest_audit(t, cat, clock=cat.next_start())

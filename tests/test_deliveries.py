@@ -61,6 +61,33 @@ def test_rerun_takes_up_new_batches_retries_failed_and_skips_finished_ones(spark
     assert cat.table("object_store").count() == 4
 
 
+def test_only_really_changed_batches_are_rebuilt(spark, tmp_path):
+    first, later = Landing(), Landing()
+    pair = [("a.png", "1"), ("b.png", "2")], {"a.png": distinct_png(1), "b.png": distinct_png(2)}
+    for batch in ("same", "bytes", "label", "order", "unmanifested", "alone"):
+        first.batch(batch, *pair)
+    later.batch("same", *pair, header='"filename",label', landed_at=T0.replace(year=T0.year + 1))
+    later.batch("bytes", pair[0], {"a.png": distinct_png(1), "b.png": distinct_png(3)})
+    later.batch("label", [("a.png", "1"), ("b.png", "99")], pair[1])
+    later.batch("order", pair[0][::-1], pair[1])
+    later.batch("unmanifested", *pair, has_manifest=False)
+    later.batch("new", *pair)
+    for name, table in LATER.items():
+        first.tables[table] = later.tables[name]
+    root, folder = first.write(str(tmp_path / "land")), str(tmp_path / "cat")
+    rows = deliveries.rebuild_changed_batches(spark, root, catalog=folder).collect()
+    assert {tuple(r) for r in rows} == {
+        ("same", False, "SKIPPED_ALREADY_PROCESSED", 2, 2, 0),
+        ("bytes", True, "COMPLETED", 2, 2, 0),
+        ("label", True, "COMPLETED_WITH_FAILURES", 2, 1, 1),
+        ("order", True, "COMPLETED", 2, 2, 0),
+        ("unmanifested", True, "FAILED", 0, 0, 0),
+    }
+    cat = Catalog(spark, folder, base=root)
+    assert {r.batch_id for r in cat.table("run_ledger").where("force AND seq = 2").collect()} == {"bytes", "label", "order", "unmanifested"}
+    assert cat.visible("records").where("batch_id = 'unmanifested'").count() == 2
+
+
 def test_redelivery_replaces_records_unless_its_run_fails(spark, tmp_path):
     root, folder = changed_area(tmp_path), str(tmp_path / "cat")
     rows = deliveries.redelivery_rebuild(spark, root, catalog=folder).collect()
