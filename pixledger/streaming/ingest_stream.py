@@ -117,7 +117,8 @@ def request_handler(spark: SparkSession, tables_dir: str, cat: Catalog, stream_i
     """The foreachBatch function of the request stream.
 
     Requests of one micro-batch are grouped by their flags; each group is one ingest job over
-    all batches it names, in order of the group's first arrival. Only the distinct flag
+    all batches it names, in order of the group's first arrival. The groups of a profile share their
+    batches' records, so each requested folder is read into records once per profile. Only the distinct flag
     combinations reach the driver, never the requests themselves. The results of a micro-batch are
     written last and at once; if the job dies before, the next try takes them from the ingests that
     are already complete instead of running those again.
@@ -150,6 +151,7 @@ def request_handler(spark: SparkSession, tables_dir: str, cat: Catalog, stream_i
             )
         ]
         combos = known.groupBy(*FLAGS).agg(F.min("received_at").alias("_first")).orderBy("_first").collect()
+        records = {}
         for combo in combos:
             cond = F.lit(True)
             for c in FLAGS:
@@ -159,13 +161,22 @@ def request_handler(spark: SparkSession, tables_dir: str, cat: Catalog, stream_i
             tables = _tables_with(spark, tables_dir, batches)
             flags = ":".join(str(combo[c]) for c in FLAGS)
             salt, complete = _attempt(cat, batches, f"{stream_id}:{epoch_id}:{flags}")
+            audit = combo["profile"] == "audit"
+            if not complete and audit not in records:
+                named = known.filter((F.col("profile") == "audit") == audit).select("batch_id")
+                named = materialize(landing.join(named, "batch_id", "left_semi"))
+                records[audit] = I.landing_records(_tables_with(spark, tables_dir, named), audit)
+            if not complete:
+                own = materialize(records[audit].join(batches.select("batch_id"), "batch_id", "left_semi"), "zstd")
             if complete:
                 end = cat.runs().join(_own_runs(batches, salt), ["batch_id", "run_id"], "left_semi")
-            elif combo["profile"] == "audit":
-                end = I.ingest_audit(tables, cat, (int(combo["width"]), int(combo["height"])), salt=salt)
+            elif audit:
+                size = int(combo["width"]), int(combo["height"])
+                end = I.ingest_audit(tables, cat, size, salt=salt, records=own)
             else:
                 end = I.ingest_compact(
-                    tables, cat, force=bool(combo["force"]), validate_only=bool(combo["validate_only"]), salt=salt
+                    tables, cat, force=bool(combo["force"]), validate_only=bool(combo["validate_only"]), salt=salt,
+                    records=own,
                 )
             results.append(
                 group.join(end.select("batch_id", "run_id", *I.RESULT_COLUMNS[1:]), "batch_id").select(

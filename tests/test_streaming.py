@@ -8,6 +8,7 @@ import shutil
 
 import pytest
 
+from pixledger.operators import reconcile
 from pixledger.plans import catalog_jobs as CJ
 from pixledger.plans.catalog import Catalog
 from pixledger.streaming import ingest_stream as S
@@ -69,6 +70,22 @@ def test_request_stream_serves_each_request_once(spark, tmp_path):
     assert cat.table(S.REQUEST_RESULTS).count() == 3
 
 
+def test_requests_with_different_flags_share_one_reading_of_the_files(spark, tmp_path, monkeypatch):
+    land = Landing()
+    common = dict(requested_at=T0, received_at=T0)
+    for i, (profile, force, width) in enumerate([("compact", False, 28), ("compact", True, 28), ("compact", False, 20), ("audit", False, 28), ("audit", False, 20)]):
+        land.batch(f"b{i}", [("a.png", "1")], {"a.png": PNG28})
+        land.add("batch_requests", request_id=i, batch_id=f"b{i}", profile=profile, validate_only=False, force=force, expected_width=width, **common)
+    root = land.write(str(tmp_path / "land"))
+    readings, file_facts = [], reconcile.file_facts
+    monkeypatch.setattr(reconcile, "file_facts", lambda files: readings.append(files) or file_facts(files))
+    cat = CJ.new_catalog(spark, root, str(tmp_path / "cat"))
+    S.request_handler(spark, root, cat, "requests")(spark.read.parquet(f"{root}/batch_requests.parquet"), 0)
+    results = sorted((r.request_id, r.status, r.passed_records) for r in cat.table(S.REQUEST_RESULTS).collect())
+    assert results == [*[(i, "COMPLETED", 1) for i in range(4)], (4, "COMPLETED_WITH_FAILURES", 0)]
+    assert len(readings) == 2  # one for each profile
+
+
 def test_crash_before_the_results_runs_no_ingest_twice(spark, tmp_path, monkeypatch):
     root = landing_with_requests(tmp_path)
     cat = CJ.new_catalog(spark, root, str(tmp_path / "cat"))
