@@ -78,10 +78,13 @@ def rebuild_changed_batches(spark: SparkSession, tables_dir: str, catalog: str |
     )
 
 
-def _audit_twice(t: LandingTables, cat: Catalog) -> tuple[DataFrame, DataFrame]:
-    """Audit ingests of the first landing area, then of the later folders alone; their ledger rows."""
-    first = I.ingest_audit(t, cat, clock=cat.next_start())
-    return first, I.ingest_audit(later_landing(t), cat, clock=cat.next_start())
+def _audit_twice(t: LandingTables, cat: Catalog) -> list[tuple[DataFrame, DataFrame]]:
+    """Audit ingests of the first landing area, then of the later folders alone; ledger rows and records of each."""
+    runs = []
+    for area in (t, later_landing(t)):
+        records = I.landing_records(area, audit=True)
+        runs.append((I.ingest_audit(area, cat, clock=cat.next_start(), records=records), records))
+    return runs
 
 
 def redelivery_rebuild(spark: SparkSession, tables_dir: str, catalog: str | None = None) -> DataFrame:
@@ -93,7 +96,7 @@ def redelivery_rebuild(spark: SparkSession, tables_dir: str, catalog: str | None
     """
     t = landing_tables(spark, tables_dir)
     cat = new_catalog(spark, tables_dir, catalog)
-    first, second = _audit_twice(t, cat)
+    (first, _), (second, _) = _audit_twice(t, cat)
     later = second.select("batch_id", "status", F.col("run_id").alias("second_run"))
     visible = materialize(cat.visible("images").select("batch_id", "run_id", "sha256_hash", "validation_status"))
     counts = visible.groupBy("batch_id").agg(
@@ -128,11 +131,9 @@ def verify_objects_once(spark: SparkSession, tables_dir: str, catalog: str | Non
     """
     t = landing_tables(spark, tables_dir)
     cat = new_catalog(spark, tables_dir, catalog)
-    _audit_twice(t, cat)
     needed = None
-    for run, area in enumerate((t, later_landing(t))):
-        recs = R.records(area.landing_batches, area.manifest_rows, area.landed_files, integrity=False)
-        paths = O.needed_paths(recs).select("object_path", "batch_id", F.lit(run).alias("run"))
+    for run, (_, records) in enumerate(_audit_twice(t, cat)):
+        paths = O.existing_files(R.with_record_columns(records)).select("object_path", "batch_id", F.lit(run).alias("run"))
         needed = paths if needed is None else needed.unionByName(paths)
     needed = materialize(needed.join(t.object_store.select("object_path"), "object_path", "left_semi"))
     sound = cat.table("verified_objects").select("object_path", F.lit(True).alias("sound")).distinct()

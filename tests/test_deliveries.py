@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pixledger.functions.identity import object_path
 from pixledger.operators import objects as O
+from pixledger.operators import reconcile
 from pixledger.plans import catalog_jobs, deliveries, ingest, jobs
 from pixledger.plans.catalog import Catalog
 from pixledger.sources.tables import LATER, landing_tables
@@ -131,7 +132,9 @@ def test_second_ingest_reads_only_unverified_objects(spark, tmp_path, monkeypatc
     assert checked == [{path_of(sound), path_of(bad)}, {path_of(bad)}]
 
 
-def test_verified_objects_are_reported_with_the_run_that_checked_them(spark, tmp_path):
+def test_verified_objects_are_reported_with_the_run_that_checked_them(spark, tmp_path, monkeypatch):
+    readings, file_facts = [], reconcile.file_facts
+    monkeypatch.setattr(reconcile, "file_facts", lambda files: readings.append(files) or file_facts(files))
     contents = [distinct_png(i) for i in range(4)]
     land = damaged(tmp_path, "land", (contents[0], contents[0]), (contents[1], b"x"), (contents[2], contents[2]), (contents[3], b"y"))
     land.batch("b1", *one("a.png", contents[0])).batch("b2", *one("b.png", contents[1]))
@@ -144,6 +147,7 @@ def test_verified_objects_are_reported_with_the_run_that_checked_them(spark, tmp
         (path_of(contents[1]), "first", False, "b2", "b3"),
         (path_of(contents[2]), "later", True),
     }
+    assert len(readings) == 2  # the report reads the records that the two ingests have written
 
 
 def test_broken_objects_are_restored_from_any_right_copy(spark, tmp_path):
