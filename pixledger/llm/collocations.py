@@ -31,7 +31,9 @@ TOP = 2000
 CELL_BITS = 25
 #: Bytes of text that a task turns into windows at once.
 CHUNK_BYTES = 4_000_000
-#: Distinct words that a task remembers as reported.
+#: Most occurrences of a cell that a task holds back; more are reported at once.
+CELL_FULL = 255
+#: Hashes of distinct words that a task remembers as reported.
 REPORTED = 500_000
 #: A word never holds one of these marks, so one of them can stand for the end of a clause.
 CLAUSE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -86,16 +88,21 @@ def _pairs_and_words(texts: DataFrame) -> DataFrame:
                        nulls(pa.binary()) if word is None else pa.array(word, pa.binary())]
             return pa.RecordBatch.from_arrays(columns, names=["key", "n", "word"])
 
-        cells, reported = np.zeros(1 << CELL_BITS, dtype=np.int32), set()
+        cells, reported = np.zeros(1 << CELL_BITS, dtype=np.uint8), np.empty(0, dtype=np.uint64)
         for langs, words, hashes, row in _chunks(batches):
             inside = (hashes[:-1] != END_HASH) & (hashes[1:] != END_HASH)
             pairs = _pair_hashes(hashes, _language_hashes(langs, row))[inside]
             found, n = np.unique(pairs >> np.uint64(64 - CELL_BITS), return_counts=True)
-            cells[found] += n.astype(np.int32)
-            if new := set(words) - reported:
-                reported = new if len(reported) > REPORTED else reported | new
-                new = [*new]
-                yield rows(_hashes(new), word=new)
+            n += cells[found]
+            full = n > CELL_FULL
+            cells[found] = np.where(full, 0, n)
+            if full.any():
+                yield rows(found[full] << np.uint64(64 - CELL_BITS), n=n[full])
+            keys, first = np.unique(hashes, return_index=True)
+            new = ~np.isin(keys, reported, assume_unique=True)
+            if new.any():
+                reported = keys[new] if len(reported) > REPORTED else np.concatenate([reported, keys[new]])
+                yield rows(keys[new], word=[words[at] for at in first[new]])
         used = np.flatnonzero(cells)
         for start in range(0, len(used), 1_000_000):
             part = used[start : start + 1_000_000]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from pixledger.llm import collocations, language_id, license_scan, lexical_search, near_duplicates, ngram_join
@@ -157,3 +159,19 @@ def test_whole_documents_repeat_as_often_as_the_mix_takes_them(spark):
     rows = source_mixing.repeat_whole(docs, mixed)
     assert sorted(r.text for r in rows.collect()) == ["a b", "a b", "c d", "e"]
     assert rows.columns == docs.columns
+
+
+def test_pairs_are_counted_exactly_in_little_memory(monkeypatch):
+    class Texts:
+        mapInArrow = staticmethod(lambda function, schema: function)
+
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", 100)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 900, "text": [b"left right. other"] * 900})
+    tracemalloc.start()
+    found = [row for part in collocations._pairs_and_words(Texts)(iter([batch])) for row in part.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(row["n"] for row in found if row["word"] is None) == 900
+    assert len({row["key"] for row in found if row["word"] is None}) == 1
+    assert sorted(row["word"] for row in found if row["word"]) == [b".", b"left", b"other", b"right"]
+    assert peak < 100_000_000
