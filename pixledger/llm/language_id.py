@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 import re
 import sys
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +22,8 @@ from pyspark.sql import functions as F
 #: Fractions, superscripts, Roman numerals and the like, which ``\w`` takes for letters.
 NUMBER_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 LETTERS = re.compile(rf"[^\W\d_{NUMBER_SIGNS}]+")
+#: Far faster than ``LETTERS``, but with number signs.
+RUNS = re.compile(r"[^\W\d_]+")
 #: Bounds of the labelled sample: documents per language, characters of each, characters of words in all.
 SAMPLE_DOCS, SAMPLE_DOC_CHARS, SAMPLE_CHARS = 300, 5000, 60_000
 #: Single characters that a phrase can be instead of a place in the labelled words.
@@ -31,6 +32,14 @@ ALPHABET = 100
 REMEMBERED = 200_000
 
 
+def letter_words(text: str | None) -> list[str]:
+    """The runs of letters in ``text``, in lower case; only runs with number signs are searched twice."""
+    runs = RUNS.findall((text or "").lower())
+    if not runs or "".join(runs).isalpha():
+        return runs
+    return [word for run in runs for word in ([run] if run.isalpha() else LETTERS.findall(run))]
+
+
 def suffix_automaton(text: str) -> list[dict[str, int]]:
     """Transitions of the smallest automaton that accepts every substring of ``text``; 0 is the start."""
     moves, link, length, last = [{}], [-1], [0], 0
@@ -99,7 +108,7 @@ def learn(labelled: DataFrame) -> tuple[tuple[str, str], ...]:
     )
     sample = texts.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).toPandas()
     words = {
-        lang: list(dict.fromkeys(w for t in rows.sort_values("rank")["text"] for w in LETTERS.findall(t.lower())))
+        lang: list(dict.fromkeys(w for t in rows.sort_values("rank")["text"] for w in letter_words(t)))
         for lang, rows in sample.groupby("lang")
     }
     return tuple((lang, f" {' '.join(ws)} "[: SAMPLE_CHARS + 1]) for lang, ws in sorted(words.items()) if ws)
@@ -120,14 +129,11 @@ def identify(text: Column, model: tuple[tuple[str, str], ...]) -> Column:
         for texts in batches:
             rows = []
             for value in texts:
-                totals = [0] * len(names)
-                words = Counter(LETTERS.findall((value or "").lower()))
-                for word, times in words.items():
-                    for i, n in enumerate(counts(word)):
-                        totals[i] += n * times
+                words = letter_words(value)
                 if not words or not names:
                     rows.append(("und", 0.0))
                     continue
+                totals = map(sum, zip(*map(counts, words)))
                 best, *others = sorted(zip([n * cost for n, cost in zip(totals, costs)], names))
                 rows.append((best[1], 1 - best[0] / others[0][0] if others else 1.0))
             yield pd.DataFrame(rows, columns=["lang_pred", "score"])

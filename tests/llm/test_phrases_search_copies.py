@@ -7,6 +7,7 @@ import random
 import re
 import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -175,3 +176,12 @@ def test_pairs_are_counted_exactly_in_little_memory(monkeypatch):
     assert len({row["key"] for row in found if row["word"] is None}) == 1
     assert sorted(row["word"] for row in found if row["word"]) == [b".", b"left", b"other", b"right"]
     assert peak < 100_000_000
+
+
+def test_only_runs_with_number_signs_are_searched_twice(monkeypatch):
+    searched = []
+    letters = language_id.LETTERS
+    monkeypatch.setattr(language_id, "LETTERS", SimpleNamespace(findall=lambda text: searched.append(text) or letters.findall(text)))
+    for text in (None, "", "½ ² Ⅷ 12 _", "Plain words, añejo", "An AÑB½c x² d_e 𝟙𐄇f"):
+        assert language_id.letter_words(text) == letters.findall((text or "").lower())
+    assert "añb½c" in searched and "plain" not in searched and max(map(len, searched)) < 6
