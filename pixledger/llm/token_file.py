@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,8 @@ class WordEncoder:
     """Token ids of words, as 32-bit integers; every word is encoded once and then remembered.
 
     If the tokenizer reads capitals as small letters and parts words from marks, so does this class
-    beforehand, which leaves fewer words to remember.
+    beforehand, which leaves fewer words to remember. If words of the letters a to z reach its model
+    unchanged, they are given to the model directly.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -47,16 +50,25 @@ class WordEncoder:
         self.tokenizer, self.known = Tokenizer.from_file(tokenizer_path), {}
         self.folds = self._ids("Ab,") == self._ids("ab") + self._ids(",")
         self.between = self._ids(BETWEEN)
+        named = any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.direct = not named and all(self._ids(word) == self._model_ids(word) for word in (ascii_lowercase, *ascii_lowercase))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _model_ids(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
+
     def _words(self, text: bytes | None) -> list[bytes]:
         text = text or b""
         # Names of special tokens count as such only in their own spelling.
-        return (BEFORE_MARK.sub(b" ", text.lower()) if self.folds and b"<|" not in text else text).split(b" ")
+        return (BEFORE_MARK.sub(b" ", text.lower()) if self.folds and b"<|" not in text else text).split()
 
     def _learn(self, new: list[bytes]) -> None:
+        if self.direct:
+            letters = [word for word in new if word.isalpha() and word.islower()]
+            self.known.update((word, array("i", self._model_ids(word.decode())).tobytes()) for word in letters)
+            new = [word for word in new if not (word.isalpha() and word.islower())]
         together = [word for word in new if BETWEEN.encode() not in word] if len(self.between) == 1 else []
         for start in range(0, len(together), 1000):
             words = together[start : start + 1000]

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 import tracemalloc
+from array import array
 from collections import Counter, defaultdict
 from types import SimpleNamespace
 
@@ -13,7 +15,7 @@ import pyarrow as pa
 import pytest
 
 from pixledger.llm import collocations, language_id, license_scan, lexical_search, near_duplicates, ngram_join
-from pixledger.llm import pseudonyms, source_mixing
+from pixledger.llm import pseudonyms, source_mixing, token_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, words string, bucket string, rank int"
 TO_LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -185,3 +187,13 @@ def test_only_runs_with_number_signs_are_searched_twice(monkeypatch):
     for text in (None, "", "½ ² Ⅷ 12 _", "Plain words, añejo", "An AÑB½c x² d_e 𝟙𐄇f"):
         assert language_id.letter_words(text) == letters.findall((text or "").lower())
     assert "añb½c" in searched and "plain" not in searched and max(map(len, searched)) < 6
+
+
+def test_words_of_plain_letters_go_straight_to_the_model(monkeypatch):
+    encoder = token_file.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], token_file.TOKENIZER_FILE))
+    texts = ["Several plain\nwords unseen\tzqxvbn", "it's añejo, 12!! <|endoftext|> x|y", ""]
+    whole = [array("i", encoder.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
+    assert encoder.encode([text.encode() for text in texts], b"") == whole
+    monkeypatch.setattr(encoder, "_ids", None)
+    encoder.known.clear()
+    assert encoder.encode([texts[0].encode()], b"") == whole[:1]
