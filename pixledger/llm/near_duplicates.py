@@ -82,7 +82,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = N, percent: int = MIN_PERCEN
     stars = held.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b").distinct()
     known = nodes.select("node", F.struct("n_shingles", "sketch").alias("set"))
     stars = stars.join(known.toDF("a", "set_a"), "a").join(known.toDF("b", "set_b"), "b")
-    links = materialize(verified(stars.where(may_link("set_a", "set_b", percent)).select("a", "b"), docs, nodes, n, percent))
+    links = verified(stars.where(may_link("set_a", "set_b", percent)).select("a", "b"), docs, nodes, n, percent)
     # The centres have met their whole buckets; of the other sets, only unconnected ones can still gain links.
     placed = held.where("node NOT IN (low, high)").join(connected_components(links), "node", "left")
     placed = materialize(placed.select("bucket", "node", F.coalesce("component", "node").alias("component")))

@@ -16,7 +16,7 @@ components.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pixledger.llm.components import connected_components
 from pixledger.llm.words import KEY, NO_ID, bit_filter, in_filter, row_key
-from pixledger.session import materialize
+from pixledger.session import materialize, scratch_tables
 
 #: Sets are compared within levels of size; a level's largest set is about this many times its smallest.
 LEVEL_RATIO = 1.3
@@ -110,13 +110,13 @@ def may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
-def _short_lists(members: DataFrame, nodes: DataFrame) -> DataFrame:
+def _short_lists(members: DataFrame, nodes: DataFrame, scratch: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(bundle, set) for every bundle that several sets hold, without the longest lists of each set.
 
     Most bundles occur once. A bit filter of the others drops them before sets and bundles are moved.
     """
     every = members.select(F.inline("bundles")).select(F.explode("keys").alias("bundle"))
-    repeated = materialize(every.groupBy("bundle").agg(F.count("*").alias("times")).where("times > 1").select("bundle"))
+    repeated = scratch(every.groupBy("bundle").agg(F.count("*").alias("times")).where("times > 1").select("bundle"))
     shared = members.sparkSession.sparkContext.broadcast(bit_filter(repeated, "bundle", FILTER_BITS))
 
     @F.pandas_udf("array<long>")
@@ -124,8 +124,8 @@ def _short_lists(members: DataFrame, nodes: DataFrame) -> DataFrame:
         return keys.map(lambda k: k[in_filter(k, shared.value, FILTER_BITS)])
 
     held = members.select("node", F.inline("bundles")).select("node", "level", "left_out", repeated_only("keys").alias("keys"))
-    held = materialize(held.select("node", "level", "left_out", F.explode("keys").alias("bundle")).distinct())
-    lengths = materialize(held.groupBy("bundle").agg(F.count("*").alias("length")).where("length > 1"))
+    held = scratch(held.select("node", "level", "left_out", F.explode("keys").alias("bundle")).distinct())
+    lengths = scratch(held.groupBy("bundle").agg(F.count("*").alias("length")).where("length > 1"))
     longest_first = Window.partitionBy("node", "level").orderBy(F.desc("length"), "bundle")
     short = (
         held.join(lengths, "bundle")
@@ -136,6 +136,19 @@ def _short_lists(members: DataFrame, nodes: DataFrame) -> DataFrame:
     return short.join(nodes.select("node", F.struct("node", "n_shingles", "sketch").alias("set")), "node").drop("node")
 
 
+def _open_lists(placed: DataFrame) -> DataFrame:
+    """The rows (bundle, set, component) of lists with sets that aren't connected yet.
+
+    Texts that share a passage meet on many lists with the same members. One of these is enough.
+    """
+    lists = placed.groupBy("bundle").agg(
+        F.count("*").alias("length"), F.bit_xor(F.xxhash64("set.node")).alias("members"),
+        F.min("component").alias("low"), F.max("component").alias("high"),
+    )
+    chosen = lists.where("low < high").groupBy("length", "members").agg(F.min("bundle").alias("bundle"))
+    return placed.join(chosen.select("bundle"), "bundle")
+
+
 def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) of nodes whose sets are similar enough."""
 
@@ -153,20 +166,21 @@ def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percen
             found.append(int(np.count_nonzero(large[at] == small)))
         return pd.Series(found, dtype="int64")
 
-    pairs = materialize(pairs.distinct())
-    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    # One document of each node is enough, so copies are not read into sets again.
-    used = materialize(nodes.join(used, "node").select("node", "key_id"))
-    texts = docs.select("text", F.coalesce("doc_id", F.lit(NO_ID)).alias("key_id"))
-    texts = texts.join(used.select("key_id").distinct(), "key_id", "left_semi")
-    sets = materialize(texts.select(grams_of("text").alias("s")).select("s.*").dropDuplicates(["node"]))
-    joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-    both = F.size("left") + F.size("right") - F.col("shared")
-    return (
-        joined.withColumn("shared", overlap("left", "right"))
-        .where(F.col("shared") * 100 >= both * percent)
-        .select("a", "b")
-    )
+    with scratch_tables(docs.sparkSession) as scratch:
+        pairs = scratch(pairs.distinct())
+        used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        # One document of each node is enough, so copies are not read into sets again.
+        used = scratch(nodes.join(used, "node").select("node", "key_id"))
+        texts = docs.select("text", F.coalesce("doc_id", F.lit(NO_ID)).alias("key_id"))
+        texts = texts.join(used.select("key_id").distinct(), "key_id", "left_semi")
+        sets = scratch(texts.select(grams_of("text").alias("s")).select("s.*").dropDuplicates(["node"]))
+        joined = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+        both = F.size("left") + F.size("right") - F.col("shared")
+        return materialize(
+            joined.withColumn("shared", overlap("left", "right"))
+            .where(F.col("shared") * 100 >= both * percent)
+            .select("a", "b")
+        )
 
 
 def similar_groups(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFrame:
@@ -199,23 +213,27 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key_text"), "text")
-    members = materialize(texts.mapInArrow(
-        describe,
-        "doc_id long, key_text long, node long, n_shingles long, sketch array<long>, "
-        "bundles array<struct<level: int, left_out: int, keys: array<long>>>",
-    ))
-    nodes = members.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
-    )
-    nodes = materialize(nodes.withColumn("key_id", F.coalesce("least_id", F.lit(NO_ID))))
-    lists = materialize(_short_lists(members, nodes))
+    # The bundles are by far the largest table, and only the short lists need them.
+    with scratch_tables(docs.sparkSession) as scratch:
+        described = scratch(texts.mapInArrow(
+            describe,
+            "doc_id long, key_text long, node long, n_shingles long, sketch array<long>, "
+            "bundles array<struct<level: int, left_out: int, keys: array<long>>>",
+        ))
+        members = materialize(described.select("doc_id", "key_text", "node", "n_shingles"))
+        nodes = described.where("n_shingles > 0").groupBy("node").agg(
+            F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+        )
+        nodes = materialize(nodes.withColumn("key_id", F.coalesce("least_id", F.lit(NO_ID))))
+        lists = materialize(_short_lists(described, nodes, scratch))
     nodes = nodes.select("node", "least_id", "key_id")
     heads = materialize(lists.groupBy("bundle").agg(F.min("set").alias("head")))
     star = lists.join(heads, "bundle").where((F.col("set.node") != F.col("head.node")) & may_link("set", "head", percent))
     star = star.select(F.col("head.node").alias("a"), F.col("set.node").alias("b"))
-    first = materialize(verified(star, docs, nodes, n, percent))
+    first = verified(star, docs, nodes, n, percent)
     placed = lists.withColumn("node", F.col("set.node")).join(connected_components(first), "node", "left")
     placed = materialize(placed.select("bundle", "set", F.coalesce("component", "node").alias("component")))
+    placed = materialize(_open_lists(placed))
     other = placed.select("bundle", F.col("set").alias("set_b"), F.col("component").alias("component_b"))
     rest = placed.join(other, "bundle").where(
         (F.col("component") != F.col("component_b"))
