@@ -33,6 +33,10 @@ from pixledger.session import materialize, scratch_tables
 LEVEL_RATIO = 1.3
 #: Bits of a set's parity sketch.
 SKETCH_BITS = 256
+#: Bits of the finer sketch for lists that are compared pair by pair.
+FINE_BITS = 1024
+#: How many earlier lists of its set a row of such a list names.
+EARLIER_LISTS = 8
 #: The filter of repeated bundles has 2 ** FILTER_BITS bits: 4 MB, however many documents there are.
 FILTER_BITS = 25
 #: Texts whose bundles a task holds at once.
@@ -93,17 +97,17 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(_offsets(arrays), pa.array(np.concatenate([np.empty(0, np.int64), *arrays])))
 
 
-def parity_sketch(grams: np.ndarray) -> np.ndarray:
+def parity_sketch(grams: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
     """Whether an odd number of n-grams falls on each bit: sketches differ in no more bits than sets in n-grams."""
-    odd = np.bincount(grams.view(np.uint64) >> np.uint64(56), minlength=SKETCH_BITS) % 2
+    odd = np.bincount(grams.view(np.uint64) >> np.uint64(65 - bits.bit_length()), minlength=bits) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def may_link(a: str, b: str, percent: int) -> Column:
+def may_link(a: str, b: str, percent: int, bits: int = SKETCH_BITS) -> Column:
     """Whether sizes and sketches of the structs ``a`` and ``b`` allow the required similarity."""
     sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]
     differing = sum(
-        F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64)
+        F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(bits // 64)
     )
     return (F.least(*sizes) * 100 >= F.greatest(*sizes) * percent) & (
         differing * (100 + percent) <= (sizes[0] + sizes[1]) * (100 - percent)
@@ -149,6 +153,27 @@ def _open_lists(placed: DataFrame) -> DataFrame:
     return placed.join(chosen.select("bundle"), "bundle")
 
 
+def _open_pairs(placed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets on a common list that aren't connected yet and may be similar enough.
+
+    Near copies meet on many lists. Each row names the lists of its set just before it, so that a pair which
+    has met on one of these isn't made again. On the first list of a pair there is no such list.
+    """
+    before = Window.partitionBy("node").orderBy("bundle").rowsBetween(-EARLIER_LISTS, -1)
+    rows = placed.select("bundle", "component", F.col("set.node").alias("node"))
+    rows = rows.withColumn("earlier", F.collect_list("bundle").over(before))
+    fine = nodes.select("node", F.struct("node", "n_shingles", F.col("fine").alias("sketch")).alias("set"))
+    rows = rows.join(fine, "node").select("bundle", "component", "earlier", "set")
+    other = rows.select("bundle", *[F.col(name).alias(f"{name}_b") for name in ("component", "earlier", "set")])
+    pairs = rows.join(other, "bundle").where(
+        (F.col("component") != F.col("component_b"))
+        & (F.col("set.node") < F.col("set_b.node"))
+        & ~F.arrays_overlap("earlier", "earlier_b")
+        & may_link("set", "set_b", percent, FINE_BITS)
+    )
+    return pairs.select(F.col("set.node").alias("a"), F.col("set_b.node").alias("b"))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int, percent: int) -> DataFrame:
     """The candidate pairs (a, b) of nodes whose sets are similar enough."""
 
@@ -208,8 +233,9 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 levels = pa.StructArray.from_arrays([*fields, keys], names=["level", "left_out", "keys"])
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], batch["key_text"], pa.array(map(node_id, sets), pa.int64()), pa.array(map(len, sets), pa.int64()),
-                     _lists(list(map(parity_sketch, sets))), pa.ListArray.from_arrays(_offsets(dealt), levels)],
-                    names=["doc_id", "key_text", "node", "n_shingles", "sketch", "bundles"],
+                     _lists(list(map(parity_sketch, sets))), _lists([parity_sketch(grams, FINE_BITS) for grams in sets]),
+                     pa.ListArray.from_arrays(_offsets(dealt), levels)],
+                    names=["doc_id", "key_text", "node", "n_shingles", "sketch", "fine", "bundles"],
                 )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key_text"), "text")
@@ -217,16 +243,16 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     with scratch_tables(docs.sparkSession) as scratch:
         described = scratch(texts.mapInArrow(
             describe,
-            "doc_id long, key_text long, node long, n_shingles long, sketch array<long>, "
+            "doc_id long, key_text long, node long, n_shingles long, sketch array<long>, fine array<long>, "
             "bundles array<struct<level: int, left_out: int, keys: array<long>>>",
         ))
         members = materialize(described.select("doc_id", "key_text", "node", "n_shingles"))
         nodes = described.where("n_shingles > 0").groupBy("node").agg(
-            F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+            F.min("doc_id").alias("least_id"), *[F.first(name).alias(name) for name in ("n_shingles", "sketch", "fine")]
         )
         nodes = materialize(nodes.withColumn("key_id", F.coalesce("least_id", F.lit(NO_ID))))
         lists = materialize(_short_lists(described, nodes, scratch))
-    nodes = nodes.select("node", "least_id", "key_id")
+    sketches, nodes = nodes.select("node", "n_shingles", "fine"), nodes.select("node", "least_id", "key_id")
     heads = materialize(lists.groupBy("bundle").agg(F.min("set").alias("head")))
     star = lists.join(heads, "bundle").where((F.col("set.node") != F.col("head.node")) & may_link("set", "head", percent))
     star = star.select(F.col("head.node").alias("a"), F.col("set.node").alias("b"))
@@ -234,13 +260,7 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     placed = lists.withColumn("node", F.col("set.node")).join(connected_components(first), "node", "left")
     placed = materialize(placed.select("bundle", "set", F.coalesce("component", "node").alias("component")))
     placed = materialize(_open_lists(placed))
-    other = placed.select("bundle", F.col("set").alias("set_b"), F.col("component").alias("component_b"))
-    rest = placed.join(other, "bundle").where(
-        (F.col("component") != F.col("component_b"))
-        & (F.col("set.node") < F.col("set_b.node"))
-        & may_link("set", "set_b", percent)
-    )
-    rest = rest.select(F.col("set.node").alias("a"), F.col("set_b.node").alias("b"))
+    rest = _open_pairs(placed, sketches, percent)
     components = connected_components(first.unionByName(verified(rest, docs, nodes, n, percent)))
     named = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = materialize(named)
