@@ -31,6 +31,8 @@ TOP = 2000
 CELL_BITS = 25
 #: Bytes of text that a task turns into windows at once.
 CHUNK_BYTES = 4_000_000
+#: Rows that a task hands to Spark at once.
+ROWS_OUT = 100_000
 #: Most occurrences of a cell that a task holds back; more are reported at once.
 CELL_FULL = 255
 #: Hashes of distinct words that a task remembers as reported.
@@ -55,17 +57,28 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 END_HASH = _hashes([END])[0]
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes], np.ndarray, np.ndarray]]:
-    """Languages of a few texts, their tokens in one list, the tokens' hashes and the text each is from."""
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
+    """Languages of a few texts, the texts, the hashes of all their tokens and the text each is from.
+
+    The tokens themselves take ten times the room of their text, so those of one text are held at a time.
+    """
     for batch in batches:
         lengths = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
         cuts = np.flatnonzero(np.diff(lengths // CHUNK_BYTES, prepend=0))
         for start, end in zip([0, *cuts], [*cuts, batch.num_rows]):
             if start < end:
-                split = [tokens(text) for text in batch["text"][start:end].to_pylist()]
-                words = [word for part in split for word in part]
-                row = np.repeat(np.arange(end - start), [len(part) for part in split])
-                yield batch["lang"][start:end], words, _hashes(words), row
+                texts = batch["text"][start:end]
+                hashed = [_hashes(tokens(text.as_py())) for text in texts]
+                row = np.repeat(np.arange(end - start), [len(part) for part in hashed])
+                yield batch["lang"][start:end], texts, np.concatenate(hashed), row
+
+
+def _tokens_at(places: np.ndarray, texts: pa.Array, row: np.ndarray) -> Iterator[bytes]:
+    """The tokens at ascending places of a chunk."""
+    used, first = np.unique(row[places], return_index=True)
+    for text, start, inside in zip(used, np.searchsorted(row, used), np.split(places, first[1:])):
+        split = tokens(texts[int(text)].as_py())
+        yield from (split[at] for at in inside - start)
 
 
 def _pair_hashes(hashes: np.ndarray, languages: np.ndarray) -> np.ndarray:
@@ -89,7 +102,7 @@ def _pairs_and_words(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays(columns, names=["key", "n", "word"])
 
         cells, reported = np.zeros(1 << CELL_BITS, dtype=np.uint8), np.empty(0, dtype=np.uint64)
-        for langs, words, hashes, row in _chunks(batches):
+        for langs, texts, hashes, row in _chunks(batches):
             inside = (hashes[:-1] != END_HASH) & (hashes[1:] != END_HASH)
             pairs = _pair_hashes(hashes, _language_hashes(langs, row))[inside]
             found, n = np.unique(pairs >> np.uint64(64 - CELL_BITS), return_counts=True)
@@ -102,10 +115,13 @@ def _pairs_and_words(texts: DataFrame) -> DataFrame:
             new = ~np.isin(keys, reported, assume_unique=True)
             if new.any():
                 reported = keys[new] if len(reported) > REPORTED else np.concatenate([reported, keys[new]])
-                yield rows(keys[new], word=[words[at] for at in first[new]])
+                places = np.sort(first[new])
+                for start in range(0, len(places), ROWS_OUT):
+                    part = places[start : start + ROWS_OUT]
+                    yield rows(hashes[part], word=list(_tokens_at(part, texts, row)))
         used = np.flatnonzero(cells)
-        for start in range(0, len(used), 1_000_000):
-            part = used[start : start + 1_000_000]
+        for start in range(0, len(used), ROWS_OUT):
+            part = used[start : start + ROWS_OUT]
             yield rows(part << (64 - CELL_BITS), n=cells[part])
 
     return texts.mapInArrow(count, "key long, n long, word binary")
@@ -138,11 +154,13 @@ def _windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             for column in columns:
                 key = (key ^ (key >> np.uint64(32))) * MIX + column[at]
             _, first, n = np.unique(key, return_index=True, return_counts=True)
-            at = at[first]
-            yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(language[at])), *(pa.array(c[at].view(np.int64)) for c in columns), pa.array(n)],
-                names=["lang", *COLUMNS, "n"],
-            )
+            for start in range(0, len(first), ROWS_OUT):
+                part = at[first[start : start + ROWS_OUT]]
+                yield pa.RecordBatch.from_arrays(
+                    [langs.dictionary.take(pa.array(language[part])), *(pa.array(c[part].view(np.int64)) for c in columns),
+                     pa.array(n[start : start + ROWS_OUT])],
+                    names=["lang", *COLUMNS, "n"],
+                )
 
     return texts.mapInArrow(lead, f"lang string, {', '.join(f'{c} long' for c in COLUMNS)}, n long")
 

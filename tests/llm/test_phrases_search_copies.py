@@ -12,6 +12,7 @@ from array import array
 from collections import Counter, defaultdict
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -225,3 +226,19 @@ def test_a_pair_on_many_lists_is_made_once(spark):
     placed = spark.createDataFrame(placed, "bundle long, set struct<node: long>, component long")
     nodes = spark.createDataFrame([(node, 50, sketch) for node in (1, 2, 3)], "node long, n_shingles long, fine array<long>")
     assert sorted(map(tuple, ngram_join._open_pairs(placed, nodes, 80).collect())) == [(1, 2), (2, 3)]
+
+
+def test_windows_take_little_more_room_than_their_texts():
+    class Texts:
+        mapInArrow = staticmethod(lambda function, schema: function)
+        sparkSession = SimpleNamespace(sparkContext=SimpleNamespace(broadcast=lambda value: SimpleNamespace(value=value)))
+
+    text = " ".join(str(i) for i in range(100_000, 100_300)).encode()
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 1800, "text": [text] * 1800})
+    frequent = np.full(1 << (collocations.CELL_BITS - 6), -1, dtype=np.int64).view(np.uint64)
+    tracemalloc.start()
+    found = sum(sum(part["n"].to_pylist()) for part in collocations._windows(Texts, frequent)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 300 * 1800
+    assert peak < 70_000_000, peak
